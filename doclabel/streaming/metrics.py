@@ -1,0 +1,24 @@
+"""Model quality, followed as labelled predictions come in."""
+
+from pyspark.sql import DataFrame
+
+from doclabel.functions.periods import month_start
+from doclabel.operators.metrics import classification_metrics, confusion_counts
+from doclabel.streaming.sinks import StreamJob, publish_totals
+
+
+def monitor_metrics(
+    predictions: DataFrame, folder: str, model_col: str, time_col: str, every: str | None = None
+) -> StreamJob:
+    """Keep a table of each model's metrics by ``month_start``.
+
+    The state is one confusion count per model, month and pair of classes, so it stays small though
+    no month is ever closed.
+    """
+    counts = confusion_counts(predictions, [model_col, month_start(time_col).alias("month_start")])
+    return publish_totals(
+        counts,
+        folder,
+        every,
+        finish=lambda totals: classification_metrics(totals, [model_col, "month_start"]),
+    )
