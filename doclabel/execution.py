@@ -26,17 +26,26 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
-def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def materialised(df: DataFrame, max_rows: int, what: str) -> DataFrame:
+    """Compute a small ``df`` now, so that reading it later costs nothing. See `collect_bounded`."""
+    return df.sparkSession.createDataFrame(collect_bounded(df, max_rows, what), df.schema)
+
+
+def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """Turn a few Python rows into a DataFrame whose size the optimizer knows."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [row[at] for row in rows] for at, name in enumerate(struct.names)}
     return spark.createDataFrame(pa.table(columns), struct)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a file scan among all cores if it has too few splits; a large scan is left alone."""
+    """Deal a small file scan evenly to all cores, ahead of costly work on each row.
+
+    With at most one split per core, the largest split would set the pace. A larger scan evens out
+    by itself and is never shuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 @contextmanager
@@ -52,6 +61,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Use ``value`` for a setting inside the block, unless the session has its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> list[Result]:

@@ -18,6 +18,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The AND of one or more conditions."""
-    return reduce(operator.and_, conditions)
+def sum_where(value: Column | str, condition: Column) -> Column:
+    """Aggregate: the sum of ``value`` over the rows that meet ``condition``, or 0 if none does."""
+    return F.sum(F.when(condition, column(value)).otherwise(0))

@@ -3,7 +3,7 @@
 from doclabel.models.learners import FINAL_MODEL, Learner, Logistic, NaiveBayes
 from doclabel.models.registry import ModelRegistry
 from doclabel.models.text_model import TextModel
-from doclabel.models.training import Selection, TrainingSet, training_set, training_sets
+from doclabel.models.training import Selection, TrainingSet, training_set
 from doclabel.models.trials import Trial, fit, run_trials
 from doclabel.models.tuning import LOGISTIC_GRID, Tuning, parameter_grid, tune_holdout
 
@@ -23,6 +23,5 @@ __all__ = [
     "parameter_grid",
     "run_trials",
     "training_set",
-    "training_sets",
     "tune_holdout",
 ]

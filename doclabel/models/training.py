@@ -8,7 +8,7 @@ so a large class is spread over all tasks, and its result has the size of a mode
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +30,7 @@ ENTRIES_PER_TASK = 1_000_000
 
 @dataclass(frozen=True, eq=False)
 class Selection:
-    """Which rows train a model, and how their text is hashed."""
+    """Which rows train a model, by any column but their texts, and how those are hashed."""
 
     featurizer: Featurizer
     condition: Column
@@ -79,30 +79,26 @@ class TrainingSet:
         return max(2, self.rows.sparkSession.sparkContext.defaultParallelism // self.useful_tasks)
 
 
-@contextmanager
-def training_sets(
-    rows: DataFrame, label_col: str, selections: Sequence[Selection], cache: bool = True
-) -> Iterator[list[TrainingSet]]:
-    """Hash the selected labelled rows once, and give the training set of each selection.
+def hashed_rows(
+    rows: DataFrame, label_col: str, featurizers: Sequence[Featurizer], cache: bool = True
+) -> AbstractContextManager[DataFrame]:
+    """For a ``with`` block: the labelled rows, with vectors of term counts in place of their texts.
 
-    With ``cache``, the vectors stay on the executors inside the block. That pays off for learners
-    that go over the rows again.
+    With ``cache``, the vectors stay on the executors inside the block. That pays off as soon as a
+    row is used twice, since tokenizing and hashing are most of the work.
     """
-    featurizers = [selection.featurizer for selection in selections]
-    wanted = F.col(label_col).isNotNull() & any_of(each.condition for each in selections)
     texts = {name for featurizer in featurizers for name in featurizer.text_cols}
-    hashed = hashed_tf(rows.where(wanted), featurizers).drop(*texts)
-    with cached(hashed) if cache else nullcontext():
-        yield summarise(hashed, label_col, selections)
+    hashed = hashed_tf(rows.where(F.col(label_col).isNotNull()), featurizers).drop(*texts)
+    return cached(hashed) if cache else nullcontext(hashed)
 
 
 @contextmanager
 def training_set(
     rows: DataFrame, label_col: str, featurizer: Featurizer, cache: bool = True
 ) -> Iterator[TrainingSet]:
-    """`training_sets` for the one set of all labelled ``rows``."""
-    with training_sets(rows, label_col, [Selection(featurizer, F.lit(True))], cache) as (training,):
-        yield training
+    """For a ``with`` block: the training set of all labelled ``rows``. See `hashed_rows`."""
+    with hashed_rows(rows, label_col, [featurizer], cache) as hashed:
+        yield summarise(hashed, label_col, [Selection(featurizer, F.lit(True))])[0]
 
 
 def summarise(
@@ -131,7 +127,8 @@ def _count_cells(hashed: DataFrame, label_col: str, selections: Sequence[Selecti
         F.struct(sets.alias("sets"), F.unwrap_udt(featurizer.output_col).alias("vector"))
         for featurizer, sets in membership.items()
     ]
-    vectors = hashed.select(
+    selected = hashed.where(any_of(selection.condition for selection in selections))
+    vectors = selected.select(
         F.col(label_col).cast("string").alias("label"), F.inline(F.array(*views))
     ).where(F.col("sets") != 0)
     buckets = F.array_append("vector.indices", EVERY_DOCUMENT)

@@ -10,9 +10,14 @@ from doclabel.execution import in_parallel
 from doclabel.functions.logic import any_of
 from doclabel.models.learners import Learner
 from doclabel.models.text_model import TextModel
-from doclabel.models.training import Selection, training_set, training_sets
-from doclabel.operators.features import Featurizer, hashed_tf
-from doclabel.operators.metrics import METRICS, classification_metrics, confusion_counts
+from doclabel.models.training import Selection, hashed_rows, summarise, training_set
+from doclabel.operators.features import Featurizer
+from doclabel.operators.metrics import (
+    METRICS,
+    classification_metrics,
+    computed_counts,
+    confusion_counts,
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,26 +71,26 @@ def fit(rows: DataFrame, label_col: str, featurizer: Featurizer, learner: Learne
         return learner.fit(training)
 
 
-def fit_trials(rows: DataFrame, label_col: str, trials: Sequence[Trial]) -> list[TextModel]:
-    """Fit every trial's model. The text is read and hashed once for all of them."""
+def run_trials(
+    rows: DataFrame, label_col: str, trials: Sequence[Trial], cache: bool = False
+) -> TrialResults:
+    """Fit and test every trial's model on the labelled ``rows``.
+
+    Ask for a ``cache`` of the hashed rows when most of them both train and test, as in a
+    cross-validation. There always is one if a learner goes over its rows more than once.
+    """
     selections = list(dict.fromkeys(trial.train for trial in trials))
-    cache = any(trial.learner.rereads_rows for trial in trials)
-    with training_sets(rows, label_col, selections, cache) as sets:
-        by_selection = dict(zip(selections, sets))
-        return in_parallel(
+    cache = cache or any(trial.learner.rereads_rows for trial in trials)
+    with hashed_rows(rows, label_col, [each.featurizer for each in selections], cache) as hashed:
+        sets = dict(zip(selections, summarise(hashed, label_col, selections)))
+        models = in_parallel(
             rows.sparkSession,
-            lambda trial: trial.learner.fit(by_selection[trial.train]),
+            lambda trial: trial.learner.fit(sets[trial.train]),
             trials,
-            workers=min(training.parallel_fits for training in sets),
+            workers=min(training.parallel_fits for training in sets.values()),
         )
-
-
-def run_trials(rows: DataFrame, label_col: str, trials: Sequence[Trial]) -> TrialResults:
-    """Fit every trial's model now. Its test rows are scored when the results are read."""
-    models = fit_trials(rows, label_col, trials)
-    tests = [trial.test for trial in trials]
-    hashed = hashed_tf(rows.where(any_of(tests)), [model.featurizer for model in models])
-    return TrialResults(trials, models, confusion_by_trial(hashed, label_col, models, tests))
+        counts = confusion_by_trial(hashed, label_col, models, [trial.test for trial in trials])
+        return TrialResults(trials, models, computed_counts(counts) if cache else counts)
 
 
 def confusion_by_trial(
@@ -98,6 +103,8 @@ def confusion_by_trial(
 
     ``tests`` tells for each model whether a row tests it. Without them, every row does.
     """
+    if tests is not None:
+        hashed = hashed.where(any_of(tests))
     verdicts = []
     for number, model in enumerate(models):
         name = f"_predicted{number}"

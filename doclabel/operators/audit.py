@@ -10,6 +10,8 @@ from doclabel.functions.text import any_blank, has_text, shortened
 from doclabel.operators.ordering import first_rows, sort_report
 from doclabel.operators.splits import is_test, is_train
 
+PREVIEW_LENGTH = 500
+
 
 def shorten_text(df: DataFrame, text_cols: Sequence[str], text_len: int) -> DataFrame:
     """Put each of ``text_cols`` on one line of at most ``text_len`` characters."""
@@ -20,7 +22,7 @@ def preview_text(
     df: DataFrame,
     n: int = 5,
     text_cols: Sequence[str] = (),
-    text_len: int = 500,
+    text_len: int = PREVIEW_LENGTH,
     key: str | None = None,
 ) -> DataFrame:
     """``n`` rows with their long texts shortened.

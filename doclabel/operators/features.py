@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.feature import ElementwiseProduct, HashingTF, StopWordsRemover
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doclabel.execution import collect_bounded
+from doclabel.functions.logic import sum_where
 from doclabel.functions.text import combined_text, tokens, without_words
 
 NUM_FEATURES = 20_000
@@ -34,11 +36,13 @@ class Featurizer:
     num_features: int = NUM_FEATURES
     output_col: str = "tf"
 
+    @cached_property
     def tokens(self) -> Column:
         return tokens(combined_text(self.text_cols))
 
+    @cached_property
     def terms(self) -> Column:
-        return without_words(self.tokens(), self.stop_words)
+        return without_words(self.tokens, self.stop_words)
 
 
 def english_stop_words() -> tuple[str, ...]:
@@ -73,7 +77,7 @@ def hashed_tf(df: DataFrame, featurizers: Iterable[Featurizer]) -> DataFrame:
         reading = (featurizer.text_cols, featurizer.stop_words)
         if reading not in terms_cols:
             terms_cols[reading] = f"_terms{len(terms_cols)}"
-            df = df.withColumn(terms_cols[reading], featurizer.terms())
+            df = df.withColumn(terms_cols[reading], featurizer.terms)
         df = _hash(df, terms_cols[reading], featurizer.num_features, featurizer.output_col)
     return df.drop(*terms_cols.values())
 
@@ -84,7 +88,7 @@ def term_rows(df: DataFrame, featurizer: Featurizer, keep: Sequence[str] = ()) -
     ``term`` is null for a stop word. A document without tokens still has one row, so that the
     same aggregation can count documents, by ``starts_document``, and their terms.
     """
-    exploded = df.select(*keep, F.posexplode_outer(featurizer.tokens()).alias("_at", "_token"))
+    exploded = df.select(*keep, F.posexplode_outer(featurizer.tokens).alias("_at", "_token"))
     token = F.col("_token")
     return exploded.select(
         *keep,
@@ -127,7 +131,7 @@ def idf_table(frequencies: DataFrame, num_features: int) -> DataFrame:
     )
     dense = frequencies.unionByName(unused).groupBy("bucket").agg(F.sum("doc_freq").alias("doc_freq"))
     is_total = F.col("bucket") == EVERY_DOCUMENT
-    n_documents = F.sum(F.when(is_total, F.col("doc_freq")).otherwise(0)).over(Window.partitionBy())
+    n_documents = sum_where("doc_freq", is_total).over(Window.partitionBy())
     return (
         dense.withColumn("n_documents", n_documents)
         .where(~is_total)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doclabel.execution import TooLargeError, collect_bounded
+from doclabel.execution import TooLargeError, materialised
 
 SALTS = 1024
 MAX_BROADCAST_ROWS = 100_000
@@ -38,8 +38,7 @@ def lookup(
     computed first and broadcast if it proves small, which leaves ``rows`` where they are.
     """
     try:
-        small = collect_bounded(table, max_broadcast_rows, "the lookup table")
+        small = materialised(table, max_broadcast_rows, "the lookup table")
     except TooLargeError:
         return salted_lookup(rows, table, keys, spread_by)
-    local = rows.sparkSession.createDataFrame(small, table.schema)
-    return rows.join(F.broadcast(local), list(keys), "left")
+    return rows.join(F.broadcast(small), list(keys), "left")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doclabel.corpus import Corpus
+from doclabel.functions.logic import sum_where
 from doclabel.functions.predictions import class_position
 from doclabel.operators.audit import label_counts
 from doclabel.operators.joins import lookup
@@ -38,12 +39,9 @@ def label_order(df: DataFrame, label_col: str, trains: Column) -> DataFrame:
 def unindexed_counts(order: DataFrame) -> DataFrame:
     """One row that counts what a `label_order` cannot index: ``n_null`` and ``n_unseen`` rows."""
     is_null = F.col("class_name").isNull()
-    conditions = {"n_null": is_null, "n_unseen": ~is_null & F.col("index").isNull()}
     return order.agg(
-        *[
-            F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).alias(name)
-            for name, condition in conditions.items()
-        ]
+        F.zeroifnull(sum_where("n", is_null)).alias("n_null"),
+        F.zeroifnull(sum_where("n", ~is_null & F.col("index").isNull())).alias("n_unseen"),
     )
 
 

@@ -9,10 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doclabel.execution import materialised
+from doclabel.functions.logic import sum_where
 from doclabel.functions.predictions import class_position
 from doclabel.functions.ratios import share
 
 METRICS = ("accuracy", "f1", "weighted_precision", "weighted_recall")
+MAX_COMPUTED_CELLS = 1_000_000
 
 
 def confusion_counts(
@@ -27,15 +30,20 @@ def confusion_counts(
     return labelled.groupBy(*by, *pair).agg(F.count("*").alias("n"))
 
 
+def computed_counts(counts: DataFrame) -> DataFrame:
+    """Compute a few models' confusion counts now, so that each report on them is one small task."""
+    return materialised(counts, MAX_COMPUTED_CELLS, "the confusion table").coalesce(1)
+
+
 def per_class_metrics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Counts, precision, recall and F1 of each ``class`` that is a label or a prediction."""
-    n, is_true_side = F.col("n"), F.col("side") == 0
+    is_true_side = F.col("side") == 0
     is_correct = is_true_side & (F.col("label") == F.col("prediction"))
     sides = counts.select("*", F.posexplode(F.array("label", "prediction")).alias("side", "class"))
     totals = sides.groupBy(*by, "class").agg(
-        F.sum(F.when(is_true_side, n).otherwise(0)).alias("n_true"),
-        F.sum(F.when(is_true_side, 0).otherwise(n)).alias("n_predicted"),
-        F.sum(F.when(is_correct, n).otherwise(0)).alias("n_correct"),
+        sum_where("n", is_true_side).alias("n_true"),
+        sum_where("n", ~is_true_side).alias("n_predicted"),
+        sum_where("n", is_correct).alias("n_correct"),
     )
     return totals.withColumns(
         {

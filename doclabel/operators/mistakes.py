@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doclabel.corpus import Corpus
+from doclabel.functions.logic import sum_where
 from doclabel.functions.predictions import confidence, is_mistake
 from doclabel.functions.ratios import percentage, share
 from doclabel.operators.audit import shorten_text
@@ -27,7 +28,7 @@ def error_counts(predictions: DataFrame, by: Sequence[str], n_col: str | None =
     rows = F.lit(1) if n_col is None else F.col(n_col)
     labelled = predictions.where(F.col("label").isNotNull())
     return labelled.groupBy(*by).agg(
-        F.sum(rows).alias("n"), F.sum(F.when(is_mistake(), rows).otherwise(0)).alias("mistakes")
+        F.sum(rows).alias("n"), sum_where(rows, is_mistake()).alias("mistakes")
     )
 
 
@@ -120,3 +121,25 @@ def confident_mistakes(
         .select(*by, id_col, "verdict.*")
     )
     return top_per_group(per_document, by, [F.desc("confidence"), id_col], k)
+
+
+def unanimous_mistakes(
+    decoded: DataFrame, id_col: str, class_col: str, model_col: str, min_models: int = 2
+) -> DataFrame:
+    """The documents that at least ``min_models`` models scored, all with one and the same mistake.
+
+    ``decoded`` has the ``predicted`` class by name, since indices differ between models. Where
+    independent models agree against a label, the label is worth a second look.
+    """
+    named = decoded.where(F.col(class_col).isNotNull() & F.col("predicted").isNotNull())
+    votes = named.groupBy(id_col, class_col, "predicted", model_col).agg(
+        F.min("confidence").alias("confidence")
+    )
+    documents = votes.groupBy(id_col, class_col).agg(
+        F.min("predicted").alias("predicted"),
+        (F.min("predicted") == F.max("predicted")).alias("agreed"),
+        F.count("*").alias("n_models"),
+        F.min("confidence").alias("lowest_confidence"),
+    )
+    is_unanimous = F.col("agreed") & (F.col("n_models") >= min_models)
+    return documents.where(is_unanimous & is_mistake(class_col, "predicted")).drop("agreed")

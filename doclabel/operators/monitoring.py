@@ -1,23 +1,27 @@
 """Logged predictions compared over time, between outlets and between models."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from doclabel.functions.logic import sum_where
 from doclabel.functions.periods import month_start
 from doclabel.functions.predictions import is_mistake
 
 
-def prediction_drift(predictions: DataFrame, model_col: str, time_col: str) -> DataFrame:
-    """Per model and month, how far its mix of predicted classes moved since its previous month.
+def monthly_mix(predictions: DataFrame, model_col: str, time_col: str) -> DataFrame:
+    """The ``rows`` of each model, ``month_start`` and ``prediction``, labelled or not."""
+    month = month_start(time_col).alias("month_start")
+    return predictions.groupBy(model_col, month, "prediction").agg(F.count("*").alias("rows"))
+
+
+def prediction_drift(mix: DataFrame, model_col: str) -> DataFrame:
+    """From a `monthly_mix`: how far each model's mix moved since its previous month with rows.
 
     ``drift`` is the total variation distance between the two mixes, from 0 to 1.
     """
-    counts = predictions.groupBy(
-        model_col, month_start(time_col).alias("month_start"), "prediction"
-    ).agg(F.count("*").alias("rows"))
-    months = counts.groupBy(model_col, "month_start").agg(
-        F.sum("rows").alias("n"),
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("prediction", "rows")))).alias("mix"),
+    by_class = F.sort_array(F.collect_list(F.struct("prediction", "rows")))
+    months = mix.groupBy(model_col, "month_start").agg(
+        F.sum("rows").alias("n"), F.map_from_entries(by_class).alias("mix")
     )
     shares = months.withColumn("mix", F.transform_values("mix", lambda _, rows: rows / F.col("n")))
     history = Window.partitionBy(model_col).orderBy("month_start")
@@ -47,20 +51,16 @@ def class_profile(
     classes = models.select(
         model_col, F.posexplode("class_names").alias("class_index", "class_name")
     )
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
-
     index, label = F.col("class_index"), F.col("label")
+    predicted = sum_where("rows", F.col("prediction") == index) / F.sum("rows")
+    labelled = F.try_divide(sum_where("rows", label == index), sum_where("rows", label.isNotNull()))
     return (
         counts.join(classes, model_col)
         .groupBy(model_col, group_col, "class_index", "class_name")
         .agg(
             F.sum("rows").alias("n"),
-            (rows_where(F.col("prediction") == index) / F.sum("rows")).alias("predicted_share"),
-            F.try_divide(rows_where(label == index), rows_where(label.isNotNull())).alias(
-                "labelled_share"
-            ),
+            predicted.alias("predicted_share"),
+            labelled.alias("labelled_share"),
         )
     )
 
@@ -96,10 +96,7 @@ def paired_comparison(predictions: DataFrame, model_col: str, id_col: str) -> Da
     }
     totals = pairs.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
         F.sum("documents").alias("n_shared"),
-        *[
-            F.sum(F.when(outcome, F.col("documents")).otherwise(0)).alias(name)
-            for name, outcome in outcomes.items()
-        ],
+        *[sum_where("documents", outcome).alias(name) for name, outcome in outcomes.items()],
     )
     gain = (F.col("only_b_right") - F.col("only_a_right")) / F.col("n_shared")
     return totals.withColumn("accuracy_gain", gain)

@@ -4,13 +4,15 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doclabel.functions.logic import sum_where
 from doclabel.functions.lots import SEED
 from doclabel.functions.predictions import confidence, is_mistake
 from doclabel.operators.metrics import classification_metrics
 
+THRESHOLDS = (0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99)
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # A quantile's rank is off by at most the number of rows over this.
 QUANTILE_ACCURACY = 2000
@@ -31,6 +33,35 @@ def calibration(predictions: DataFrame, by: Sequence[str], bands: int = 10) -> D
     )
 
 
+def threshold_trade_off(
+    predictions: DataFrame, by: Sequence[str], thresholds: Sequence[float] = THRESHOLDS
+) -> DataFrame:
+    """What happens if predictions below each ``threshold`` of confidence go to a person instead.
+
+    ``coverage`` is the share of the ``n`` rows that the model keeps, ``kept_accuracy`` its accuracy
+    on those, and ``mistakes_caught`` the share of its mistakes that the person would see. Rows are
+    counted by how many thresholds they reach, so more thresholds cost no more shuffling.
+    """
+    levels = F.lit(sorted(thresholds)).cast("array<double>")
+    reached = F.size(F.filter(levels, lambda level: F.col("confidence") >= level))
+    counts = _judged(predictions).groupBy(*by, reached.alias("reached"), "is_mistake").count()
+    kept, wrong = F.col("at") < F.col("reached"), F.col("is_mistake")
+
+    def rows_where(condition: Column) -> Column:
+        return sum_where("count", condition)
+
+    return (
+        counts.select("*", F.posexplode(levels).alias("at", "threshold"))
+        .groupBy(*by, "threshold")
+        .agg(
+            F.sum("count").alias("n"),
+            (rows_where(kept) / F.sum("count")).alias("coverage"),
+            F.try_divide(rows_where(kept & ~wrong), rows_where(kept)).alias("kept_accuracy"),
+            F.try_divide(rows_where(wrong & ~kept), rows_where(wrong)).alias("mistakes_caught"),
+        )
+    )
+
+
 def confidence_quantiles(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Estimated `QUANTILES` of the confidence of right and of wrong predictions, without a sort."""
     sketch = F.percentile_approx("confidence", list(QUANTILES.values()), QUANTILE_ACCURACY)

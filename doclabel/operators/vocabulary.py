@@ -7,6 +7,7 @@ the task that receives it than a rare one does.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doclabel.functions.logic import sum_where
 from doclabel.operators.features import Featurizer, term_rows, with_bucket
 
 # 2^14 registers give a standard error of 0.8%.
@@ -16,8 +17,9 @@ MERGE_GROUPS = 256
 
 def term_counts(df: DataFrame, featurizer: Featurizer) -> DataFrame:
     """Each distinct ``term`` and how often it occurs, as ``n``."""
-    counts = term_rows(df, featurizer).groupBy("term").agg(F.count("*").alias("n"))
-    return counts.where(F.col("term").isNotNull())
+    tokens = df.select(F.explode(featurizer.tokens).alias("term"))
+    terms = tokens.where(~F.col("term").isin(list(featurizer.stop_words)))
+    return terms.groupBy("term").agg(F.count("*").alias("n"))
 
 
 def hash_collisions(df: DataFrame, featurizer: Featurizer) -> DataFrame:
@@ -70,14 +72,13 @@ def unknown_terms(
         .groupBy(group_col, "term")
         .agg(F.count_if("starts_document").alias("documents"), F.count("term").alias("tokens"))
     )
-    unknown = F.when(F.col("known"), 0).otherwise(F.col("tokens"))
     return (
         counts.join(known, "term", "left")
         .groupBy(group_col)
         .agg(
             F.sum("documents").alias("n_documents"),
             F.sum("tokens").alias("n_tokens"),
-            F.sum(unknown).alias("n_unknown"),
+            sum_where("tokens", F.col("known").isNull()).alias("n_unknown"),
         )
         .withColumn("unknown_share", F.try_divide("n_unknown", "n_tokens"))
     )

@@ -12,7 +12,7 @@ from doclabel.plans import inputs
 from doclabel.sources import archives, csv_files
 from doclabel.sources.folders import new_shared_folder, scratch_folder
 from doclabel.sources.outputs import Outputs
-from doclabel.sources.tables import read_table
+from doclabel.sources.tables import listing_per_core, read_table
 from doclabel.streaming import ingest
 from doclabel.workflows.csv_corpus import audit_and_prepare, classify_csv
 
@@ -53,11 +53,10 @@ def ingest_csv_validated(
     """Load each delivery once, and count per file what was accepted and what was set aside."""
     outputs = Outputs(spark, output_dir)
     archive = read_table(spark, data_dir, "article_files")
-    inbox = _deliver_new_files(archive, outputs)
-    ingested = ingest.ingest_validated(
-        spark, inbox, outputs.path("ingested"), ARTICLE_SCHEMA, ARTICLES, LEANINGS
-    ).result()
-    counts = ingest.verdict_counts(ingested)
+    with listing_per_core(spark):
+        inbox, folder = _deliver_new_files(archive, outputs), outputs.path("ingested")
+        job = ingest.ingest_validated(spark, inbox, folder, ARTICLE_SCHEMA, ARTICLES, LEANINGS)
+        counts = ingest.verdict_counts(job.result())
     by_id = counts.withColumn("file_id", archives.unpacked_id(csv_files.FILE_PATH, "file_id"))
     return archive.select("file_id").join(by_id, "file_id", "left").drop(csv_files.FILE_PATH).fillna(0)
 
@@ -65,9 +64,10 @@ def ingest_csv_validated(
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pick up new deliveries as a stream, and return the table of their prepared text."""
     outputs = Outputs(spark, output_dir)
-    inbox = _deliver_new_files(read_table(spark, data_dir, "article_files"), outputs)
-    folder = outputs.path("prepared_text")
-    return ingest.ingest_prepared_text(spark, inbox, folder, ARTICLE_SCHEMA, ARTICLES).result()
+    archive = read_table(spark, data_dir, "article_files")
+    with listing_per_core(spark):
+        inbox, folder = _deliver_new_files(archive, outputs), outputs.path("prepared_text")
+        return ingest.ingest_prepared_text(spark, inbox, folder, ARTICLE_SCHEMA, ARTICLES).result()
 
 
 def _unpack(spark: SparkSession, data_dir: str, folder: str) -> str:

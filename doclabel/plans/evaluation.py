@@ -51,6 +51,13 @@ def confident_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return mistakes.confident_mistakes(_log(spark, data_dir), "article_id", BY_RUN)
 
 
+def unanimous_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles to which all runs, two at least, gave the same wrong leaning."""
+    runs = read_table(spark, data_dir, "model_runs")
+    decoded = labels.decode_labels(_log(spark, data_dir), runs, "run_id")
+    return mistakes.unanimous_mistakes(decoded, "article_id", "leaning", "run_id")
+
+
 def mistake_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's number of mistakes, and each true leaning's share of them."""
     return mistakes.mistake_share(_errors_by("leaning", spark, data_dir), "leaning", BY_RUN)

@@ -42,16 +42,24 @@ cells AS (
 SELECT run_id, label_index, class_name, list(n ORDER BY guess) AS counts FROM cells GROUP BY ALL
 """
 
-DECODE_LABELS = """
-SELECT run_id, article_id, prediction, class_names[nth] AS predicted, probability[nth] AS confidence
+_DECODED = """
+SELECT *, class_names[nth] AS predicted, probability[nth] AS confidence
 FROM (
-    SELECT *, CASE
-        WHEN prediction >= 0 AND prediction = floor(prediction) THEN try_cast(prediction AS INTEGER) + 1
-    END AS nth
+    SELECT *, if(prediction = abs(floor(prediction)), try_cast(prediction AS INT) + 1, NULL) AS nth
     FROM prediction_log
 ) LEFT JOIN model_runs USING (run_id)
 """
 
+DECODE_LABELS = f"SELECT run_id, article_id, prediction, predicted, confidence FROM ({_DECODED})"
+
+UNANIMOUS_MISTAKES = f"""
+SELECT article_id, leaning, any_value(guess) AS predicted, count(DISTINCT run_id) AS n_models,
+    min(confidence) AS lowest_confidence
+FROM (SELECT *, predicted AS guess FROM ({_DECODED})) WHERE guess IS NOT NULL
+GROUP BY article_id, leaning
+HAVING count(DISTINCT guess) = 1 AND n_models >= 2 AND any_value(guess) <> leaning
+"""
+
 MISCLASSIFIED_ROWS = f"""
 SELECT run_id, article_id, log.source, log.leaning,
     {shortened("clean_title", 1000)} AS clean_title,

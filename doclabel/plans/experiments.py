@@ -1,6 +1,6 @@
 """Jobs that fit several models of the stored articles to answer one question each.
 
-However many models a job fits, it reads the text twice: once to train and once to test.
+However many models a job fits, it reads the text at most twice: to train and to test.
 """
 
 from dataclasses import replace
@@ -21,6 +21,7 @@ from doclabel.sources.outputs import Outputs
 from doclabel.workflows.model_selection import replay_runs
 
 TRAIN_PERCENTS = (80, 85, 90)
+CURVE_PERCENTS = (10, 20, 40, 70, 100)
 FEATURE_WIDTHS = (5_000, 20_000, 80_000)
 FOLDS = 5
 TRAINING_ENDS = "2024-07-01"
@@ -66,11 +67,29 @@ def sweep_split_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.report().drop("trial")
 
 
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes on growing parts of the training rows: would more labelled articles help?
+
+    Unlike a sweep of split ratios it keeps one test set, so only the amount of training differs.
+    """
+    featurizer = inputs.featurizer(spark, data_dir)
+    trials = [
+        Trial(
+            NaiveBayes(),
+            Selection(featurizer, in_lowest_lots(TRAIN_PERCENT * percent / 100)),
+            is_test(),
+            {"percent_used": percent},
+        )
+        for percent in CURVE_PERCENTS
+    ]
+    return _short_report(inputs.modelling_rows(spark, data_dir), trials)
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes on each of five folds, which shows how much a single hold-out can vary."""
     featurizer = inputs.featurizer(spark, data_dir)
     trials = [_holdout(featurizer, fold(FOLDS) != number, fold=number) for number in range(FOLDS)]
-    return _short_report(inputs.modelling_rows(spark, data_dir), trials)
+    return _short_report(inputs.modelling_rows(spark, data_dir), trials, cache=True)
 
 
 def feature_width_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +117,17 @@ def title_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _short_report(inputs.modelling_rows(spark, data_dir), trials)
 
 
+def stop_word_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes with and without the removal of stop words, which the IDF plays down anyway."""
+    usual = inputs.featurizer(spark, data_dir)
+    unfiltered = replace(usual, stop_words=(), output_col="tf_unfiltered")
+    trials = [
+        _holdout(usual, is_train(), stop_words_removed=True),
+        _holdout(unfiltered, is_train(), stop_words_removed=False),
+    ]
+    return _short_report(inputs.modelling_rows(spark, data_dir), trials)
+
+
 def unseen_source_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes split by article and split by outlet. A gap means that it learns outlets."""
     featurizer = inputs.featurizer(spark, data_dir)
@@ -134,6 +164,6 @@ def _holdout(featurizer: Featurizer, trains: Column, **tags: object) -> Trial:
     return Trial(NaiveBayes(), Selection(featurizer, trains), ~trains, tags)
 
 
-def _short_report(rows: DataFrame, trials: list[Trial]) -> DataFrame:
-    report = run_trials(rows, "leaning", trials).report()
+def _short_report(rows: DataFrame, trials: list[Trial], cache: bool = False) -> DataFrame:
+    report = run_trials(rows, "leaning", trials, cache).report()
     return report.drop("trial", "weighted_precision", "weighted_recall")

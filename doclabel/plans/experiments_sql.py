@@ -1,11 +1,18 @@
 """The results of the Naive Bayes experiments, stated in DuckDB SQL."""
 
-from doclabel.plans.shared_sql import NAIVE_BAYES, article_docs, lot, metrics
+from doclabel.plans.shared_sql import (
+    NAIVE_BAYES,
+    NAIVE_BAYES_OF_HASHED,
+    article_docs,
+    hashed_terms,
+    lot,
+    metrics,
+)
 
 
-def _report(name: str, docs: str, measures: str = "accuracy, f1") -> str:
+def _report(name: str, docs: str, measures: str = "accuracy, f1", model: str = NAIVE_BAYES) -> str:
     return f"""
-WITH {docs}, {NAIVE_BAYES}, {metrics("predictions", "trial")}
+WITH {docs}, {model}, {metrics("predictions", "trial")}
 SELECT trial AS {name}, coalesce(n_train, 0) AS n_train, coalesce(n, 0) AS n_test, {measures}
 FROM trials LEFT JOIN sizes USING (trial) LEFT JOIN metrics USING (trial)
 """
@@ -17,6 +24,11 @@ SWEEP_SPLIT_RATIOS = _report(
     measures="accuracy, f1, weighted_precision, weighted_recall",
 )
 
+LEARNING_CURVE = _report(
+    "percent_used",
+    article_docs(trials="[10, 20, 40, 70, 100]", where="split = 'test' OR lot < 85 * trial"),
+)
+
 CROSS_VALIDATE = _report(
     "fold", article_docs(trials="[0, 1, 2, 3, 4]", split="if(lot // 2000 = trial, 'test', 'train')")
 )
@@ -35,6 +47,12 @@ TITLE_ABLATION = _report(
     ),
 )
 
+STOP_WORD_ABLATION = _report(
+    "stop_words_removed",
+    article_docs(trials="[true, false]"),
+    model=f"{hashed_terms(filtered='trial')}, {NAIVE_BAYES_OF_HASHED}",
+)
+
 _SPLIT_KEY = "if(trial = 'source', source, article_id::VARCHAR)"
 
 UNSEEN_SOURCE_EVALUATION = _report(

@@ -5,9 +5,9 @@ from doclabel.plans.shared_sql import (
     FEED_ROWS,
     IDF_OF_DOCS,
     NAIVE_BAYES,
-    TERMS,
     article_docs,
     hashed_terms,
+    terms,
     tokens,
 )
 
@@ -60,7 +60,7 @@ docs AS (
     UNION ALL
     SELECT NULL, text FROM labelled WHERE split = 'train'
 ),
-{TERMS},
+{terms()},
 weekly AS (
     SELECT week_start, count(*) AS seen,
         count(*) FILTER (term NOT IN (SELECT term FROM terms WHERE week_start IS NULL)) AS unseen

@@ -35,7 +35,8 @@ def modelling_rows(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame
 
 def featurizer(spark: SparkSession, data_dir: str, corpus: Corpus = ARTICLES) -> Featurizer:
     """The usual hashing of a corpus's texts, with the data folder's stop words."""
-    return Featurizer(corpus.text_cols, stop_word_list(read_table(spark, data_dir, "stop_words")))
+    stop_words = read_table(spark, data_dir, "stop_words", schema="word string")
+    return Featurizer(corpus.text_cols, stop_word_list(stop_words))
 
 
 def fitted(spark: SparkSession, data_dir: str, learner: Learner) -> tuple[TextModel, DataFrame]:

@@ -17,6 +17,11 @@ def approx_confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return uncertainty.confidence_quantiles(_log(spark, data_dir), ["run_id"])
 
 
+def confidence_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each run, the work and the gain of letting a person check its less sure predictions."""
+    return uncertainty.threshold_trade_off(_log(spark, data_dir), ["run_id"])
+
+
 def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals of each run's accuracy and F1, which show if its test set is large enough."""
     counts = confusion_counts(_log(spark, data_dir), ["run_id"])
@@ -37,7 +42,8 @@ def source_leaning_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each run's mix of predictions shifts from month to month; it needs no labels."""
-    return monitoring.prediction_drift(_log(spark, data_dir), "run_id", "scored_at")
+    mix = monitoring.monthly_mix(_log(spark, data_dir), "run_id", "scored_at")
+    return monitoring.prediction_drift(mix, "run_id")
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

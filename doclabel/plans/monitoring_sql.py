@@ -9,6 +9,15 @@ SELECT run_id, least(floor(10 * confidence), 9)::INTEGER AS band, count(*) AS n,
 FROM judged WHERE confidence IS NOT NULL GROUP BY ALL
 """
 
+CONFIDENCE_THRESHOLDS = f"""
+WITH {JUDGED}
+SELECT run_id, threshold, count(*) AS n, avg((confidence >= threshold)::INTEGER) AS coverage,
+    avg((NOT is_mistake)::INTEGER) FILTER (confidence >= threshold) AS kept_accuracy,
+    avg((confidence < threshold)::INTEGER) FILTER (is_mistake) AS mistakes_caught
+FROM (SELECT *, unnest([0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99]::DOUBLE[]) AS threshold FROM judged)
+WHERE confidence IS NOT NULL GROUP BY run_id, threshold
+"""
+
 PAIRED_RUN_COMPARISON = f"""
 WITH {JUDGED},
 verdicts AS (SELECT run_id, article_id, NOT bool_or(is_mistake) AS ok FROM judged GROUP BY ALL)

@@ -45,13 +45,16 @@ latest AS (
     ) = 1
 )"""
 
-# From ``docs``, which has a ``text``: one row per occurrence of a term.
-TERMS = f"""
+
+def terms(filtered: str = "true") -> str:
+    """From ``docs`` with a ``text``: ``terms``, which lacks the stop words where ``filtered``."""
+    return f"""
 terms AS (
     SELECT * FROM (SELECT * EXCLUDE (text), unnest({tokens("text")}) AS term FROM docs)
-    WHERE term NOT IN (SELECT lower(word) FROM stop_words)
+    WHERE NOT ({filtered} AND term IN (SELECT lower(word) FROM stop_words))
 )"""
 
+
 # From ``terms``: each distinct term's signed 32-bit MurmurHash3 with seed 42.
 TERM_HASHES = """
 term_blocks AS (
@@ -81,9 +84,9 @@ term_hashes AS (
 )"""
 
 
-def hashed_terms(width: str = "20000") -> str:
+def hashed_terms(width: str = "20000", filtered: str = "true") -> str:
     """From ``docs``: ``hashed``, one row per occurrence of a term, with its ``bucket``."""
-    return f"""{TERMS}, {TERM_HASHES},
+    return f"""{terms(filtered)}, {TERM_HASHES},
 hashed AS (
     SELECT terms.*, ((signed % {width} + {width}) % {width})::INTEGER AS bucket
     FROM terms JOIN term_hashes USING (term)
@@ -97,9 +100,9 @@ SELECT b::INTEGER AS bucket, count(DISTINCT id) AS doc_freq,
 FROM range(20000) AS buckets(b) LEFT JOIN hashed ON hashed.bucket = b
 GROUP BY b"""
 
-# From ``docs(trial, id, label, split, text, width, smoothing)``: a Naive Bayes model per trial,
-# and ``predictions`` for its test rows.
-NAIVE_BAYES = f"""{hashed_terms("width")},
+# From ``docs(trial, id, label, split, text, width, smoothing)`` and its ``hashed`` terms: a Naive
+# Bayes model per trial, and ``predictions`` for its test rows.
+NAIVE_BAYES_OF_HASHED = """
 tf AS (
     SELECT trial, id, label, split, bucket, count(*) AS tf, min(term) AS token
     FROM hashed GROUP BY ALL
@@ -141,6 +144,8 @@ predictions AS (
     GROUP BY ALL
 )"""
 
+NAIVE_BAYES = f"{hashed_terms('width')}, {NAIVE_BAYES_OF_HASHED}"
+
 
 def article_docs(
     trials: str = "[0]",

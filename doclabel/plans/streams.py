@@ -11,7 +11,7 @@ from doclabel.plans import inputs
 from doclabel.sources.outputs import Outputs
 from doclabel.sources.tables import stream_table
 from doclabel.streaming import feed
-from doclabel.streaming.metrics import monitor_metrics
+from doclabel.streaming.monitoring import monitor_drift, monitor_metrics
 
 
 def stream_score_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,5 +56,14 @@ def stream_running_metrics(
     return monthly.select("run_id", "month_start", "n", "mistakes", "accuracy", "f1")
 
 
+def stream_prediction_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How each run's mix of predictions shifts by month, kept current as predictions are logged."""
+    folder = Outputs(spark, output_dir).path("prediction_drift")
+    log = stream_table(spark, data_dir, "prediction_log")
+    return monitor_drift(log, folder, "run_id", "scored_at").result()
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "article_feed")

@@ -119,6 +119,12 @@ def explain_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.explain_mistakes(model, rows.where(is_test()), ARTICLES)
 
 
+def explain_final_model_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each test article that the final model gets wrong, the three words most to blame."""
+    model, rows = inputs.fitted(spark, data_dir, FINAL_MODEL)
+    return explain.explain_mistakes(model, rows.where(is_test()), ARTICLES)
+
+
 def _scored_test_rows(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
     model, rows = inputs.fitted(spark, data_dir, learner)
     return model.predict(rows.where(is_test()))

@@ -1,17 +1,27 @@
 """The Parquet tables of a data folder, as batches or as streams."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from doclabel.execution import default_setting
+
 FILES_PER_BATCH = 10_000
 # Spark skips files that are a week older than the newest unless it is told to wait longer.
 MAX_FILE_AGE = "36500d"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which is one file or a folder of them."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.load(f"{data_dir}/{name}.parquet", format="parquet", schema=schema)
+
+
+def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, list many paths with one task per core instead of one task per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
 def file_stream(

@@ -1,9 +1,10 @@
-"""Model quality, followed as labelled predictions come in."""
+"""Models in use, followed as their predictions come in."""
 
 from pyspark.sql import DataFrame
 
 from doclabel.functions.periods import month_start
 from doclabel.operators.metrics import classification_metrics, confusion_counts
+from doclabel.operators.monitoring import monthly_mix, prediction_drift
 from doclabel.streaming.sinks import StreamJob, publish_totals
 
 
@@ -22,3 +23,11 @@ def monitor_metrics(
         every,
         finish=lambda totals: classification_metrics(totals, [model_col, "month_start"]),
     )
+
+
+def monitor_drift(
+    predictions: DataFrame, folder: str, model_col: str, time_col: str, every: str | None = None
+) -> StreamJob:
+    """Keep a table of each model's monthly `prediction_drift`, which shows before any label does."""
+    mix = monthly_mix(predictions, model_col, time_col)
+    return publish_totals(mix, folder, every, lambda totals: prediction_drift(totals, model_col))

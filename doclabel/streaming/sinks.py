@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from doclabel.execution import default_setting
 from doclabel.sources.versions import VersionedTable
 from doclabel.streaming.upserts import UpsertTable
 
@@ -75,10 +76,5 @@ def _start(
     """Start a query. Its state goes to RocksDB, off the heap, unless the session names a store."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
+    with default_setting(spark, STATE_STORE_SETTING, ROCKSDB):
         return writer.start()
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)

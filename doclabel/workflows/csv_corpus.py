@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doclabel.corpus import Corpus
-from doclabel.execution import cached
+from doclabel.execution import cached, local_table
 from doclabel.functions.parsing import parse_as
 from doclabel.models import LOGISTIC_GRID, Learner
 from doclabel.news import ARTICLES, LEANINGS
-from doclabel.operators.audit import audit_by_label, preview_text
+from doclabel.operators.audit import PREVIEW_LENGTH, audit_by_label, shorten_text
 from doclabel.operators.features import Featurizer, english_stop_words
 from doclabel.operators.prepare import combine_text, drop_empty_text, labelled_rows, select_columns
 from doclabel.operators.splits import is_test, keyed_split
@@ -44,18 +44,20 @@ def audit_and_prepare(records: DataFrame, corpus: Corpus, outputs: Outputs) -> d
     - ``preview``: a few whole records, with their texts shortened.
     """
     texts = [name for name, data_type in records.dtypes if data_type == "string"]
+    # Fetching a few rows stops at the first split, while writing them would start a task on each.
+    preview = shorten_text(records, texts, PREVIEW_LENGTH).take(PREVIEWED_RECORDS)
     with cached(keyed_split(select_columns(records, corpus), corpus.id_col)) as split:
-        usable = drop_empty_text(split, corpus.text_cols).where(F.col("split").isNotNull())
+        audit = outputs.publish("audit", audit_by_label(split, corpus))
+        usable = drop_empty_text(split, corpus.text_cols).where(F.col(corpus.id_col).isNotNull())
         tables = outputs.publish_all(
             prepared=combine_text(usable, corpus.text_cols),
-            audit=audit_by_label(split, corpus),
-            preview=preview_text(records, PREVIEWED_RECORDS, texts),
+            shape=audit.agg(
+                F.zeroifnull(F.sum("n_records")).alias("n_rows"),
+                F.lit(len(records.columns)).alias("n_columns"),
+            ),
+            preview=local_table(records.sparkSession, preview, records.schema),
         )
-    shape = tables["audit"].agg(
-        F.zeroifnull(F.sum("n_records")).alias("n_rows"),
-        F.lit(len(records.columns)).alias("n_columns"),
-    )
-    return {**tables, "shape": outputs.publish("shape", shape)}
+    return {"audit": audit, **tables}
 
 
 def classify_csv(

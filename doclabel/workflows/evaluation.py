@@ -11,7 +11,12 @@ from doclabel.functions.predictions import is_mistake
 from doclabel.models import Learner, TextModel, fit
 from doclabel.operators.audit import preview_text
 from doclabel.operators.features import Featurizer
-from doclabel.operators.metrics import classification_metrics, confusion_counts, confusion_grid
+from doclabel.operators.metrics import (
+    classification_metrics,
+    computed_counts,
+    confusion_counts,
+    confusion_grid,
+)
 from doclabel.operators.mistakes import EXCERPT_LENGTH, error_counts, error_vs_support
 from doclabel.operators.prepare import labelled_rows
 from doclabel.operators.splits import is_test, is_train, keyed_split
@@ -54,11 +59,9 @@ def evaluate_model(model: TextModel, test: DataFrame, corpus: Corpus, outputs: O
     mistake = F.when(is_mistake(label_col, "predicted"), detail)
     verdicts = model.predict(test).select(label_col, "predicted", mistake.alias("mistake"))
     with cached(verdicts):
-        scored = outputs.publish_all(
-            confusion_counts=confusion_counts(verdicts, [], label_col, "predicted"),
-            mistakes=verdicts.where(F.col("mistake").isNotNull()).select("mistake.*"),
-        )
-    counts, mistakes = scored["confusion_counts"], scored["mistakes"]
+        counts = computed_counts(confusion_counts(verdicts, [], label_col, "predicted"))
+        wrong = verdicts.where(F.col("mistake").isNotNull()).select("mistake.*")
+        mistakes = outputs.publish("mistakes", wrong)
     reports = outputs.publish_all(
         label_order=model.label_table(test.sparkSession),
         metrics=classification_metrics(counts),

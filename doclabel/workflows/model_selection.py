@@ -7,10 +7,10 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doclabel.execution import cached, in_parallel, local_table
+from doclabel.execution import in_parallel, local_table
 from doclabel.models import LOGISTIC_GRID, Learner, Logistic, NaiveBayes, tune_holdout
-from doclabel.models.training import Selection, TrainingSet, summarise
-from doclabel.operators.features import Featurizer, hashed_tf
+from doclabel.models.training import Selection, TrainingSet, hashed_rows, summarise
+from doclabel.operators.features import Featurizer
 from doclabel.operators.metrics import METRICS, classification_metrics, confusion_counts
 from doclabel.operators.ordering import sort_report
 from doclabel.operators.splits import in_lowest_lots, is_fit
@@ -85,7 +85,7 @@ def _run_all(
     # Appends to one folder share its staging area, so they take turns.
     appending = Lock()
 
-    with cached(hashed_tf(rows, [featurizer]).drop(*featurizer.text_cols)) as hashed:
+    with hashed_rows(rows, label_col, [featurizer]) as hashed:
         sets = dict(zip(percents, summarise(hashed, label_col, selections)))
 
         def run_and_log(run: Run) -> None:
