@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from doclabel.execution import TooLargeError, collect_bounded
 from doclabel.functions.logic import column
 
-BLOCK_SIZE = 1024
+MAX_LISTED_GROUPS = 1000
 
 
 def first_rows(df: DataFrame, n: int, key: str) -> DataFrame:
@@ -41,7 +42,20 @@ def top_per_group(
     return sort_report(df, order_by, by).where(F.col("place") <= k)
 
 
-def block_of(position: Column | str, block_size: int = BLOCK_SIZE) -> Column:
+def in_large_group(df: DataFrame, key: str, max_rows: int) -> Column:
+    """Count the rows of each ``key`` now, and give a condition for those with over ``max_rows``.
+
+    If there are too many such keys to list, it holds for all rows.
+    """
+    large = df.groupBy(key).count().where(F.col("count") > max_rows)
+    try:
+        keys = collect_bounded(large, MAX_LISTED_GROUPS, "the list of large groups")[key]
+    except TooLargeError:
+        return F.lit(True)
+    return F.col(key).isin(keys.to_pylist()) if len(keys) else F.lit(False)
+
+
+def block_of(position: Column | str, block_size: int) -> Column:
     """The block of ``block_size`` consecutive integers in which ``position`` lies."""
     return F.floor(column(position) / block_size)
 
@@ -49,9 +63,9 @@ def block_of(position: Column | str, block_size: int = BLOCK_SIZE) -> Column:
 def number_rows(df: DataFrame, by: Sequence[str], levels: Sequence[Column]) -> DataFrame:
     """Add ``place``: each row's number from 1 in its group, for groups of any size.
 
-    ``levels`` are non-null ascending sort keys from coarse to fine. Rows are sorted only among
-    those that agree on all levels but the last, and the number of rows ahead of such a cell is
-    added up from the sizes of the cells, level by level.
+    ``levels`` are ascending sort keys from coarse to fine; neither they nor ``by`` may be null.
+    Rows are sorted only among those that agree on all levels but the last, and the number of rows
+    ahead of such a cell is added up from the sizes of the cells, level by level.
     """
     keys = [f"_level{depth}" for depth in range(len(levels))]
     keyed = df.withColumns(dict(zip(keys, levels)))
@@ -59,7 +73,7 @@ def number_rows(df: DataFrame, by: Sequence[str], levels: Sequence[Column]) -> D
     place = F.row_number().over(Window.partitionBy(*cell).orderBy(keys[-1]))
     if len(keys) > 1:
         sizes = keyed.groupBy(*cell).agg(F.count("*").alias("_size"))
-        keyed = keyed.join(_rows_ahead(sizes, by, keys[:-1]), cell)
+        keyed = keyed.join(_rows_ahead(sizes, by, keys[:-1]), cell, "left")
         place = (F.col("_ahead") + place).cast("int")
     return keyed.select(*df.columns, place.alias("place"))
 
@@ -70,35 +84,30 @@ def look_back(
     position: str,
     carry: Sequence[str],
     maximise: str,
-    block_size: int = BLOCK_SIZE,
+    block_size: int | None = None,
 ) -> DataFrame:
-    """Set each row beside the earlier rows of its group, for groups of any size.
+    """Set each row beside the earlier rows of its group.
 
     ``position`` is an integer that is unique within a group. Adds ``previous``, a struct of the
     ``carry`` columns of the nearest earlier row, and ``best_before``, the greatest ``maximise``
-    of all earlier rows. A group is cut into blocks of positions, and one summary row per block
-    hands both on to the later blocks.
+    of all earlier rows. With a ``block_size``, groups may be of any size: they are cut into blocks
+    of positions, and one summary row per block hands both values on to the later blocks.
     """
-    block = [*by, "_block"]
-    blocked = df.withColumn("_block", block_of(position, block_size))
-    carried = F.struct(*carry)
-
-    summaries = blocked.groupBy(*block).agg(
-        F.max_by(carried, position).alias("_last"), F.max(maximise).alias("_best")
-    )
-    across = Window.partitionBy(*by).orderBy("_block")
-    handed_on = summaries.select(
-        *block,
-        F.lag("_last").over(across).alias("_last"),
-        F.max("_best").over(_earlier(across)).alias("_best"),
-    )
-
-    within = Window.partitionBy(*block).orderBy(position)
-    return blocked.join(handed_on, block).select(
-        *df.columns,
-        F.coalesce(F.lag(carried).over(within), "_last").alias("previous"),
-        F.greatest(F.max(maximise).over(_earlier(within)), "_best").alias("best_before"),
-    )
+    carried, rows, part = F.struct(*carry), df, list(by)
+    if block_size is not None:
+        rows, part = df.withColumn("_block", block_of(position, block_size)), [*by, "_block"]
+    within = Window.partitionBy(*part).orderBy(position)
+    previous, best = F.lag(carried).over(within), F.max(maximise).over(_earlier(within))
+
+    if block_size is not None:
+        across = Window.partitionBy(*by).orderBy("_block")
+        handed_on = rows.groupBy(*part).agg(
+            F.lag(F.max_by(carried, position)).over(across).alias("_last"),
+            F.max(F.max(maximise)).over(_earlier(across)).alias("_best"),
+        )
+        rows = rows.join(handed_on, part, "left")
+        previous, best = F.coalesce(previous, "_last"), F.greatest(best, "_best")
+    return rows.select(*df.columns, previous.alias("previous"), best.alias("best_before"))
 
 
 def _rows_ahead(sizes: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -108,7 +117,7 @@ def _rows_ahead(sizes: DataFrame, by: Sequence[str], keys: Sequence[str]) -> Dat
     ahead = F.coalesce(F.sum("_size").over(siblings), F.lit(0))
     if len(keys) > 1:
         parent_sizes = sizes.groupBy(*parent).agg(F.sum("_size").alias("_size"))
-        sizes = sizes.join(_rows_ahead(parent_sizes, by, keys[:-1]), parent)
+        sizes = sizes.join(_rows_ahead(parent_sizes, by, keys[:-1]), parent, "left")
         ahead += F.col("_ahead")
     return sizes.select(*by, *keys, ahead.alias("_ahead"))
 

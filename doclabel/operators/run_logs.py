@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from doclabel.functions.logic import any_of
 from doclabel.operators.joins import salted_lookup
 from doclabel.operators.metrics import METRICS
-from doclabel.operators.ordering import BLOCK_SIZE, block_of, look_back, number_rows, top_per_group
+from doclabel.operators.ordering import (
+    block_of,
+    in_large_group,
+    look_back,
+    number_rows,
+    top_per_group,
+)
 from doclabel.operators.revisions import latest_versions
 
 DELTAS = {
@@ -20,34 +26,23 @@ DELTAS = {
     "weighted_precision": "precision_delta",
     "weighted_recall": "recall_delta",
 }
+# An experiment with more entries than this is ranked in blocks of runs and bands of F1.
+LARGE_EXPERIMENT = 10_000
+RUNS_PER_BLOCK = 1024
 F1_BANDS = 10_000
 
 
-def run_leaderboard(log: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def run_leaderboard(log: DataFrame, large_experiment: int = LARGE_EXPERIMENT) -> DataFrame:
     """Set each run beside its model's previous and best earlier run, and rank it by F1.
 
-    The last entry for a run and model stands. A figure outside 0 to 1 counts as missing.
+    The last entry for a run and model stands. A figure outside 0 to 1 counts as missing. The sizes
+    of the experiments are checked first. Ordinary ones take a single shuffle, and only the large
+    ones pay for the extra steps that split a group among tasks.
     """
-    standing = latest_versions(
-        log.select("experiment_id", "run", "model", "entry_id", *METRICS),
-        keys=["experiment_id", "run", "model"],
-        order_by=["entry_id"],
-    )
-    runs = standing.drop("entry_id").withColumns(
-        {name: F.when(F.col(name).between(0.0, 1.0), F.col(name)) for name in METRICS}
-    )
-    compared = look_back(runs, ["experiment_id", "model"], "run", METRICS, "f1", block_size).select(
-        *runs.columns,
-        *[(F.col(name) - F.col("previous")[name]).alias(delta) for name, delta in DELTAS.items()],
-        (F.col("f1") - F.col("best_before")).alias("f1_vs_best"),
-    )
-    best_first = F.coalesce(0.0 - F.col("f1"), F.lit(1.0))
-    levels = [
-        F.floor(best_first * F1_BANDS),
-        F.struct(best_first, block_of("run", block_size)),
-        F.struct("run", "model"),
-    ]
-    return number_rows(compared, ["experiment_id"], levels)
+    entries = log.select("experiment_id", "run", "model", "entry_id", *METRICS)
+    is_large = in_large_group(entries, "experiment_id", large_experiment)
+    ordinary = _rank(entries.where(~is_large).repartition("experiment_id"), block_size=None)
+    return ordinary.unionByName(_rank(entries.where(is_large), RUNS_PER_BLOCK))
 
 
 def run_log_checks(log: DataFrame) -> DataFrame:
@@ -88,3 +83,21 @@ def run_log_checks(log: DataFrame) -> DataFrame:
         F.when(other_at < F.col("entry_id"), other_at).alias("copied_from"),
     )
     return checked.where(any_of(map(F.col, flags)) | F.col("copied_from").isNotNull())
+
+
+def _rank(entries: DataFrame, block_size: int | None) -> DataFrame:
+    standing = latest_versions(entries, ["experiment_id", "run", "model"], order_by=["entry_id"])
+    runs = standing.drop("entry_id").withColumns(
+        {name: F.when(F.col(name).between(0.0, 1.0), F.col(name)) for name in METRICS}
+    )
+    compared = look_back(runs, ["experiment_id", "model"], "run", METRICS, "f1", block_size).select(
+        *runs.columns,
+        *[(F.col(name) - F.col("previous")[name]).alias(delta) for name, delta in DELTAS.items()],
+        (F.col("f1") - F.col("best_before")).alias("f1_vs_best"),
+    )
+    best_first = F.coalesce(0.0 - F.col("f1"), F.lit(1.0))
+    levels = [F.struct(best_first, "run", "model")]
+    if block_size is not None:
+        band = F.floor(best_first * F1_BANDS)
+        levels = [band, F.struct(best_first, block_of("run", block_size)), *levels]
+    return number_rows(compared, ["experiment_id"], levels)

@@ -39,7 +39,7 @@ def largest_task_share(df) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("block_size", [1, 16, 10_000])
+@pytest.mark.parametrize("block_size", [None, 1, 16, 10_000])
 def test_look_back_equals_one_window(skewed, block_size):
     history = Window.partitionBy("key").orderBy("id")
     expected = skewed.select(
@@ -59,11 +59,18 @@ def test_number_rows_equals_one_window(skewed, depth):
     assert_same_rows(ordering.number_rows(skewed, ["key"], levels), skewed.select("*", place))
 
 
-def test_leaderboard_does_not_depend_on_the_block_size(spark, odd_dir):
-    board = run_logs.run_leaderboard(read_table(spark, odd_dir, "run_log"), block_size=2)
+@pytest.mark.parametrize("large_experiment", [0, 100])
+def test_leaderboard_is_the_same_with_experiments_in_blocks(spark, odd_dir, large_experiment):
+    board = run_logs.run_leaderboard(read_table(spark, odd_dir, "run_log"), large_experiment)
     assert_matches_sql(board, odd_dir, monitoring_sql.RUN_LEADERBOARD)
 
 
+def test_large_groups_are_picked_out_or_else_all_rows_count_as_such(skewed):
+    assert_same_rows(skewed.where(ordering.in_large_group(skewed, "key", 500)), skewed.where("key = 0"))
+    assert skewed.where(ordering.in_large_group(skewed, "key", 3000)).isEmpty()
+    assert skewed.where(ordering.in_large_group(skewed.where("id > 0"), "id", 0)).count() == 3000
+
+
 def test_first_rows_gives_all_of_a_short_table(spark):
     assert_same_rows(ordering.first_rows(spark.range(9, 6, -1), 5, "id"), [(1, 7), (2, 8), (3, 9)])
 

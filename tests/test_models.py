@@ -204,8 +204,8 @@ def test_exported_coefficients_are_enough_to_score_and_to_explain(spark, odd_dir
     pushes = []
     for row in model.predict(split.where(is_test())).collect():
         own = counts.get(row.article_id, {})
-        parts = per_term.loc[list(own)].mul(list(own.values()), axis=0)
-        scores = (intercepts + parts.sum())[list(model.labels)].to_numpy(float)
+        parts = per_term.loc[list(own)].mul(np.fromiter(own.values(), float), axis=0)
+        scores = (intercepts + parts.sum())[list(model.labels)].to_numpy()
         assert softmax(scores) == pytest.approx(row.probability, abs=1e-7)
         if row.predicted != row.leaning and row.leaning in model.labels:
             strongest = (parts[row.predicted] - parts[row.leaning]).nlargest(3)
