@@ -70,7 +70,8 @@ def _classify(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     classes = arguments.classes
     if classes is None and arguments.label == ARTICLES.label_col:
         classes = LEANINGS
-    report = classify_csv(spark, arguments.csv_path, arguments.output_dir, corpus, classes or None)
+    paths = arguments.csv_path, arguments.output_dir
+    report = classify_csv(spark, *paths, corpus, classes or None, split_files=arguments.split_files)
     return report.orderBy(corpus.label_col)
 
 
@@ -121,6 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     classify.add_argument(
         "--classes", nargs="*", help="the labels to learn; give none to learn all that occur"
     )
+    classify.add_argument(
+        "--split-files", action="store_true", help="share each file among tasks, if they are huge"
+    )
 
     predict = command("predict", _predict, "score a Parquet table with a registry's model in use")
     predict.add_argument("registry")

@@ -38,6 +38,11 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.table(columns), struct)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, without a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a small file scan evenly to all cores, ahead of costly work on each row.
 

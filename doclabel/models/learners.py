@@ -1,5 +1,6 @@
 """The two kinds of classifier. A learner holds settings and fits a `TextModel` with them."""
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -111,7 +112,8 @@ def objective_history(model: TextModel) -> list[float]:
     """The objective of a freshly fitted logistic model at its start and after each iteration."""
     if model.classifier is None:
         return [0.0] * len(model.labels)
-    return list(model.classifier.summary.objectiveHistory)
+    # After a failed line search the solver repeats its value without having taken a step.
+    return [value for value, _ in itertools.groupby(model.classifier.summary.objectiveHistory)]
 
 
 def _aggregation_depth(tasks: int) -> int:

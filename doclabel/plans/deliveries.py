@@ -23,6 +23,12 @@ def read_multiline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_csv(spark, folder, ARTICLE_SCHEMA)
 
 
+def read_csv_in_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same typed rows, read so that even one huge delivery is shared among many tasks."""
+    folder = _unpack(spark, data_dir, new_shared_folder(spark, "csv").path)
+    return csv_files.read_csv(spark, folder, ARTICLE_SCHEMA, split_files=True)
+
+
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and types of the delivered columns, as found from the files alone."""
     folder = _unpack(spark, data_dir, new_shared_folder(spark, "csv").path)

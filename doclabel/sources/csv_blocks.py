@@ -1,0 +1,72 @@
+"""Finding the records of a multi-line CSV file that is too large for one task.
+
+A reader that starts in the middle of a file cannot tell whether a line feed ends a record or lies
+inside quotes. But with sound quoting it ends a record exactly if an even number of quotes precede
+it. So the file is read as plain lines, which Spark can split into blocks. One pass counts each
+block's quotes, and a second joins the lines into records within each block. Only the pieces at the
+blocks' edges, two per block at most, are then put together across blocks.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+_BLOCK = ["file", "block"]
+
+
+def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The raw text of each ``record`` after a file's header, without its final line feed."""
+    pieces = _pieces(_numbered_lines(spark, path))
+    is_whole = F.col("starts") & F.col("ends")
+
+    in_file_order = Window.partitionBy("file").orderBy("block", "number")
+    mended = (
+        pieces.where(~is_whole)
+        .withColumn("across", F.count_if("starts").over(in_file_order))
+        .groupBy("file", "across")
+        .agg(_joined("block", "number").alias("text"), F.bool_or("is_header").alias("is_header"))
+    )
+    records = pieces.where(is_whole).unionByName(mended, allowMissingColumns=True)
+    is_data = ~F.col("is_header") & (F.col("text") != "")
+    return records.where(is_data).select(F.col("text").alias("record"))
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``text`` and ``quotes``, its place, and the ``quotes_ahead`` of its block."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("text"),
+        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+    )
+    earlier_blocks = (
+        Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.zeroifnull(F.sum(F.sum("quotes")).over(earlier_blocks)).alias("quotes_ahead")
+    )
+    # The ids follow the order in which a task reads its lines, which is the same on every attempt.
+    return lines.withColumn("line", F.monotonically_increasing_id()).join(blocks, _BLOCK, "left")
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Each block's part of each record, and whether it ``starts`` and ``ends`` that record."""
+    so_far = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    quotes_through = F.col("quotes_ahead") + F.sum("quotes").over(so_far)
+    marked = lines.withColumns(
+        {"starts": (quotes_through - F.col("quotes")) % 2 == 0, "ends": quotes_through % 2 == 0}
+    )
+    return (
+        marked.withColumn("number", F.count_if("starts").over(so_far))
+        .groupBy(*_BLOCK, "number")
+        .agg(
+            _joined("line").alias("text"),
+            F.bool_or("starts").alias("starts"),
+            F.bool_or("ends").alias("ends"),
+        )
+        .withColumn("is_header", (F.col("block") == 0) & (F.col("number") == 1))
+    )
+
+
+def _joined(*order: str) -> Column:
+    """Aggregate: the group's texts in ``order``, with line feeds between them."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "\n")

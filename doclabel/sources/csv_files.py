@@ -1,7 +1,7 @@
 """Headed CSV files whose quoted fields may hold commas, doubled quotes and line breaks.
 
-Such a file cannot be split, so one task reads it whole and the parallelism comes from the number
-of files. Convert to Parquet whatever is read more than once.
+Spark's reader gives each such file to one task, so its parallelism comes from the number of files;
+`read_csv` has another way for very large files. Convert to Parquet what is read more than once.
 
 Spark fixes one line end per file and runs records together where LF and CRLF are mixed. So
 records are always cut at LF here, and the CR that this leaves on a record's last field is removed
@@ -17,10 +17,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
 from doclabel.functions.parsing import parse_as
+from doclabel.sources.csv_blocks import read_record_texts
 from doclabel.sources.tables import FILES_PER_BATCH, file_stream
 
 # RFC 4180 quoting: a quote is escaped by doubling it, and a backslash is an ordinary character.
-DIALECT = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "lineSep": "\n"}
+QUOTING = {"quote": '"', "escape": '"'}
+FILE_LAYOUT = {"header": True, "multiLine": True, "lineSep": "\n", "recursiveFileLookup": True}
 
 # The types that inference tries, narrowest first. A column that fits none is a string.
 INFERRED_TYPES = {
@@ -34,15 +36,26 @@ FILE_PATH = "file_path"
 MALFORMED_RECORD = "malformed_record"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, split_files: bool = False
+) -> DataFrame:
     """Read a CSV file, or all files under a folder, into typed rows.
 
     Fields match ``schema`` by position. Empty, missing and unfit values become null, extra fields
     are ignored and nothing is trimmed. Without a schema, one more pass over the files infers it.
+
+    With ``split_files``, many tasks share each file, at the price of a second pass and a shuffle.
+    That needs sound quoting: a field that holds a quote must itself be quoted.
     """
     if schema is None:
-        schema = infer_schema(spark, path)
-    return _records(spark.read.schema(text_schema(schema.names)), path).select(_typed(schema))
+        schema = infer_schema(spark, path, split_files)
+    if split_files:
+        by_position = ", ".join(f"field_{at} string" for at in range(len(schema)))
+        fields = F.from_csv("record", by_position, QUOTING).alias("fields")
+        records = read_record_texts(spark, path).select(fields).select("fields.*").toDF(*schema.names)
+    else:
+        records = _records(spark.read.schema(text_schema(schema.names)), path)
+    return _without_empty_lines(records).select(_typed(schema))
 
 
 def stream_csv(
@@ -60,7 +73,7 @@ def stream_csv(
     raw_schema = text_schema([*schema.names, MALFORMED_RECORD] if provenance else schema.names)
     extra = [F.col("_metadata.file_path").alias(FILE_PATH), MALFORMED_RECORD] if provenance else []
     records = _records(file_stream(spark, raw_schema, files_per_batch), path)
-    return records.select(*_typed(schema), *extra)
+    return _without_empty_lines(records).select(*_typed(schema), *extra)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -75,7 +88,7 @@ def text_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
-def infer_column_types(spark: SparkSession, path: str) -> DataFrame:
+def infer_column_types(spark: SparkSession, path: str, split_files: bool = False) -> DataFrame:
     """One row per header column: ``ordinal``, ``column_name`` and ``data_type``.
 
     The type is the narrowest that fits all of the column's values. Each task reduces its records
@@ -83,7 +96,7 @@ def infer_column_types(spark: SparkSession, path: str) -> DataFrame:
     """
     names = read_header(spark, path)
     positional = [f"field_{at}" for at in range(max(len(names), 1))]
-    values = read_csv(spark, path, text_schema(positional)).select(
+    values = read_csv(spark, path, text_schema(positional), split_files).select(
         F.posexplode(F.array(*positional)).alias("position", "value")
     )
     fits = (
@@ -105,22 +118,25 @@ def infer_column_types(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def infer_schema(spark: SparkSession, path: str) -> T.StructType:
+def infer_schema(spark: SparkSession, path: str, split_files: bool = False) -> T.StructType:
     """`infer_column_types` as a schema for `read_csv`."""
     return T.StructType(
         [
             T.StructField(row.column_name, INFERRED_TYPES.get(row.data_type, T.StringType()))
-            for row in sorted(infer_column_types(spark, path).collect())
+            for row in sorted(infer_column_types(spark, path, split_files).collect())
         ]
     )
 
 
 def _records(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    records = reader.options(
-        **DIALECT, recursiveFileLookup=True, columnNameOfCorruptRecord=MALFORMED_RECORD
-    ).csv(path)
-    is_empty_crlf_line = _field(records.columns[0]).eqNullSafe("\r")
-    return records.where(~is_empty_crlf_line)
+    return reader.options(**QUOTING, **FILE_LAYOUT).csv(
+        path, columnNameOfCorruptRecord=MALFORMED_RECORD
+    )
+
+
+def _without_empty_lines(records: DataFrame) -> DataFrame:
+    """An empty line that ends with CRLF arrives as a record of one CR."""
+    return records.where(~_field(records.columns[0]).eqNullSafe("\r"))
 
 
 def _typed(schema: T.StructType) -> list[Column]:

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from doclabel.execution import default_setting
+from doclabel.execution import default_setting, is_local
 from doclabel.sources.versions import VersionedTable
 from doclabel.streaming.upserts import UpsertTable
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -73,8 +74,18 @@ def upsert_rows(
 def _start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
 ) -> StreamingQuery:
-    """Start a query. Its state goes to RocksDB, off the heap, unless the session names a store."""
+    """Start a query.
+
+    Unless the session says otherwise, its state lies in RocksDB, off the heap, in one partition per
+    core. That number is fixed for good at the first start, so a cluster that may yet grow gets no
+    fewer than Spark's default.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    with default_setting(spark, STATE_STORE_SETTING, ROCKSDB):
+    with (
+        default_setting(spark, STATE_STORE_SETTING, ROCKSDB),
+        default_setting(spark, PARTITIONS_SETTING, partitions),
+    ):
         return writer.start()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doclabel.corpus import Corpus
-from doclabel.execution import cached, local_table
+from doclabel.execution import cached, local_table, spread
 from doclabel.functions.parsing import parse_as
 from doclabel.models import LOGISTIC_GRID, Learner
 from doclabel.news import ARTICLES, LEANINGS
@@ -23,12 +23,15 @@ from doclabel.workflows.tuning import tune_and_deploy
 PREVIEWED_RECORDS = 3
 
 
-def load_csv(spark: SparkSession, csv_path: str, corpus: Corpus) -> DataFrame:
+def load_csv(
+    spark: SparkSession, csv_path: str, corpus: Corpus, split_files: bool = False
+) -> DataFrame:
     """All records under their header's names. The id is a 64-bit integer and the rest is text.
 
     Classification needs no other types, which spares the pass that would infer them.
     """
-    records = read_csv(spark, csv_path, text_schema(read_header(spark, csv_path)))
+    names = read_header(spark, csv_path) or corpus.columns
+    records = read_csv(spark, csv_path, text_schema(names), split_files)
     return records.withColumn(corpus.id_col, parse_as(F.col(corpus.id_col), T.LongType()))
 
 
@@ -68,17 +71,20 @@ def classify_csv(
     classes: Sequence[str] | None = LEANINGS,
     stop_words: Sequence[str] | None = None,
     grid: Sequence[Learner] = LOGISTIC_GRID,
+    split_files: bool = False,
 ) -> DataFrame:
     """The whole workflow: load, audit, split, tune, refit, save and evaluate.
 
     ``output_dir`` receives all that `audit_and_prepare`, `tune_and_deploy` and `evaluate_model`
     write. Records labelled with anything but ``classes`` are audited but not learned from; ``None``
-    admits every label. The stop words default to MLlib's English list.
+    admits every label. The stop words default to MLlib's English list. See `read_csv` for
+    ``split_files``.
 
     Returns the error report, with the winning settings and the test metrics on each row.
     """
     outputs = Outputs(spark, output_dir)
-    prepared = audit_and_prepare(load_csv(spark, csv_path, corpus), corpus, outputs)["prepared"]
+    records = load_csv(spark, csv_path, corpus, split_files)
+    prepared = spread(audit_and_prepare(records, corpus, outputs)["prepared"], corpus.id_col)
     rows = labelled_rows(select_columns(prepared, corpus, "lot", "split"), corpus, classes)
 
     words = english_stop_words() if stop_words is None else tuple(stop_words)

@@ -1,5 +1,6 @@
 """Reading CSV deliveries. The broken records here are made up for the tests."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
-from doclabel.execution import local_table
+from doclabel.execution import default_setting, local_table
 from doclabel.sources import archives, csv_files
 from tests.odd_tables import csv_record
 from tests.support import assert_same_rows, rows_of
@@ -19,9 +20,10 @@ def folder_of(path, *texts) -> str:
     return str(path)
 
 
-def test_quoting_and_nulls_with_an_inferred_schema(spark, tmp_path):
+@pytest.mark.parametrize("split_files", [False, True])
+def test_quoting_and_nulls_with_an_inferred_schema(spark, tmp_path, split_files):
     folder_of(tmp_path, 'id,a.x,"b,`c"\n1,"x ""q"", y","l1\nl2"\n2,,""\n3," ",z\\\n')
-    records = csv_files.read_csv(spark, str(tmp_path / "0.csv"))
+    records = csv_files.read_csv(spark, str(tmp_path / "0.csv"), split_files=split_files)
     assert records.dtypes == [("id", "int"), ("a.x", "string"), ("b,`c", "string")]
     assert_same_rows(records, [(1, 'x "q", y', "l1\nl2"), (2, None, None), (3, " ", "z\\")])
 
@@ -48,6 +50,19 @@ def test_any_records_read_back_exactly_whatever_their_line_ends(spark, tmp_path_
     assert_same_rows(records, [fields for _, fields in lines])
 
 
+@pytest.mark.parametrize("block_bytes", [9, 64, 700])
+def test_files_that_are_split_anywhere_give_the_same_records(spark, tmp_path, block_bytes):
+    chance = random.Random(block_bytes)
+    values = [None, "plain", '"', 'é,"\n"', "\n\n", "spans\n" * 12]
+    records = [(str(number), *chance.choices(values, k=2)) for number in range(40)]
+    body = "".join(chance.choice(["\n", "\r\n", "\n\r\n"]) + csv_record(each) for each in records)
+    folder = folder_of(tmp_path, f'n,"a name of\ntwo lines",b{body}', f"n,a,b{body}\n", "n,a,b")
+    with default_setting(spark, "spark.sql.files.maxPartitionBytes", block_bytes):
+        assert spark.read.text(folder).rdd.getNumPartitions() > 3
+        found = csv_files.read_csv(spark, folder, csv_files.text_schema("nab"), split_files=True)
+        assert_same_rows(found, records * 2)
+
+
 @pytest.mark.parametrize(
     ("first", "second", "data_type"),
     [
