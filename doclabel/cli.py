@@ -39,6 +39,17 @@ JOB_MODULES = (
     streams,
 )
 
+# The small tables that ``classify`` prints ahead of its result.
+CLASSIFY_REPORTS = (
+    "shape",
+    "audit",
+    "class_weights",
+    "tuning",
+    "metrics",
+    "confusion_matrix",
+    "mistake_preview",
+)
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name: the public functions of the `JOB_MODULES`."""
@@ -61,8 +72,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("doclabel").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"doclabel {arguments.command}").getOrCreate()
-    result = arguments.action(spark, arguments)
-    result.show(arguments.rows, truncate=arguments.width, vertical=arguments.vertical)
+    _print(arguments.action(spark, arguments), arguments)
+
+
+def _print(table: DataFrame, arguments: argparse.Namespace) -> None:
+    table.show(arguments.rows, truncate=arguments.width, vertical=arguments.vertical)
 
 
 def _classify(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -72,6 +86,11 @@ def _classify(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         classes = LEANINGS
     paths = arguments.csv_path, arguments.output_dir
     report = classify_csv(spark, *paths, corpus, classes or None, split_files=arguments.split_files)
+    outputs = Outputs(spark, arguments.output_dir)
+    for name in CLASSIFY_REPORTS:
+        print(name)
+        table = outputs.read(name)
+        _print(table.orderBy(*table.columns[:2]), arguments)
     return report.orderBy(corpus.label_col)
 
 

@@ -31,7 +31,9 @@ def materialised(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     return df.sparkSession.createDataFrame(collect_bounded(df, max_rows, what), df.schema)
 
 
-def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
+) -> DataFrame:
     """Turn a few Python rows into a DataFrame whose size the optimizer knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [row[at] for row in rows] for at, name in enumerate(struct.names)}

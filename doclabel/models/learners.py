@@ -81,7 +81,8 @@ class Logistic:
             return _text_model(training, None)
         class_name = F.col(training.label_col).cast("string")
         index = (F.array_position(F.lit(list(training.labels)), class_name) - 1).cast("int")
-        weight = F.get(F.lit(training.class_weights.tolist()), index) if self.balanced else F.lit(1.0)
+        class_weights = F.lit(training.class_weights.tolist())
+        weight = F.get(class_weights, index) if self.balanced else F.lit(1.0)
         features = tfidf(training.rows, training.idf, training.featurizer.output_col, "_features")
         rows = features.select(_label(index, training), weight.alias("weight"), "_features")
         estimator = classification.LogisticRegression(

@@ -10,9 +10,9 @@ _RECORD_SCHEMA = "model_version int, reason string"
 
 
 class ModelRegistry:
-    """Saving a model and putting it to use are separate steps, and each happens whole or not at all.
+    """Keeps saving a model apart from putting it to use.
 
-    So a job that stops at any point leaves a complete model in use.
+    Each step happens whole or not at all, so a job that stops leaves a complete model in use.
     """
 
     def __init__(self, spark: SparkSession, path: str):

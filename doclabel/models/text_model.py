@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel, feature
 from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ class TextModel:
         labels: The class names by index.
         class_counts: The training rows of each class.
         idf: Each bucket's inverse document frequency in the training rows.
-        classifier: Absent if there were fewer than two classes to tell apart.
+        classifier: May be absent if there were fewer than two classes to tell apart.
     """
 
     featurizer: Featurizer
@@ -122,6 +123,37 @@ class TextModel:
         by_bucket = local_table(spark, rows, schema).select("class_name", "intercept", entries)
         return by_bucket.select("class_name", "bucket", "intercept", "entry.*")
 
+    def to_mllib(self) -> PipelineModel:
+        """The same model as stock MLlib stages, which Scala or Java can load without this library.
+
+        It adds ``predicted`` and MLlib's usual output columns to rows that have text.
+        """
+        if self.classifier is None:
+            raise ValueError("a model without a classifier has no MLlib form")
+        featurizer = self.featurizer
+        texts = ", ".join(f"`{name}`" for name in featurizer.text_cols)
+        combine = f"SELECT *, trim(lower(concat_ws(' ', {texts}))) AS _text FROM __THIS__"
+        usual_names = {self.classifier.getParam(name): name[: -len("Col")] for name in WORK_COLUMNS}
+        return PipelineModel(
+            [
+                feature.SQLTransformer(statement=combine),
+                feature.Tokenizer(inputCol="_text", outputCol="_tokens"),
+                feature.StopWordsRemover(
+                    stopWords=list(featurizer.stop_words), inputCol="_tokens", outputCol="_terms"
+                ),
+                feature.HashingTF(
+                    numFeatures=featurizer.num_features, inputCol="_terms", outputCol="_tf"
+                ),
+                feature.ElementwiseProduct(
+                    scalingVec=self.idf, inputCol="_tf", outputCol="features"
+                ),
+                self.classifier.copy(usual_names),
+                feature.IndexToString(
+                    labels=list(self.labels), inputCol="prediction", outputCol="predicted"
+                ),
+            ]
+        )
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
         featurizer = self.featurizer
@@ -149,7 +181,10 @@ class TextModel:
             classifier = reader.load(f"{path}/classifier")
         return cls(
             featurizer=Featurizer(
-                tuple(saved.text_cols), tuple(saved.stop_words), saved.num_features, saved.output_col
+                tuple(saved.text_cols),
+                tuple(saved.stop_words),
+                saved.num_features,
+                saved.output_col,
             ),
             labels=tuple(saved.labels),
             class_counts=tuple(saved.class_counts),

@@ -60,7 +60,8 @@ class TrialResults:
         ]
         one_row = self.counts.sparkSession.range(1, numPartitions=1)
         settings = one_row.select(F.inline(F.array(*described)))
-        return settings.join(classification_metrics(self.counts, ["trial"]), "trial", "left").select(
+        measured = classification_metrics(self.counts, ["trial"])
+        return settings.join(measured, "trial", "left").select(
             *settings.columns, F.zeroifnull("n").alias("n_test"), *METRICS
         )
 
@@ -112,6 +113,6 @@ def confusion_by_trial(
         verdict = F.struct(F.lit(number).alias("trial"), F.col(name).alias("predicted"))
         verdicts.append(verdict if tests is None else F.when(tests[number], verdict))
     listed = hashed.select(F.col(label_col).alias("label"), F.array(*verdicts).alias("verdicts"))
-    # A plain inline would make Spark score each row twice, once just to see that the list is filled.
+    # With a plain inline, Spark would score each row once more just to see that the list is filled.
     scored = listed.select("label", F.inline_outer("verdicts")).where(F.col("trial").isNotNull())
     return confusion_counts(scored, ["trial"], prediction_col="predicted")

@@ -35,10 +35,10 @@ class Tuning:
 
     Attributes:
         grid: The settings that were tried.
-        metric: What they were judged by.
+        metric: What they were assessed by.
         scores: Each one's metric; null without rows to fit or to validate on.
         n_fit: The rows that each was fitted on.
-        n_validation: The rows that each was judged on.
+        n_validation: The rows that each was assessed on.
         best: The first setting with the highest score.
         model: That setting, refitted with its features on all training rows.
     """
@@ -61,7 +61,7 @@ class Tuning:
         }
 
     def report(self, spark: SparkSession) -> DataFrame:
-        """One row per grid point: the varied settings, the row counts, its score and ``is_best``."""
+        """One row per grid point: its varied settings, row counts, score and ``is_best``."""
         varied = [setting for setting in fields(self.best) if setting.name in self.best_settings]
         schema = [
             *(f"{setting.name} {_SQL_TYPES[setting.type]}" for setting in varied),
@@ -83,7 +83,7 @@ def tune_holdout(
     """Fit each setting on the training rows where ``is_fit`` holds, and refit the best on all.
 
     The ``grid`` holds learners of one kind. They share one label order and IDF, learned without
-    the validation rows, and are judged in one pass. Class weights are those of all training rows,
+    the validation rows, and are assessed in one pass. Class weights are those of all training rows,
     so that the search tries the very weights that the refit gets.
     """
     label_col = training.label_col

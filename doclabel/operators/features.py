@@ -129,7 +129,8 @@ def idf_table(frequencies: DataFrame, num_features: int) -> DataFrame:
     unused = frequencies.sparkSession.range(num_features, numPartitions=1).select(
         F.col("id").cast("int").alias("bucket"), F.lit(0).cast("bigint").alias("doc_freq")
     )
-    dense = frequencies.unionByName(unused).groupBy("bucket").agg(F.sum("doc_freq").alias("doc_freq"))
+    padded = frequencies.unionByName(unused)
+    dense = padded.groupBy("bucket").agg(F.sum("doc_freq").alias("doc_freq"))
     is_total = F.col("bucket") == EVERY_DOCUMENT
     n_documents = sum_where("doc_freq", is_total).over(Window.partitionBy())
     return (
@@ -150,9 +151,12 @@ def tfidf(
     hashed: DataFrame, idf: np.ndarray, tf_col: str = "tf", output_col: str = "features"
 ) -> DataFrame:
     """Add the term counts multiplied by each bucket's IDF, without length normalisation."""
-    scaler = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol=tf_col, outputCol=output_col)
+    scaler = ElementwiseProduct(
+        scalingVec=Vectors.dense(idf), inputCol=tf_col, outputCol=output_col
+    )
     return scaler.transform(hashed)
 
 
 def _hash(df: DataFrame, terms_col: str, num_features: int, output_col: str) -> DataFrame:
-    return HashingTF(numFeatures=num_features, inputCol=terms_col, outputCol=output_col).transform(df)
+    hasher = HashingTF(numFeatures=num_features, inputCol=terms_col, outputCol=output_col)
+    return hasher.transform(df)

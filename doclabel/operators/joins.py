@@ -1,4 +1,4 @@
-"""Left joins that stay balanced when one key holds a large part of the rows."""
+"""Joins that leave the large side in place where they can, and stay balanced where they cannot."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,15 @@ from doclabel.execution import TooLargeError, materialised
 
 SALTS = 1024
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_KEYS = 5_000_000
+
+
+def broadcast_if_few(keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Count a computed column of keys now, and mark it for broadcast if there are few enough.
+
+    Left to itself, Spark learns the number only after it has shuffled the other side as well.
+    """
+    return F.broadcast(keys) if keys.count() <= max_keys else keys
 
 
 def salted_lookup(
@@ -34,8 +43,7 @@ def lookup(
 ) -> DataFrame:
     """`salted_lookup` for a computed ``table`` that is probably small, such as one row per class.
 
-    Spark learns such a table's size only after it has shuffled ``rows`` as well. Here the table is
-    computed first and broadcast if it proves small, which leaves ``rows`` where they are.
+    The table is computed first and broadcast if it proves small, which leaves ``rows`` in place.
     """
     try:
         small = materialised(table, max_broadcast_rows, "the lookup table")

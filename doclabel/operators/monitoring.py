@@ -94,7 +94,8 @@ def paired_comparison(predictions: DataFrame, model_col: str, id_col: str) -> Da
         "only_b_right": ~a_right & b_right,
         "both_wrong": ~a_right & ~b_right,
     }
-    totals = pairs.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
+    models = [F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")]
+    totals = pairs.groupBy(*models).agg(
         F.sum("documents").alias("n_shared"),
         *[sum_where("documents", outcome).alias(name) for name, outcome in outcomes.items()],
     )

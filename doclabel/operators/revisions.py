@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doclabel.corpus import Corpus
+from doclabel.operators.joins import broadcast_if_few
 
 
 def latest_versions(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -25,20 +26,23 @@ def merge_revisions(stored: DataFrame, revisions: DataFrame, corpus: Corpus) ->
     label. ``outcome`` tells how a row relates to the corpus before its first merge: ``kept``,
     ``updated`` or ``inserted``. It is carried over, so merging the same revisions again changes
     nothing.
+
+    Stored texts meet the revisions only as a list of the ids to leave out. While that list can be
+    broadcast, as for a day's corrections, the corpus is copied without a shuffle.
     """
-    fields = [name for name in corpus.columns if name != corpus.id_col]
+    id_col, label_col = corpus.id_col, corpus.label_col
     so_far = F.col("outcome") if "outcome" in stored.columns else F.lit("kept")
-    before = stored.select(corpus.id_col, F.struct(*fields, so_far.alias("outcome")).alias("old"))
-    after = revisions.select(corpus.id_col, F.struct(*fields).alias("new"))
-
-    old, new = F.col("old"), F.col("new")
-    values = {name: F.when(new.isNull(), old[name]).otherwise(new[name]) for name in fields}
-    values[corpus.label_col] = F.coalesce(new[corpus.label_col], old[corpus.label_col])
-    values["outcome"] = (
-        F.when(new.isNull(), old["outcome"])
-        .when(old.isNull() | (old["outcome"] == "inserted"), "inserted")
-        .otherwise("updated")
-    )
-    return before.join(after, corpus.id_col, "full").select(
-        corpus.id_col, *[value.alias(name) for name, value in values.items()]
+    before = stored.select(*corpus.columns, so_far.alias("outcome"))
+
+    replaced_ids = before.select(id_col).join(revisions, id_col, "left_semi")
+    untouched = before.join(broadcast_if_few(replaced_ids), id_col, "left_anti")
+
+    earlier = before.select(id_col, F.struct(label_col, "outcome").alias("_old"))
+    old = F.col("_old")
+    revised = revisions.join(earlier, id_col, "left").withColumns(
+        {
+            label_col: F.coalesce(label_col, old[label_col]),
+            "outcome": F.when(old["outcome"] != "inserted", "updated").otherwise("inserted"),
+        }
     )
+    return untouched.unionByName(revised.select(*before.columns))

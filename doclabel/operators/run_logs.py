@@ -56,7 +56,8 @@ def run_log_checks(log: DataFrame) -> DataFrame:
     figures = ["experiment_id", *METRICS]
     entries = log.select("entry_id", *figures, F.struct("run", "model").alias("owner"))
 
-    claims = entries.where(~incomplete).groupBy(*figures, "owner").agg(F.min("entry_id").alias("at"))
+    complete = entries.where(~incomplete)
+    claims = complete.groupBy(*figures, "owner").agg(F.min("entry_id").alias("at"))
     origins = (
         top_per_group(claims, figures, ["at"], 2)
         .groupBy(*figures)

@@ -23,7 +23,7 @@ def calibration(predictions: DataFrame, by: Sequence[str], bands: int = 10) -> D
     """Per confidence ``band``, its rows ``n``, their ``mean_confidence`` and their ``accuracy``."""
     band = F.least(F.floor(F.col("confidence") * bands), F.lit(bands - 1)).cast("int")
     return (
-        _judged(predictions)
+        _assessed(predictions)
         .groupBy(*by, band.alias("band"))
         .agg(
             F.count("*").alias("n"),
@@ -44,7 +44,7 @@ def threshold_trade_off(
     """
     levels = F.lit(sorted(thresholds)).cast("array<double>")
     reached = F.size(F.filter(levels, lambda level: F.col("confidence") >= level))
-    counts = _judged(predictions).groupBy(*by, reached.alias("reached"), "is_mistake").count()
+    counts = _assessed(predictions).groupBy(*by, reached.alias("reached"), "is_mistake").count()
     kept, wrong = F.col("at") < F.col("reached"), F.col("is_mistake")
 
     def rows_where(condition: Column) -> Column:
@@ -66,7 +66,7 @@ def confidence_quantiles(predictions: DataFrame, by: Sequence[str]) -> DataFrame
     """Estimated `QUANTILES` of the confidence of right and of wrong predictions, without a sort."""
     sketch = F.percentile_approx("confidence", list(QUANTILES.values()), QUANTILE_ACCURACY)
     summary = (
-        _judged(predictions)
+        _assessed(predictions)
         .groupBy(*by, "is_mistake")
         .agg(F.count("*").alias("n"), sketch.alias("quantiles"))
     )
@@ -121,7 +121,7 @@ def _resample(counts: DataFrame, by: Sequence[str], resamples: int, seed: int) -
     return cells.groupBy(*by).applyInArrow(redraw, schema)
 
 
-def _judged(predictions: DataFrame) -> DataFrame:
+def _assessed(predictions: DataFrame) -> DataFrame:
     """The labelled rows that have a valid ``confidence``, with ``is_mistake``."""
-    judged = predictions.withColumns({"confidence": confidence(), "is_mistake": is_mistake()})
-    return judged.where(F.col("label").isNotNull() & F.col("confidence").isNotNull())
+    assessed = predictions.withColumns({"confidence": confidence(), "is_mistake": is_mistake()})
+    return assessed.where(F.col("label").isNotNull() & F.col("confidence").isNotNull())

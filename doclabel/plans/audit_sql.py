@@ -4,7 +4,8 @@ from doclabel.plans.shared_sql import ANY_BLANK, ARTICLE_ROWS, TEXT, shortened
 
 PREVIEW_TEXT = f"""
 SELECT (row_number() OVER (ORDER BY article_id))::INTEGER AS place, article_id, source, leaning,
-    title, {shortened("content", 500)} AS content, {shortened("clean_content", 500)} AS clean_content
+    title, {shortened("content", 500)} AS content,
+    {shortened("clean_content", 500)} AS clean_content
 FROM articles ORDER BY article_id LIMIT 5
 """
 

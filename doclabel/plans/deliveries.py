@@ -6,7 +6,7 @@ delivered files.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doclabel.execution import spread
+from doclabel.execution import materialised, spread
 from doclabel.news import ARTICLE_SCHEMA, ARTICLES, AUDIT_NAMES, LEANINGS
 from doclabel.plans import inputs
 from doclabel.sources import archives, csv_files
@@ -31,11 +31,14 @@ def read_csv_in_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and types of the delivered columns, as found from the files alone."""
-    folder = _unpack(spark, data_dir, new_shared_folder(spark, "csv").path)
-    return csv_files.infer_column_types(spark, folder)
+    with scratch_folder(spark, "csv") as folder:
+        columns = csv_files.infer_column_types(spark, _unpack(spark, data_dir, folder))
+        return materialised(columns, csv_files.MAX_COLUMNS, "the header")
 
 
-def load_audit_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_audit_prepare(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Per leaning, the delivered records and their gaps. Writes the ``prepared``, split text."""
     with scratch_folder(spark, "csv") as folder:
         records = csv_files.read_csv(spark, _unpack(spark, data_dir, folder), ARTICLE_SCHEMA)
@@ -63,11 +66,14 @@ def ingest_csv_validated(
         inbox, folder = _deliver_new_files(archive, outputs), outputs.path("ingested")
         job = ingest.ingest_validated(spark, inbox, folder, ARTICLE_SCHEMA, ARTICLES, LEANINGS)
         counts = ingest.verdict_counts(job.result())
-    by_id = counts.withColumn("file_id", archives.unpacked_id(csv_files.FILE_PATH, "file_id"))
-    return archive.select("file_id").join(by_id, "file_id", "left").drop(csv_files.FILE_PATH).fillna(0)
+    file_id = archives.unpacked_id(csv_files.FILE_PATH, "file_id")
+    by_id = counts.withColumn("file_id", file_id).drop(csv_files.FILE_PATH)
+    return archive.select("file_id").join(by_id, "file_id", "left").fillna(0)
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Pick up new deliveries as a stream, and return the table of their prepared text."""
     outputs = Outputs(spark, output_dir)
     archive = read_table(spark, data_dir, "article_files")

@@ -1,4 +1,4 @@
-"""Jobs that judge earlier models by their logged predictions, each run on its own."""
+"""Jobs that evaluate earlier models by their logged predictions, each run on its own."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,14 +1,14 @@
 """The results of the evaluation jobs, stated in DuckDB SQL."""
 
-from doclabel.plans.shared_sql import JUDGED, metrics, percentage, shortened
+from doclabel.plans.shared_sql import SCORED_ROWS, metrics, percentage, shortened
 
-_CLASS_ERRORS = f"""{JUDGED},
+_CLASS_ERRORS = f"""{SCORED_ROWS},
 class_errors AS (
     SELECT *, (sum(n) OVER (PARTITION BY run_id))::BIGINT AS run_n,
         (sum(wrong) OVER (PARTITION BY run_id))::BIGINT AS run_wrong
     FROM (
         SELECT run_id, leaning, count(*) AS n, count(*) FILTER (is_mistake) AS wrong
-        FROM judged GROUP BY ALL
+        FROM scored GROUP BY ALL
     )
 )"""
 
@@ -16,13 +16,13 @@ _ERROR_RATE = """
 count(*) AS n, count(*) FILTER (is_mistake) AS mistakes, avg(is_mistake::INTEGER) AS error_rate"""
 
 CONFUSION_COUNTS = f"""
-WITH {JUDGED} SELECT run_id, label, prediction, count(*) AS n FROM judged GROUP BY ALL
+WITH {SCORED_ROWS} SELECT run_id, label, prediction, count(*) AS n FROM scored GROUP BY ALL
 """
 
-CLASSIFICATION_METRICS = f"WITH {JUDGED}, {metrics('judged', 'run_id')} SELECT * FROM metrics"
+CLASSIFICATION_METRICS = f"WITH {SCORED_ROWS}, {metrics('scored', 'run_id')} SELECT * FROM metrics"
 
 PER_CLASS_METRICS = f"""
-WITH {JUDGED}, {metrics("judged", "run_id")}
+WITH {SCORED_ROWS}, {metrics("scored", "run_id")}
 SELECT run_id, class AS class_index, * EXCLUDE (run_id, class) FROM per_class
 """
 
@@ -69,15 +69,15 @@ WHERE label <> prediction
 """
 
 CONFIDENT_MISTAKES = f"""
-WITH {JUDGED},
+WITH {SCORED_ROWS},
 once AS (
-    SELECT * FROM judged WHERE is_mistake AND confidence IS NOT NULL
+    SELECT * FROM scored WHERE is_mistake AND confidence IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY run_id, article_id ORDER BY confidence DESC, prediction, label
     ) = 1
 )
 SELECT run_id,
-    (row_number() OVER (PARTITION BY run_id ORDER BY confidence DESC, article_id))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY run_id ORDER BY confidence DESC, article_id))::INT AS place,
     article_id, label, prediction, confidence
 FROM once QUALIFY place <= 10
 """
@@ -107,10 +107,12 @@ SELECT run_id, leaning, n / run_n AS test_share,
 FROM class_errors
 """
 
-ERRORS_BY_SOURCE = f"WITH {JUDGED} SELECT run_id, source, {_ERROR_RATE} FROM judged GROUP BY ALL"
+ERRORS_BY_SOURCE = f"""
+WITH {SCORED_ROWS} SELECT run_id, source, {_ERROR_RATE} FROM scored GROUP BY ALL
+"""
 
 ERRORS_BY_CATEGORY = f"""
-WITH {JUDGED}
-SELECT run_id, category, judged.leaning, {_ERROR_RATE}
-FROM judged LEFT JOIN articles USING (article_id) GROUP BY ALL
+WITH {SCORED_ROWS}
+SELECT run_id, category, scored.leaning, {_ERROR_RATE}
+FROM scored LEFT JOIN articles USING (article_id) GROUP BY ALL
 """

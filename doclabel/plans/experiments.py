@@ -111,7 +111,9 @@ def title_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     usual = inputs.featurizer(spark, data_dir)
     choices = {"both": ARTICLES.text_cols, "title": ("clean_title",), "content": ("clean_content",)}
     trials = [
-        _holdout(replace(usual, text_cols=cols, output_col=f"tf_{name}"), is_train(), text_used=name)
+        _holdout(
+            replace(usual, text_cols=cols, output_col=f"tf_{name}"), is_train(), text_used=name
+        )
         for name, cols in choices.items()
     ]
     return _short_report(inputs.modelling_rows(spark, data_dir), trials)
@@ -153,7 +155,7 @@ def forward_in_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_development_runs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The nine models on the way to the final one, ranked. Resumes from the output's ``run_log``."""
+    """The nine models on the way to the final one, ranked; resumes from the output's log."""
     rows, featurizer = inputs.modelling_rows(spark, data_dir), inputs.featurizer(spark, data_dir)
     log = replay_runs(rows, "leaning", featurizer, Outputs(spark, output_dir).path("run_log"))
     return log.select("run", "model", "train_percent", "n_train", "n_test", *METRICS, "place")

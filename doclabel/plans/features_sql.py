@@ -56,7 +56,8 @@ GROUP BY ALL
 VOCABULARY_DRIFT = f"""
 WITH {ARTICLE_ROWS}, {FEED_ROWS},
 docs AS (
-    SELECT date_trunc('week', received_at)::DATE AS week_start, text FROM deliveries WHERE text <> ''
+    SELECT date_trunc('week', received_at)::DATE AS week_start, text
+    FROM deliveries WHERE text <> ''
     UNION ALL
     SELECT NULL, text FROM labelled WHERE split = 'train'
 ),
@@ -68,6 +69,7 @@ weekly AS (
 )
 SELECT week_start, n_deliveries, coalesce(seen, 0) AS n_tokens, coalesce(unseen, 0) AS n_unknown,
     unseen / seen AS unknown_share
-FROM (SELECT week_start, count(*) AS n_deliveries FROM docs WHERE week_start IS NOT NULL GROUP BY ALL)
+FROM (SELECT week_start, count(*) AS n_deliveries FROM docs GROUP BY ALL)
 LEFT JOIN weekly USING (week_start)
+WHERE week_start IS NOT NULL
 """

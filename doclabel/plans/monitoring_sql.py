@@ -1,26 +1,26 @@
 """The results of the monitoring jobs, stated in DuckDB SQL."""
 
-from doclabel.plans.shared_sql import JUDGED
+from doclabel.plans.shared_sql import SCORED_ROWS
 
 CONFIDENCE_CALIBRATION = f"""
-WITH {JUDGED}
+WITH {SCORED_ROWS}
 SELECT run_id, least(floor(10 * confidence), 9)::INTEGER AS band, count(*) AS n,
     avg(confidence) AS mean_confidence, avg((NOT is_mistake)::INTEGER) AS accuracy
-FROM judged WHERE confidence IS NOT NULL GROUP BY ALL
+FROM scored WHERE confidence IS NOT NULL GROUP BY ALL
 """
 
 CONFIDENCE_THRESHOLDS = f"""
-WITH {JUDGED}
+WITH {SCORED_ROWS}
 SELECT run_id, threshold, count(*) AS n, avg((confidence >= threshold)::INTEGER) AS coverage,
     avg((NOT is_mistake)::INTEGER) FILTER (confidence >= threshold) AS kept_accuracy,
     avg((confidence < threshold)::INTEGER) FILTER (is_mistake) AS mistakes_caught
-FROM (SELECT *, unnest([0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99]::DOUBLE[]) AS threshold FROM judged)
+FROM (SELECT *, unnest([0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99]::DOUBLE[]) AS threshold FROM scored)
 WHERE confidence IS NOT NULL GROUP BY run_id, threshold
 """
 
 PAIRED_RUN_COMPARISON = f"""
-WITH {JUDGED},
-verdicts AS (SELECT run_id, article_id, NOT bool_or(is_mistake) AS ok FROM judged GROUP BY ALL)
+WITH {SCORED_ROWS},
+verdicts AS (SELECT run_id, article_id, NOT bool_or(is_mistake) AS ok FROM scored GROUP BY ALL)
 SELECT *, (only_b_right - only_a_right) / n_shared AS accuracy_gain
 FROM (
     SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS n_shared,
@@ -50,7 +50,8 @@ PREDICTION_DRIFT = """
 WITH shares AS (
     SELECT *, k / sum(k) OVER (PARTITION BY run_id, month_start) AS part
     FROM (
-        SELECT run_id, date_trunc('month', scored_at)::DATE AS month_start, prediction, count(*) AS k
+        SELECT run_id, date_trunc('month', scored_at)::DATE AS month_start, prediction,
+            count(*) AS k
         FROM prediction_log GROUP BY ALL
     )
 ),

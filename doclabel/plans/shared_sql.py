@@ -108,13 +108,16 @@ tf AS (
     FROM hashed GROUP BY ALL
 ),
 sizes AS (SELECT trial, count(*) FILTER (split = 'train') AS n_train FROM docs GROUP BY ALL),
-doc_freqs AS (SELECT trial, bucket, count(*) AS doc_freq FROM tf WHERE split = 'train' GROUP BY ALL),
+doc_freqs AS (
+    SELECT trial, bucket, count(*) AS doc_freq FROM tf WHERE split = 'train' GROUP BY ALL
+),
 features AS (
     SELECT tf.*, tf.tf * ln((n_train + 1) / (coalesce(doc_freq, 0) + 1)) AS x
     FROM tf JOIN sizes USING (trial) LEFT JOIN doc_freqs USING (trial, bucket)
 ),
 sums AS (
-    SELECT trial, label AS class, bucket, sum(x) AS s FROM features WHERE split = 'train' GROUP BY ALL
+    SELECT trial, label AS class, bucket, sum(x) AS s
+    FROM features WHERE split = 'train' GROUP BY ALL
 ),
 classes AS (
     SELECT trial, class, n, smoothing, coalesce(total, 0) + width * smoothing AS denominator,
@@ -193,9 +196,10 @@ metrics AS (
 
 
 # The labelled rows of the prediction log.
-JUDGED = """
-judged AS (
-    SELECT *, label <> prediction AS is_mistake, date_trunc('month', scored_at)::DATE AS month_start,
+SCORED_ROWS = """
+scored AS (
+    SELECT *, label <> prediction AS is_mistake,
+        date_trunc('month', scored_at)::DATE AS month_start,
         if(list_max(probability) BETWEEN 0 AND 1, list_max(probability), NULL) AS confidence
     FROM prediction_log WHERE label IS NOT NULL
 )"""

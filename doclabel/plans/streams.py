@@ -14,7 +14,9 @@ from doclabel.streaming import feed
 from doclabel.streaming.monitoring import monitor_drift, monitor_metrics
 
 
-def stream_score_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each arriving delivery, scored once by the saved Naive Bayes model of the stored articles."""
     outputs = Outputs(spark, output_dir)
     registry = ModelRegistry(spark, outputs.path("baseline_registry"))
@@ -23,7 +25,9 @@ def stream_score_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     return feed.score_feed(_feed(spark, data_dir), registry.load(), folder, "article_id").result()
 
 
-def stream_feed_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Day by day, the feed's missing labels, missing and blank texts and late deliveries."""
     folder = Outputs(spark, output_dir).path("feed_audit")
     daily = feed.audit_feed(_feed(spark, data_dir), folder, ARTICLES).result()
@@ -39,7 +43,9 @@ def stream_latest_versions(
     return job.result().drop("updated_at")
 
 
-def stream_idf_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_idf_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each bucket's IDF over all deliveries so far, without reading any of them twice."""
     folder = Outputs(spark, output_dir).path("feed_idf")
     job = feed.refresh_idf(_feed(spark, data_dir), folder, inputs.featurizer(spark, data_dir))

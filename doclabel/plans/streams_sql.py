@@ -5,8 +5,8 @@ from doclabel.plans.shared_sql import (
     ARTICLE_ROWS,
     FEED_ROWS,
     IDF_OF_DOCS,
-    JUDGED,
     NAIVE_BAYES,
+    SCORED_ROWS,
     metrics,
 )
 
@@ -49,6 +49,6 @@ docs AS (SELECT delivery_id AS id, text FROM deliveries WHERE text <> ''),
 """
 
 MONTHLY_METRICS = f"""
-WITH {JUDGED}, {metrics("judged", "run_id, month_start")}
+WITH {SCORED_ROWS}, {metrics("scored", "run_id, month_start")}
 SELECT run_id, month_start, n, mistakes, accuracy, f1 FROM metrics
 """

@@ -57,7 +57,7 @@ def train_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_logistic_to_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test predictions of a penalised logistic model at its optimum, which any solver would find."""
+    """Test predictions of a penalised logistic model at its optimum, the same for any solver."""
     scored = _scored_test_rows(spark, data_dir, CONVERGED)
     return scored.select("article_id", "predicted", "confidence")
 
@@ -82,7 +82,9 @@ def logistic_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, "reg_param double, iteration int, objective double")
 
 
-def tune_naive_bayes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tune_naive_bayes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each smoothing's validation F1. The refitted winner is saved in the output's ``registry``."""
     rows = inputs.modelling_rows(spark, data_dir)
     featurizer = inputs.featurizer(spark, data_dir)
@@ -101,7 +103,8 @@ def tune_weighted_logistic(
     featurizer = inputs.featurizer(spark, data_dir)
     tuning = tune_and_deploy(rows, "leaning", featurizer, LOGISTIC_GRID, Outputs(spark, output_dir))
     scored = tuning.model.predict(rows.where(is_test()))
-    test_f1 = classification_metrics(confusion_counts(scored, [], "leaning", "predicted")).first().f1
+    counts = confusion_counts(scored, [], "leaning", "predicted")
+    test_f1 = classification_metrics(counts).first().f1
     return tuning.report(spark).withColumn(
         "test_f1", F.when(F.col("is_best"), F.lit(test_f1).cast("double"))
     )
@@ -110,7 +113,8 @@ def tune_weighted_logistic(
 def top_terms_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 buckets that speak most for each leaning under Naive Bayes, each shown by a word."""
     model, rows = inputs.fitted(spark, data_dir, NaiveBayes())
-    return explain.top_terms(model, rows.where(is_train())).withColumnRenamed("class_name", "leaning")
+    terms = explain.top_terms(model, rows.where(is_train()))
+    return terms.withColumnRenamed("class_name", "leaning")
 
 
 def explain_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:

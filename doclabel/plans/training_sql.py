@@ -4,7 +4,8 @@ from doclabel.plans.shared_sql import NAIVE_BAYES, article_docs, metrics
 
 _PARAMETERS = f"""{article_docs()}, {NAIVE_BAYES},
 parameters AS (
-    SELECT class AS leaning, bucket, log_prior, ln((coalesce(s, 0) + 1) / denominator) AS log_likelihood
+    SELECT class AS leaning, bucket, log_prior,
+        ln((coalesce(s, 0) + 1) / denominator) AS log_likelihood
     FROM (SELECT *, unnest(range(20000))::INTEGER AS bucket FROM classes)
     LEFT JOIN sums USING (class, bucket)
 )"""
@@ -45,7 +46,7 @@ margins AS (
     FROM parameters JOIN words USING (bucket)
 )
 SELECT leaning,
-    (row_number() OVER (PARTITION BY leaning ORDER BY round(margin, 9) DESC, bucket))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY leaning ORDER BY round(margin, 9) DESC, bucket))::INT AS place,
     bucket, token, margin
 FROM margins WHERE margin IS NOT NULL QUALIFY place <= 20
 """
@@ -55,7 +56,8 @@ WITH {article_docs()}, {NAIVE_BAYES},
 pushes AS (
     SELECT id, label, prediction, bucket, token,
         x * (
-            max(log_likelihood) FILTER (class = prediction) - max(log_likelihood) FILTER (class = label)
+            max(log_likelihood) FILTER (class = prediction)
+                - max(log_likelihood) FILTER (class = label)
         ) AS push
     FROM predictions JOIN evidence USING (id)
     WHERE label <> prediction

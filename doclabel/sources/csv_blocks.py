@@ -26,7 +26,7 @@ def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
         .agg(_joined("block", "number").alias("text"), F.bool_or("is_header").alias("is_header"))
     )
     records = pieces.where(is_whole).unionByName(mended, allowMissingColumns=True)
-    is_data = ~F.col("is_header") & (F.col("text") != "")
+    is_data = ~F.col("is_header") & ~F.col("text").isin("", "\r")
     return records.where(is_data).select(F.col("text").alias("record"))
 
 

@@ -32,6 +32,9 @@ INFERRED_TYPES = {
     "timestamp": T.TimestampNTZType(),
 }
 
+# The most fields that Spark's CSV parser accepts in a record.
+MAX_COLUMNS = 20_480
+
 FILE_PATH = "file_path"
 MALFORMED_RECORD = "malformed_record"
 
@@ -44,18 +47,19 @@ def read_csv(
     Fields match ``schema`` by position. Empty, missing and unfit values become null, extra fields
     are ignored and nothing is trimmed. Without a schema, one more pass over the files infers it.
 
-    With ``split_files``, many tasks share each file, at the price of a second pass and a shuffle.
-    That needs sound quoting: a field that holds a quote must itself be quoted.
+    With ``split_files``, many tasks share each file, for about four times the total work. That
+    needs sound quoting: a field that holds a quote must itself be quoted.
     """
     if schema is None:
         schema = infer_schema(spark, path, split_files)
     if split_files:
         by_position = ", ".join(f"field_{at} string" for at in range(len(schema)))
-        fields = F.from_csv("record", by_position, QUOTING).alias("fields")
-        records = read_record_texts(spark, path).select(fields).select("fields.*").toDF(*schema.names)
+        fields = F.from_csv("record", by_position, QUOTING)
+        parsed = read_record_texts(spark, path).select(fields.alias("fields"))
+        records = parsed.select("fields.*").toDF(*schema.names)
     else:
         records = _records(spark.read.schema(text_schema(schema.names)), path)
-    return _without_empty_lines(records).select(_typed(schema))
+    return _typed(records, schema)
 
 
 def stream_csv(
@@ -71,9 +75,10 @@ def stream_csv(
     raw text of a record with too few or too many fields.
     """
     raw_schema = text_schema([*schema.names, MALFORMED_RECORD] if provenance else schema.names)
-    extra = [F.col("_metadata.file_path").alias(FILE_PATH), MALFORMED_RECORD] if provenance else []
     records = _records(file_stream(spark, raw_schema, files_per_batch), path)
-    return _without_empty_lines(records).select(*_typed(schema), *extra)
+    if provenance:
+        records = records.withColumn(FILE_PATH, F.col("_metadata.file_path"))
+    return _typed(records, schema)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -99,16 +104,13 @@ def infer_column_types(spark: SparkSession, path: str, split_files: bool = False
     values = read_csv(spark, path, text_schema(positional), split_files).select(
         F.posexplode(F.array(*positional)).alias("position", "value")
     )
-    fits = (
-        values.where(F.col("value").isNotNull())
-        .groupBy("position")
-        .agg(
-            *[
-                F.every(parse_as(F.col("value"), data_type).isNotNull()).alias(name)
-                for name, data_type in INFERRED_TYPES.items()
-            ]
-        )
-    )
+    value = F.col("value")
+    # Signs and digits sort before the colon, which rules out most text without parsing it.
+    flags = [
+        F.every((value < ":") & parse_as(value, data_type).isNotNull()).alias(name)
+        for name, data_type in INFERRED_TYPES.items()
+    ]
+    fits = values.where(value.isNotNull()).groupBy("position").agg(*flags)
     header = spark.range(1).select(
         F.posexplode(F.lit(names).cast("array<string>")).alias("position", "column_name")
     )
@@ -129,25 +131,22 @@ def infer_schema(spark: SparkSession, path: str, split_files: bool = False) -> T
 
 
 def _records(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    return reader.options(**QUOTING, **FILE_LAYOUT).csv(
-        path, columnNameOfCorruptRecord=MALFORMED_RECORD
-    )
-
-
-def _without_empty_lines(records: DataFrame) -> DataFrame:
-    """An empty line that ends with CRLF arrives as a record of one CR."""
+    reader = reader.options(**QUOTING, **FILE_LAYOUT, columnNameOfCorruptRecord=MALFORMED_RECORD)
+    records = reader.csv(path)
+    # An empty line that ends with CRLF arrives as a record of one CR.
     return records.where(~_field(records.columns[0]).eqNullSafe("\r"))
 
 
-def _typed(schema: T.StructType) -> list[Column]:
-    carriage_return, empty = F.lit("\r"), F.lit("")
-    columns = []
+def _typed(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give the text fields of ``records`` their types. Any other columns stay as they are."""
+    carriage_return = F.lit("\r")
+    cleaned, typed = {}, {}
     for field in schema:
-        raw = _field(field.name)
-        cut = F.nullif(F.rtrim(raw, carriage_return), empty)
-        text = F.when(raw.endswith(carriage_return), cut).otherwise(raw)
-        columns.append(parse_as(text, field.dataType).alias(field.name))
-    return columns
+        text = _field(field.name)
+        cut = F.when(text != carriage_return, F.rtrim(text, carriage_return))
+        cleaned[field.name] = F.when(text.endswith(carriage_return), cut).otherwise(text)
+        typed[field.name] = parse_as(text, field.dataType)
+    return records.withColumns(cleaned).withColumns(typed)
 
 
 def _field(name: str) -> Column:

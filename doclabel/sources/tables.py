@@ -13,7 +13,9 @@ FILES_PER_BATCH = 10_000
 MAX_FILE_AGE = "36500d"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: str | None = None
+) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which is one file or a folder of them."""
     return spark.read.load(f"{data_dir}/{name}.parquet", format="parquet", schema=schema)
 

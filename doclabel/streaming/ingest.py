@@ -1,4 +1,4 @@
-"""Loading CSV deliveries as they arrive. The checkpoint remembers the files, so none loads twice."""
+"""Loading CSV deliveries as they arrive. The checkpoint lists the files, so none loads twice."""
 
 from collections.abc import Sequence
 
@@ -45,8 +45,8 @@ def ingest_validated(
     one pass and committed together, so no stop can leave a file in one but not in the others.
     """
     records = stream_csv(spark, csv_path, schema, provenance=True)
-    judged = records.withColumn("verdict", _verdict(corpus, classes))
-    return append_rows(judged, folder, every, partition_by=["verdict"])
+    assessed = records.withColumn("verdict", _verdict(corpus, classes))
+    return append_rows(assessed, folder, every, partition_by=["verdict"])
 
 
 def accepted(ingested: DataFrame) -> DataFrame:

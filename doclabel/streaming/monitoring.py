@@ -28,6 +28,6 @@ def monitor_metrics(
 def monitor_drift(
     predictions: DataFrame, folder: str, model_col: str, time_col: str, every: str | None = None
 ) -> StreamJob:
-    """Keep a table of each model's monthly `prediction_drift`, which shows before any label does."""
+    """Keep a table of each model's monthly `prediction_drift`, which needs no labels."""
     mix = monthly_mix(predictions, model_col, time_col)
     return publish_totals(mix, folder, every, lambda totals: prediction_drift(totals, model_col))

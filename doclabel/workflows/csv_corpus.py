@@ -93,4 +93,6 @@ def classify_csv(
 
     evaluation = evaluate_model(tuning.model, rows.where(is_test()), corpus, outputs)
     settings = [F.lit(value).alias(name) for name, value in tuning.best_settings.items()]
-    return evaluation.error_report.select("*", *settings, *evaluation.metric_columns("accuracy", "f1"))
+    return evaluation.error_report.select(
+        "*", *settings, *evaluation.metric_columns("accuracy", "f1")
+    )

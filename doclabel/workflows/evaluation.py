@@ -51,7 +51,9 @@ class Evaluation:
         return [F.lit(values[name]).cast("double").alias(name) for name in names]
 
 
-def evaluate_model(model: TextModel, test: DataFrame, corpus: Corpus, outputs: Outputs) -> Evaluation:
+def evaluate_model(
+    model: TextModel, test: DataFrame, corpus: Corpus, outputs: Outputs
+) -> Evaluation:
     """Score the labelled ``test`` rows once, and publish every table of an `Evaluation`."""
     label_col = corpus.label_col
     detail = F.struct(*corpus.columns, "prediction", "predicted", "probability")
@@ -77,7 +79,7 @@ def evaluate_model(model: TextModel, test: DataFrame, corpus: Corpus, outputs: O
 def holdout_error_report(
     documents: DataFrame, corpus: Corpus, featurizer: Featurizer, learner: Learner
 ) -> DataFrame:
-    """Split a corpus, fit a model, and give only the `Evaluation`'s error report. Writes nothing."""
+    """Split a corpus, fit a model, and give its error report alone. Writes nothing."""
     label_col = corpus.label_col
     split = keyed_split(labelled_rows(documents, corpus), corpus.id_col)
     model = fit(split.where(is_train()), label_col, featurizer, learner)

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from doclabel.corpus import Corpus
 from doclabel.models import ModelRegistry, TextModel
+from doclabel.operators.joins import broadcast_if_few
 from doclabel.operators.prepare import drop_empty_text
 from doclabel.sources.folders import Folder
 
 
 def propose_labels(model: TextModel, documents: DataFrame, corpus: Corpus) -> DataFrame:
     """The ``predicted`` class and its ``confidence`` for each document with text but no label."""
-    unlabelled = drop_empty_text(documents, corpus.text_cols).where(F.col(corpus.label_col).isNull())
-    scored = model.predict(unlabelled)
+    unlabelled = documents.where(F.col(corpus.label_col).isNull())
+    scored = model.predict(drop_empty_text(unlabelled, corpus.text_cols))
     return scored.select(corpus.id_col, *corpus.context_cols, "predicted", "confidence")
 
 
@@ -35,6 +36,7 @@ def score_new_deliveries(
     scores = scores_of(feed)
     table = spark.read.schema(scores.schema)
     if Folder(spark, scores_path).exists():
-        scores = scores_of(feed.join(table.parquet(scores_path), key, "left_anti"))
+        unscored = feed.select(key).distinct().join(table.parquet(scores_path), key, "left_anti")
+        scores = scores_of(feed.join(broadcast_if_few(unscored), key, "left_semi"))
     scores.write.mode("append").parquet(scores_path)
     return table.parquet(scores_path)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from doclabel.execution import default_setting
 from tests import odd_tables
 
 
@@ -25,6 +26,16 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan joins as for large tables, and keep all shuffle partitions apart."""
+    with (
+        default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""

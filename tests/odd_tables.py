@@ -69,7 +69,7 @@ def awkward() -> dict[str, list[dict]]:
             {"run_id": 2, "model": "logistic", "class_names": ["right", "center-left", "center"]},
             {"run_id": 3, "model": "naive_bayes", "class_names": ["center", None]},
             {"run_id": 4, "model": "logistic", "class_names": []},
-            {"run_id": 5, "model": "logistic", "class_names": ["center", "right", "center", "left"]},
+            {"run_id": 5, "model": "logistic", "class_names": ["right", "center", "right", "left"]},
             {"run_id": 6, "model": "logistic", "class_names": ["center", "right"]},
         ],
         "run_log": _run_log(chance),
@@ -160,7 +160,7 @@ def _files(chance: random.Random) -> list[dict]:
         file(0, ["\n"], last_end=False),
     ]
     return [
-        {"file_id": number, "file_name": "../same name.csv", "delivered_at": START, "csv_text": text}
+        {"file_id": number, "file_name": "../same.csv", "delivered_at": START, "csv_text": text}
         for number, text in enumerate([*texts, texts[1]], start=-1)
     ]
 

@@ -49,7 +49,8 @@ def weighted_f1(pairs) -> float:
     pairs = [tuple(pair) for pair in pairs]
     true, predicted = (Counter(side) for side in zip(*pairs))
     correct = Counter(label for label, prediction in pairs if label == prediction)
-    return sum(n * 2 * correct[name] / (n + predicted[name]) for name, n in true.items()) / len(pairs)
+    total = sum(n * 2 * correct[name] / (n + predicted[name]) for name, n in true.items())
+    return total / len(pairs)
 
 
 def majority_f1(labels) -> float:
@@ -71,7 +72,9 @@ def _order(value):
 
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, (tuple, list)) and isinstance(wanted, (tuple, list)):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        return len(got) == len(wanted) and all(
+            _close(*pair, tolerance) for pair in zip(got, wanted)
+        )
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)

@@ -21,7 +21,7 @@ def test_run_prints_and_keeps_its_result(spark, odd_dir, tmp_path, capsys):
 
 def test_classify_then_predict(spark, tmp_path, capsys):
     # Support tickets that are made up for the test.
-    bodies = {"billing": "my invoice\nshows a wrong charge", "login": "my password\nis not accepted"}
+    bodies = {"billing": "my invoice\nhas a wrong charge", "login": "my password\nis not accepted"}
     tickets = [f'{n},{team},"{bodies[team]} {n}"' for n, team in enumerate([*bodies] * 40)]
     (tmp_path / "tickets.csv").write_text("\n".join(["ticket,team,body", *tickets]))
     out, new = str(tmp_path / "out"), str(tmp_path / "new")

@@ -31,9 +31,10 @@ def test_quoting_and_nulls_with_an_inferred_schema(spark, tmp_path, split_files)
 def test_unfit_values_become_null_and_leave_their_record(spark, tmp_path):
     lines = ["id,score,at", "1,n/a,2024-09-29 02:30:00", "1.5,1e3,unknown", "3", "4,.5,,extra"]
     schema = StructType.fromDDL("id bigint, score double, at timestamp_ntz")
+    skipped_by_summer_time = datetime(2024, 9, 29, 2, 30)
     assert_same_rows(
         csv_files.read_csv(spark, folder_of(tmp_path, "\r\n".join(lines)), schema),
-        [(1, None, datetime(2024, 9, 29, 2, 30)), (None, 1e3, None), (3, None, None), (4, 0.5, None)],
+        [(1, None, skipped_by_summer_time), (None, 1e3, None), (3, None, None), (4, 0.5, None)],
     )
 
 

@@ -61,11 +61,14 @@ def test_shortening_flattens_first_and_counts_characters(spark):
     ],
 )
 def test_tokens_and_terms(spark, text, tokens, kept):
-    assert rows_of(texts(spark, text).select(FEATURIZER.tokens, FEATURIZER.terms)) == [(tokens, kept)]
+    found = texts(spark, text).select(FEATURIZER.tokens, FEATURIZER.terms)
+    assert rows_of(found) == [(tokens, kept)]
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.text(" \t\n\x0b\f\r\xa0\x1c\x85aAiİΣé.🙂", max_size=12), min_size=40, max_size=40))
+@given(
+    st.lists(st.text(" \t\n\x0b\f\r\xa0\x1c\x85aAiİΣé.🙂", max_size=12), min_size=40, max_size=40)
+)
 def test_vectors_equal_those_of_mllib_stages(spark, values):
     df = texts(spark, *values).where(has_text(["text"]))
     ours = features.hashed_tf(df, [Featurizer(("text",), features.english_stop_words())])

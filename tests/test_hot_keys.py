@@ -20,20 +20,6 @@ def skewed(spark):
     )
 
 
-@pytest.fixture
-def no_broadcasts(spark):
-    """Plan joins as for large tables, and keep all shuffle partitions apart."""
-    overrides = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    yield
-    for key in overrides:
-        spark.conf.unset(key)
-
-
 def largest_task_share(df) -> float:
     sizes = [n for _, n in rows_of(df.groupBy(F.spark_partition_id()).count())]
     return max(sizes) / sum(sizes)
@@ -66,7 +52,9 @@ def test_leaderboard_is_the_same_with_experiments_in_blocks(spark, odd_dir, larg
 
 
 def test_large_groups_are_picked_out_or_else_all_rows_count_as_such(skewed):
-    assert_same_rows(skewed.where(ordering.in_large_group(skewed, "key", 500)), skewed.where("key = 0"))
+    assert_same_rows(
+        skewed.where(ordering.in_large_group(skewed, "key", 500)), skewed.where("key = 0")
+    )
     assert skewed.where(ordering.in_large_group(skewed, "key", 3000)).isEmpty()
     assert skewed.where(ordering.in_large_group(skewed.where("id > 0"), "id", 0)).count() == 3000
 

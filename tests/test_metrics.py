@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from doclabel.execution import local_table
 from doclabel.operators import metrics, mistakes, uncertainty
 from doclabel.plans import evaluation, monitoring
-from doclabel.plans.shared_sql import JUDGED
+from doclabel.plans.shared_sql import SCORED_ROWS
 from tests.support import assert_same_rows, rows_of, run_sql, weighted_f1
 
 # A three-class confusion matrix with known metrics; rows are true and columns predicted classes.
@@ -75,7 +75,8 @@ def test_grid_keeps_classes_that_are_never_predicted_never_tested_or_unknown(spa
 def test_metrics_equal_those_of_mllib(spark, pairs):
     predictions = local_table(spark, pairs, "label double, prediction double")
     ours = metrics.classification_metrics(metrics.confusion_counts(predictions)).first()
-    for name, stock in zip(metrics.METRICS, ["accuracy", "f1", "weightedPrecision", "weightedRecall"]):
+    stock_names = ["accuracy", "f1", "weightedPrecision", "weightedRecall"]
+    for name, stock in zip(metrics.METRICS, stock_names):
         expected = MulticlassClassificationEvaluator(metricName=stock).evaluate(predictions)
         assert ours[name] == pytest.approx(expected)
 
@@ -93,7 +94,7 @@ def test_bootstrap_agrees_with_resampling_the_rows(spark, request, folder):
     exact = ["run_id", "n", "accuracy", "f1"]
     assert_same_rows(found.select(exact), evaluation.classification_metrics(spark, folder)[exact])
 
-    _, logged = run_sql(folder, f"WITH {JUDGED} SELECT run_id, label, prediction FROM judged")
+    _, logged = run_sql(folder, f"WITH {SCORED_ROWS} SELECT run_id, label, prediction FROM scored")
     chance = np.random.default_rng(0)
     for run in found.collect():
         pairs = np.array([row[1:] for row in logged if row[0] == run.run_id])
@@ -105,7 +106,8 @@ def test_bootstrap_agrees_with_resampling_the_rows(spark, request, folder):
         for name, values in scores.items():
             low, high = np.percentile(values, [2.5, 97.5])
             slack = 0.15 * (high - low) + 1 / run.n
-            assert (run[f"{name}_low"], run[f"{name}_high"]) == pytest.approx((low, high), abs=slack)
+            assert run[f"{name}_low"] == pytest.approx(low, abs=slack)
+            assert run[f"{name}_high"] == pytest.approx(high, abs=slack)
 
 
 def test_bootstrap_repeats_exactly_and_takes_trillions_of_rows(spark):
@@ -128,11 +130,13 @@ def test_confidence_quantiles_are_values_of_about_the_right_rank(spark, request,
     _, groups = run_sql(
         folder,
         f"""
-        WITH {JUDGED} SELECT run_id, is_mistake, list(confidence ORDER BY confidence)
-        FROM judged WHERE confidence IS NOT NULL GROUP BY ALL
+        WITH {SCORED_ROWS} SELECT run_id, is_mistake, list(confidence ORDER BY confidence)
+        FROM scored WHERE confidence IS NOT NULL GROUP BY ALL
         """,
     )
-    found = {row[:2]: row for row in monitoring.approx_confidence_quantiles(spark, folder).collect()}
+    found = {
+        row[:2]: row for row in monitoring.approx_confidence_quantiles(spark, folder).collect()
+    }
     assert len(found) == len(groups)
     for run_id, is_mistake, values in groups:
         row = found[run_id, is_mistake]

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline, classification
+from pyspark.ml import Pipeline, PipelineModel, classification
 from pyspark.ml.feature import IDF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -86,8 +86,9 @@ def test_counts_of_a_four_row_corpus(four_rows):
 
 def test_naive_bayes_on_a_four_row_corpus(four_rows):
     model = fit(four_rows, "kind", FEATURIZER, NaiveBayes())
+    scored = model.predict(four_rows.drop("kind"))
     assert_same_rows(
-        model.predict(four_rows.drop("kind")).select("id", "prediction", "predicted", "probability"),
+        scored.select("id", "prediction", "predicted", "probability"),
         [
             (1, 0.0, "b", [0.659606, 0.170197, 0.170197]),
             (2, 0.0, "b", [0.686286, 0.156857, 0.156857]),
@@ -100,21 +101,30 @@ def test_naive_bayes_on_a_four_row_corpus(four_rows):
 
 def test_a_tie_goes_to_the_class_that_sorts_first(spark):
     train = local_table(spark, [(1, "b", "x"), (2, "B", "y")], SCHEMA)
-    scored = fit(train, "kind", FEATURIZER, NaiveBayes()).predict(train.select(F.lit("\n").alias("text")))
+    without_tokens = train.select(F.lit("\n").alias("text"))
+    scored = fit(train, "kind", FEATURIZER, NaiveBayes()).predict(without_tokens)
     assert set(rows_of(scored.select("predicted", "confidence"))) == {("B", 0.5)}
 
 
 @pytest.mark.parametrize(
     "learner",
-    [NaiveBayes(), NaiveBayes(0.1, balanced=True), Logistic(), Logistic(balanced=True), FINAL_MODEL],
+    [
+        NaiveBayes(),
+        NaiveBayes(0.1, balanced=True),
+        Logistic(),
+        Logistic(balanced=True),
+        FINAL_MODEL,
+    ],
     ids=repr,
 )
 def test_probabilities_equal_those_of_a_stock_pipeline(rows, featurizer, learner):
     train, test = rows.where(is_train()), rows.where(is_test()).drop("leaning")
     stock = fit_stock_pipeline(train, train, featurizer, learner)
+    ours = fit(train, "leaning", featurizer, learner).predict(test)
+    theirs = stock.transform(hashed_tf(test, [featurizer]))
     assert_same_rows(
-        fit(train, "leaning", featurizer, learner).predict(test).select("article_id", "probability"),
-        stock.transform(hashed_tf(test, [featurizer]))[["article_id", vector_to_array("probability")]],
+        ours.select("article_id", "probability"),
+        theirs.select("article_id", vector_to_array("probability")),
         tolerance=1e-6,
     )
 
@@ -129,7 +139,8 @@ def test_overlapping_sets_counted_together_equal_those_counted_apart(rows, featu
     ]
     hashed = hashed_tf(rows, [featurizer, narrow])
     for selection, together in zip(selections, summarise(hashed, "leaning", selections)):
-        with training_set(rows.where(selection.condition), "leaning", selection.featurizer) as apart:
+        own_rows = rows.where(selection.condition)
+        with training_set(own_rows, "leaning", selection.featurizer) as apart:
             assert together.labels == apart.labels
             assert np.array_equal(together.term_counts, apart.term_counts)
             assert np.array_equal(together.idf, apart.idf)
@@ -138,13 +149,16 @@ def test_overlapping_sets_counted_together_equal_those_counted_apart(rows, featu
 @pytest.mark.parametrize("learner", [NaiveBayes(), FINAL_MODEL], ids=repr)
 @pytest.mark.parametrize(("n_rows", "verdict"), [(0, (None, None)), (2, ("b", 1.0))])
 def test_fewer_than_two_classes_still_give_a_model(spark, tmp_path, learner, n_rows, verdict):
-    fit(local_table(spark, FOUR_ROWS[:n_rows], SCHEMA), "kind", FEATURIZER, learner).save(spark, tmp_path)
+    train = local_table(spark, FOUR_ROWS[:n_rows], SCHEMA)
+    fit(train, "kind", FEATURIZER, learner).save(spark, tmp_path)
     scored = TextModel.load(spark, tmp_path).predict(local_table(spark, FOUR_ROWS, SCHEMA))
     assert set(rows_of(scored.select("predicted", "confidence"))) == {verdict}
 
 
 def test_two_numeric_classes(spark):
-    train = local_table(spark, [(n % 2, f"w{n % 2} x{n}") for n in range(20)], "kind int, text string")
+    train = local_table(
+        spark, [(n % 2, f"w{n % 2} x{n}") for n in range(20)], "kind int, text string"
+    )
     scored = fit(train, "kind", FEATURIZER, FINAL_MODEL).predict(train)
     assert all(row.predicted == str(row.kind) for row in scored.collect())
 
@@ -164,10 +178,22 @@ def test_a_loaded_model_predicts_exactly_as_before(spark, rows, featurizer, tmp_
     assert_same_rows(loaded.predict(rows), model.predict(rows), tolerance=0)
 
 
+@pytest.mark.parametrize("learner", [NaiveBayes(), FINAL_MODEL], ids=repr)
+def test_the_mllib_form_predicts_alike_once_saved(rows, featurizer, tmp_path, learner):
+    model = fit(rows.where(is_train()), "leaning", featurizer, learner)
+    model.to_mllib().save(str(tmp_path / "stock"))
+    theirs = PipelineModel.load(str(tmp_path / "stock")).transform(rows)
+    assert_same_rows(
+        theirs.select("article_id", "predicted", vector_to_array("probability")),
+        model.predict(rows).select("article_id", "predicted", "probability"),
+    )
+
+
 def test_search_equals_fitting_a_stock_pipeline_for_each_setting(spark, rows, featurizer):
     grid = parameter_grid(Logistic(max_iter=5, balanced=True), reg_param=(0.0, 0.1, 30.0))
     train = rows.where(is_train())
-    validation = hashed_tf(train.where(~is_fit()), [featurizer]).withColumnRenamed("leaning", "truth")
+    held_out = train.where(~is_fit()).withColumnRenamed("leaning", "truth")
+    validation = hashed_tf(held_out, [featurizer])
     expected = []
     for learner in grid:
         stock = fit_stock_pipeline(train.where(is_fit()), train, featurizer, learner)

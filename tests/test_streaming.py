@@ -110,7 +110,9 @@ def test_rejected_records_are_kept_with_their_file_and_reason(spark, tmp_path):
 
     accepted = ingest.accepted(ingested)
     assert accepted.schema == ARTICLE_SCHEMA
-    assert_same_rows(accepted.select("article_id", "clean_title", "published_at"), [(1, "kept", None)])
+    assert_same_rows(
+        accepted.select("article_id", "clean_title", "published_at"), [(1, "kept", None)]
+    )
     rejected = ingest.quarantined(ingested)
     assert_same_rows(
         rejected.select("article_id", "reason", "malformed_record"),

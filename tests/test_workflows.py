@@ -61,7 +61,9 @@ def test_logistic_models_beat_guessing_on_held_out_articles(spark, data_dir, goo
 
 def test_baselines_share_their_rows_and_beat_guessing(spark, data_dir, good_f1):
     logistic, bayes = sorted(experiments.compare_baseline_models(spark, data_dir).collect())
-    by_percent = {row[0]: row[1:] for row in run_sql(data_dir, experiments_sql.SWEEP_SPLIT_RATIOS)[1]}
+    by_percent = {
+        row[0]: row[1:] for row in run_sql(data_dir, experiments_sql.SWEEP_SPLIT_RATIOS)[1]
+    }
     assert_same_rows([bayes], [("naive_bayes", *by_percent[85])])
     assert logistic[:3] == ("logistic", bayes.n_train, bayes.n_test)
     assert min(logistic.f1, bayes.f1) > good_f1
@@ -69,7 +71,8 @@ def test_baselines_share_their_rows_and_beat_guessing(spark, data_dir, good_f1):
 
 def test_weighting_ablation_agrees_with_the_two_single_fits(spark, odd_dir):
     expected = []
-    for weighted, job in [(False, training.train_logistic), (True, training.train_weighted_logistic)]:
+    single_fits = {False: training.train_logistic, True: training.train_weighted_logistic}
+    for weighted, job in single_fits.items():
         pairs = rows_of(job(spark, odd_dir).select("leaning", "predicted"))
         wrong = Counter(leaning for leaning, predicted in pairs if leaning != predicted)
         for leaning, n in Counter(leaning for leaning, _ in pairs).items():
@@ -168,7 +171,8 @@ def test_proposed_labels_mostly_follow_the_outlet(spark, data_root, tmp_path):
     _, usual = run_sql(
         folder,
         f"""
-        WITH {ARTICLE_ROWS}, outlets AS (SELECT source, mode(leaning) AS m FROM labelled GROUP BY ALL)
+        WITH {ARTICLE_ROWS},
+        outlets AS (SELECT source, mode(leaning) AS m FROM labelled GROUP BY ALL)
         SELECT article_id, m FROM texts LEFT JOIN outlets USING (source) WHERE leaning IS NULL
         """,
     )
@@ -182,9 +186,13 @@ def test_proposed_labels_mostly_follow_the_outlet(spark, data_root, tmp_path):
 def test_saved_model_scores_each_delivery_once_without_refitting(spark, tmp_path, monkeypatch):
     tables = odd_tables.awkward()
     whole = odd_tables.write(tmp_path / "whole", tables)
-    start = odd_tables.write(tmp_path / "start", tables | {"article_feed": tables["article_feed"][:99]})
+    start = odd_tables.write(
+        tmp_path / "start", tables | {"article_feed": tables["article_feed"][:99]}
+    )
     model, _ = inputs.fitted(spark, whole, FINAL_MODEL)
-    with_text = run_sql(whole, f"WITH {FEED_ROWS} SELECT delivery_id FROM deliveries WHERE text <> ''")
+    with_text = run_sql(
+        whole, f"WITH {FEED_ROWS} SELECT delivery_id FROM deliveries WHERE text <> ''"
+    )
     scored = model.predict(read_table(spark, whole, "article_feed").distinct())
     expected = rows_of(scored.select("delivery_id", "article_id", "predicted", "confidence"))
     expected = [row for row in expected if row[:1] in with_text[1]]
@@ -209,7 +217,8 @@ def test_retraining_learns_from_the_new_articles_and_records_its_choice(spark, d
     _, new = run_sql(
         folder,
         f"""
-        WITH {FEED_ROWS} SELECT article_id, leaning FROM latest ANTI JOIN articles USING (article_id)
+        WITH {FEED_ROWS}
+        SELECT article_id, leaning FROM latest ANTI JOIN articles USING (article_id)
         WHERE text <> '' AND leaning IN ('center-left', 'center', 'right')
         """,
     )
