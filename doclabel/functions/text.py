@@ -38,11 +38,25 @@ def tokens(text: Column | str) -> Column:
     return F.coalesce(F.split(F.nullif(spaced, F.lit("")), " "), F.array())
 
 
-def without_words(words: Column | str, unwanted: Sequence[str]) -> Column:
+def is_none_of(word_col: str, unwanted: Sequence[str]) -> Column:
+    """Whether a word differs from all the ``unwanted`` ones."""
+    return F.expr(_not_in(f"`{word_col}`", unwanted))
+
+
+def without_words(words_col: str, unwanted: Sequence[str]) -> Column:
     """Drop the ``unwanted`` words from an array, keeping the order and repeats of the others."""
-    return F.filter(words, lambda word: ~word.isin(list(unwanted)))
+    return F.expr(f"filter(`{words_col}`, word -> {_not_in('word', unwanted)})")
 
 
 def shortened(text: Column | str, length: int) -> Column:
     """The text on one line and cut to ``length`` characters, for a person to read."""
     return F.left(F.regexp_replace(text, LINE_BREAKS, " "), F.lit(length))
+
+
+def _not_in(word: str, unwanted: Sequence[str]) -> str:
+    """The SQL of ``~isin``, which would take several calls into the JVM for each word of the list.
+
+    The words are written as their UTF-8 bytes, so none of their characters needs escaping.
+    """
+    literals = ", ".join(f"CAST(X'{each.encode().hex()}' AS STRING)" for each in unwanted)
+    return f"{word} NOT IN ({literals})" if literals else "true"

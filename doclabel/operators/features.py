@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from doclabel.execution import collect_bounded
 from doclabel.functions.logic import sum_where
-from doclabel.functions.text import combined_text, tokens, without_words
+from doclabel.functions.text import combined_text, is_none_of, tokens, without_words
 
 NUM_FEATURES = 20_000
 MAX_STOP_WORDS = 100_000
@@ -38,12 +38,9 @@ class Featurizer:
 
     @cached_property
     def tokens(self) -> Column:
+        """A row's tokens, stop words included."""
         return tokens(combined_text(self.text_cols))
 
-    @cached_property
-    def terms(self) -> Column:
-        return without_words(self.tokens, self.stop_words)
-
 
 def english_stop_words() -> tuple[str, ...]:
     """MLlib's list of English stop words. Needs a running session."""
@@ -76,8 +73,9 @@ def hashed_tf(df: DataFrame, featurizers: Iterable[Featurizer]) -> DataFrame:
     for featurizer in featurizers:
         reading = (featurizer.text_cols, featurizer.stop_words)
         if reading not in terms_cols:
-            terms_cols[reading] = f"_terms{len(terms_cols)}"
-            df = df.withColumn(terms_cols[reading], featurizer.terms)
+            name = terms_cols[reading] = f"_terms{len(terms_cols)}"
+            df = df.withColumn(name, featurizer.tokens)
+            df = df.withColumn(name, without_words(name, featurizer.stop_words))
         df = _hash(df, terms_cols[reading], featurizer.num_features, featurizer.output_col)
     return df.drop(*terms_cols.values())
 
@@ -89,10 +87,9 @@ def term_rows(df: DataFrame, featurizer: Featurizer, keep: Sequence[str] = ()) -
     same aggregation can count documents, by ``starts_document``, and their terms.
     """
     exploded = df.select(*keep, F.posexplode_outer(featurizer.tokens).alias("_at", "_token"))
-    token = F.col("_token")
     return exploded.select(
         *keep,
-        F.when(~token.isin(list(featurizer.stop_words)), token).alias("term"),
+        F.when(is_none_of("_token", featurizer.stop_words), F.col("_token")).alias("term"),
         (F.coalesce("_at", F.lit(0)) == 0).alias("starts_document"),
     )
 

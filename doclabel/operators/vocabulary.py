@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doclabel.functions.logic import sum_where
+from doclabel.functions.text import is_none_of
 from doclabel.operators.features import Featurizer, term_rows, with_bucket
 
 # 2^14 registers give a standard error of 0.8%.
@@ -18,7 +19,7 @@ MERGE_GROUPS = 256
 def term_counts(df: DataFrame, featurizer: Featurizer) -> DataFrame:
     """Each distinct ``term`` and how often it occurs, as ``n``."""
     tokens = df.select(F.explode(featurizer.tokens).alias("term"))
-    terms = tokens.where(~F.col("term").isin(list(featurizer.stop_words)))
+    terms = tokens.where(is_none_of("term", featurizer.stop_words))
     return terms.groupBy("term").agg(F.count("*").alias("n"))
 
 

@@ -1,5 +1,7 @@
 """The views of the news tables that several jobs start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from doclabel.corpus import Corpus
@@ -17,20 +19,19 @@ def articles(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return select_columns(read_table(spark, data_dir, "articles"), ARTICLES, *extra)
 
 
-def articles_to_tokenize(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+def articles_to_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that have text, on enough tasks for work on every token."""
-    shared = spread(articles(spark, data_dir, *extra), ARTICLES.id_col)
-    return drop_empty_text(shared, ARTICLES.text_cols)
+    return drop_empty_text(spread(articles(spark, data_dir), ARTICLES.id_col), ARTICLES.text_cols)
 
 
-def split_labelled(rows: DataFrame, corpus: Corpus = ARTICLES) -> DataFrame:
-    """The rows with text and a label, split 85/15 by their id."""
-    return keyed_split(labelled_rows(rows, corpus), corpus.id_col)
+def split_labelled(rows: DataFrame, classes: Sequence[str] | None = None) -> DataFrame:
+    """The articles with text and a label, or one of ``classes``, split 85/15 by their id."""
+    return keyed_split(labelled_rows(rows, ARTICLES, classes), ARTICLES.id_col)
 
 
 def modelling_rows(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """The labelled, split articles that models are fitted and tested on."""
-    return split_labelled(articles_to_tokenize(spark, data_dir, *extra))
+    return split_labelled(spread(articles(spark, data_dir, *extra), ARTICLES.id_col))
 
 
 def featurizer(spark: SparkSession, data_dir: str, corpus: Corpus = ARTICLES) -> Featurizer:

@@ -8,9 +8,9 @@ from doclabel.execution import spread
 from doclabel.models import FINAL_MODEL, ModelRegistry, NaiveBayes, fit
 from doclabel.news import ARTICLES, LEANINGS, VERSION_ORDER
 from doclabel.operators.metrics import METRICS
-from doclabel.operators.prepare import labelled_rows, select_columns
+from doclabel.operators.prepare import select_columns
 from doclabel.operators.revisions import latest_versions
-from doclabel.operators.splits import is_test, keyed_split
+from doclabel.operators.splits import is_test
 from doclabel.plans import inputs
 from doclabel.sources.outputs import Outputs
 from doclabel.sources.tables import read_table
@@ -88,8 +88,8 @@ def retrain_and_promote(
     new = latest.join(inputs.articles(spark, data_dir), "article_id", "left_anti")
     return retrain(
         ModelRegistry(spark, Outputs(spark, output_dir).path("registry")),
-        stored=keyed_split(labelled_rows(stored, ARTICLES, LEANINGS), "article_id"),
-        new=keyed_split(labelled_rows(new, ARTICLES, LEANINGS), "article_id"),
+        stored=inputs.split_labelled(stored, LEANINGS),
+        new=inputs.split_labelled(new, LEANINGS),
         label_col="leaning",
         featurizer=inputs.featurizer(spark, data_dir),
         learner=FINAL_MODEL,

@@ -13,6 +13,7 @@ from doclabel.execution import TooLargeError, local_table
 from doclabel.functions.text import any_blank, combined_text, has_text, shortened
 from doclabel.operators import features
 from doclabel.operators.features import Featurizer
+from doclabel.operators.prepare import combine_text
 from doclabel.plans import features as feature_jobs
 from doclabel.plans import inputs
 from doclabel.plans.shared_sql import ARTICLE_ROWS, terms
@@ -61,8 +62,14 @@ def test_shortening_flattens_first_and_counts_characters(spark):
     ],
 )
 def test_tokens_and_terms(spark, text, tokens, kept):
-    found = texts(spark, text).select(FEATURIZER.tokens, FEATURIZER.terms)
-    assert rows_of(found) == [(tokens, kept)]
+    words = features.tokenize(combine_text(texts(spark, text), ["text"]))
+    assert rows_of(features.remove_stop_words(words, ["the"]).drop("text")) == [(tokens, kept)]
+
+
+def test_stop_words_may_hold_any_character(spark):
+    stop_words = ["it's", "\\", "${env:path}", "');--", "é🙂", ""]
+    words = features.tokenize(texts(spark, " ".join([*stop_words, "its"])))
+    assert features.remove_stop_words(words, stop_words).first().filtered_words == ["its"]
 
 
 @settings(max_examples=8, deadline=None, database=None)

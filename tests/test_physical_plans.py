@@ -76,9 +76,9 @@ def test_row_by_row_results_take_one_scan_no_shuffle_and_no_python(spark, data_d
         experiments.forward_in_time_evaluation,
     ],
 )
-def test_a_text_is_lower_cased_and_split_only_once(spark, data_dir, plan_of, job):
+def test_a_text_is_lower_cased_split_and_filtered_only_once(spark, data_dir, plan_of, job):
     plan = plan_of(job(spark, data_dir))
-    assert plan.count("lower(") == plan.count("split(") == 1
+    assert plan.count("lower(") == plan.count("split(") == plan.count(" INSET ") == 1
 
 
 @pytest.mark.parametrize(
