@@ -1,5 +1,7 @@
 """Expressions on a model's output."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +25,14 @@ def class_position(index: Column | str) -> Column:
     index = column(index)
     position = index.try_cast("int")
     return F.when((position == index) & (position >= 0), position)
+
+
+def string_array(names: Sequence[str]) -> Column:
+    """A constant list of names, typed even if it is empty."""
+    return F.lit(list(names)).cast("array<string>")
+
+
+def position_in(names: Sequence[str], name: Column | str) -> Column:
+    """Where ``name`` stands in a constant list, counted from 0; null if it is not there."""
+    found = F.array_position(string_array(names), column(name).cast("string"))
+    return F.nullifzero(found).cast("int") - 1

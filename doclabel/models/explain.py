@@ -36,7 +36,7 @@ def top_terms(model: TextModel, train: DataFrame, k: int = 20) -> DataFrame:
     )
     own, highest, runner_up = F.col("own"), F.get("leaders", 0), F.get("leaders", 1)
     margins = cells.select(
-        F.get(F.lit(list(model.labels)).cast("array<string>"), "index").alias("class_name"),
+        model.class_name("index").alias("class_name"),
         "bucket",
         "token",
         (own - F.when(own == highest, runner_up).otherwise(highest)).alias("margin"),
@@ -52,8 +52,7 @@ def explain_mistakes(model: TextModel, test: DataFrame, corpus: Corpus, k: int =
     does not know cannot be explained. Only the mistakes are shuffled, once.
     """
     id_col, label_col = corpus.id_col, corpus.label_col
-    names = F.lit(list(model.labels)).cast("array<string>")
-    scored = model.predict(test.where(F.array_contains(names, F.col(label_col))))
+    scored = model.predict(test.where(model.class_index(label_col).isNotNull()))
     wrong = scored.where(is_mistake(label_col, "predicted")).repartition(id_col)
 
     document = [id_col, label_col, "predicted"]
@@ -66,8 +65,7 @@ def explain_mistakes(model: TextModel, test: DataFrame, corpus: Corpus, k: int =
     )
 
     def coefficient_of(class_col: str) -> Column:
-        position = F.array_position(names, F.col(class_col)).cast("int")
-        return F.element_at("coefficients", position)
+        return F.get("coefficients", model.class_index(class_col))
 
     push = F.col("tf") * F.col("idf") * (coefficient_of("predicted") - coefficient_of(label_col))
     pushes = buckets.select(*document, "bucket", "token", push.alias("push"))

@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from doclabel.execution import in_parallel, local_table
-from doclabel.models.text_model import WORK_COLUMNS, TextModel
+from doclabel.functions.predictions import position_in
+from doclabel.models.text_model import WORK_COLUMNS, Classifier, TextModel
 from doclabel.models.training import TrainingSet
 from doclabel.operators.features import tfidf
 
@@ -79,8 +80,7 @@ class Logistic:
         """Fit on the training set's rows; each iteration is one tree aggregation over them."""
         if len(training.labels) < 2:
             return _text_model(training, None)
-        class_name = F.col(training.label_col).cast("string")
-        index = (F.array_position(F.lit(list(training.labels)), class_name) - 1).cast("int")
+        index = position_in(training.labels, training.label_col)
         class_weights = F.lit(training.class_weights.tolist())
         weight = F.get(class_weights, index) if self.balanced else F.lit(1.0)
         features = tfidf(training.rows, training.idf, training.featurizer.output_col, "_features")
@@ -104,7 +104,7 @@ FINAL_MODEL = Logistic(reg_param=0.01, max_iter=10, balanced=True)
 
 
 def fit_each(training: TrainingSet, learners: Sequence[Learner]) -> list[TextModel]:
-    """Fit several learners on one training set, side by side as far as there are idle cores."""
+    """Fit several learners on one training set, side by side as far as there is room."""
     spark = training.rows.sparkSession
     return in_parallel(spark, lambda each: each.fit(training), learners, training.parallel_fits)
 
@@ -128,6 +128,6 @@ def _label(index: Column, training: TrainingSet) -> Column:
     return index.cast("double").alias("label", metadata={"ml_attr": nominal})
 
 
-def _text_model(training: TrainingSet, classifier) -> TextModel:
+def _text_model(training: TrainingSet, classifier: Classifier | None) -> TextModel:
     counts = tuple(training.class_counts.tolist())
     return TextModel(training.featurizer, training.labels, counts, training.idf, classifier)

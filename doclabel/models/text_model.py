@@ -1,16 +1,18 @@
 """A fitted classifier with all that it needs to read raw text."""
 
 from dataclasses import dataclass
+from typing import get_args
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel, feature
 from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doclabel.execution import local_table
+from doclabel.functions.predictions import position_in, string_array
 from doclabel.operators.features import Featurizer, hashed_tf, tfidf
 
 # The columns through which an MLlib classifier works. None of them outlives a call.
@@ -21,7 +23,9 @@ WORK_COLUMNS = {
     "predictionCol": "_prediction",
 }
 
-_CLASSIFIERS = {kind.__name__: kind for kind in (LogisticRegressionModel, NaiveBayesModel)}
+Classifier = LogisticRegressionModel | NaiveBayesModel
+
+_CLASSIFIERS = {kind.__name__: kind for kind in get_args(Classifier)}
 _SAVED_SCHEMA = """
     text_cols array<string>, stop_words array<string>, num_features int, output_col string,
     labels array<string>, class_counts array<bigint>, idf array<double>, classifier string
@@ -46,7 +50,7 @@ class TextModel:
     labels: tuple[str, ...]
     class_counts: tuple[int, ...]
     idf: np.ndarray
-    classifier: LogisticRegressionModel | NaiveBayesModel | None
+    classifier: Classifier | None
 
     @property
     def n_train(self) -> int:
@@ -63,25 +67,27 @@ class TextModel:
         ``predicted`` its name and ``confidence`` its probability. Ties go to the lower index. A
         model without training rows predicts null.
         """
-        if self.classifier is None:
-            scored = hashed
-            index = F.lit(0.0 if self.labels else None).cast("double")
-            probability = F.lit([1.0] * len(self.labels)).cast("array<double>")
-        else:
-            features = tfidf(hashed, self.idf, self.featurizer.output_col, "_features")
-            scored = self.classifier.transform(features)
-            index, probability = F.col("_prediction"), vector_to_array("_probability")
-        names = F.lit(list(self.labels)).cast("array<string>")
+        probability = vector_to_array("_probability")
         verdict = {
-            "prediction": index,
-            "predicted": F.get(names, index.cast("int")),
+            "prediction": F.col("_prediction"),
+            "predicted": self.class_name("_prediction"),
             "probability": probability,
+            "confidence": F.array_max(probability),
         }
-        return (
-            scored.withColumns(verdict)
-            .withColumn("confidence", F.array_max("probability"))
-            .drop(*WORK_COLUMNS.values())
-        )
+        return self._scored(hashed).withColumns(verdict).drop(*WORK_COLUMNS.values())
+
+    def with_predicted(self, hashed: DataFrame, output_col: str) -> DataFrame:
+        """Like `classify`, but add only the predicted name, so that models can share rows."""
+        name = self.class_name("_prediction").alias(output_col)
+        return self._scored(hashed).select(*hashed.columns, name)
+
+    def class_name(self, index_col: str) -> Column:
+        """The name of the class with the index in ``index_col``."""
+        return F.get(string_array(self.labels), F.col(index_col).cast("int"))
+
+    def class_index(self, name_col: str) -> Column:
+        """The index of the class named in ``name_col``; null if the model does not know it."""
+        return position_in(self.labels, name_col)
 
     def linear_form(self) -> tuple[np.ndarray, np.ndarray]:
         """The K intercepts and the K by D coefficients of the TF-IDF features.
@@ -191,3 +197,13 @@ class TextModel:
             idf=np.array(saved.idf),
             classifier=classifier,
         )
+
+    def _scored(self, hashed: DataFrame) -> DataFrame:
+        if self.classifier is not None:
+            features = tfidf(hashed, self.idf, self.featurizer.output_col, "_features")
+            return self.classifier.transform(features)
+        certainty = F.lit([1.0] * len(self.labels)).cast("array<double>")
+        index = F.lit(0.0 if self.labels else None).cast("double")
+        return hashed.withColumns(
+            {"_prediction": index, "_probability": array_to_vector(certainty)}
+        )

@@ -26,6 +26,10 @@ MAX_MODEL_CELLS = 10_000_000
 MAX_SELECTIONS = 63
 # Below this many vector entries, a task of an iterative solver costs more to start than to run.
 ENTRIES_PER_TASK = 1_000_000
+# Every running solver caches its own copy of the vectors. Between the fewest and the most fits at
+# once, their number is what keeps all copies within this many entries.
+ENTRIES_PER_CORE = 15_000_000
+PARALLEL_FITS = (2, 8)
 
 
 @dataclass(frozen=True, eq=False)
@@ -75,8 +79,9 @@ class TrainingSet:
 
     @property
     def parallel_fits(self) -> int:
-        """How many fits to run at once: two, and more while they would leave cores idle."""
-        return max(2, self.rows.sparkSession.sparkContext.defaultParallelism // self.useful_tasks)
+        """How many fits to run at once, so that one's tasks fill the pauses between another's."""
+        room = self.rows.sparkSession.sparkContext.defaultParallelism * ENTRIES_PER_CORE
+        return int(np.clip(room // max(self.doc_freq.sum(), 1), *PARALLEL_FITS))
 
 
 def hashed_rows(

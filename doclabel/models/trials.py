@@ -109,7 +109,7 @@ def confusion_by_trial(
     verdicts = []
     for number, model in enumerate(models):
         name = f"_predicted{number}"
-        hashed = model.classify(hashed).select(*hashed.columns, F.col("predicted").alias(name))
+        hashed = model.with_predicted(hashed, name)
         verdict = F.struct(F.lit(number).alias("trial"), F.col(name).alias("predicted"))
         verdicts.append(verdict if tests is None else F.when(tests[number], verdict))
     listed = hashed.select(F.col(label_col).alias("label"), F.array(*verdicts).alias("verdicts"))

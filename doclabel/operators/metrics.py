@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from doclabel.execution import materialised
 from doclabel.functions.logic import sum_where
-from doclabel.functions.predictions import class_position
+from doclabel.functions.predictions import class_position, string_array
 from doclabel.functions.ratios import share
 
 METRICS = ("accuracy", "f1", "weighted_precision", "weighted_recall")
@@ -115,7 +115,7 @@ def confusion_grid(counts: DataFrame, class_names: Sequence[str]) -> DataFrame:
 
     The predictions are its ``class_names``. The labels are those and any others in ``counts``.
     """
-    names = F.lit(list(class_names)).cast("array<string>")
+    names = string_array(class_names)
     known = counts.sparkSession.range(1, numPartitions=1).select(F.explode(names).alias("label"))
     zeros = known.unionByName(counts.select("label")).select(
         "label", F.explode(names).alias("prediction"), F.lit(0).alias("n")

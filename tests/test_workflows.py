@@ -1,10 +1,12 @@
 """The jobs that fit logistic models: held-out quality, consistency, leakage and resuming."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from doclabel.execution import local_table
 from doclabel.models import FINAL_MODEL, Logistic, ModelRegistry, NaiveBayes, fit
 from doclabel.operators.splits import is_test, is_train
 from doclabel.plans import (
@@ -35,6 +37,7 @@ from tests.support import (
 )
 
 MARGIN = 0.05
+IS_KNOWN = "leaning IN ('center-left', 'center', 'right')"
 
 
 def held_out_labels(folder: str) -> dict[int, str]:
@@ -42,6 +45,21 @@ def held_out_labels(folder: str) -> dict[int, str]:
     return dict(run_sql(folder, sql)[1])
 
 
+def f1_of(scored) -> float:
+    return weighted_f1(rows_of(scored.select("leaning", "predicted")))
+
+
+def table_of(spark, folder: str, sql: str):
+    """The ``article_id``, ``leaning`` and ``text`` that a statement selects, split by id."""
+    rows = [(*row, lot_of(row[0])) for row in run_sql(folder, sql)[1]]
+    return local_table(spark, rows, "article_id bigint, leaning string, text string, lot int")
+
+
+def fit_on_text(folder: str, rows, learner):
+    featurizer = replace(inputs.featurizer(rows.sparkSession, folder), text_cols=("text",))
+    return fit(rows, "leaning", featurizer, learner)
+
+
 @pytest.fixture(scope="module")
 def good_f1(data_dir) -> float:
     """What a model of the sample articles has to beat on their test rows."""
@@ -59,14 +77,19 @@ def test_logistic_models_beat_guessing_on_held_out_articles(spark, data_dir, goo
         assert row.predicted == ["center-left", "center", "right"][likeliest]
 
 
-def test_baselines_share_their_rows_and_beat_guessing(spark, data_dir, good_f1):
+def test_both_baselines_beat_guessing(spark, data_dir, good_f1):
     logistic, bayes = sorted(experiments.compare_baseline_models(spark, data_dir).collect())
-    by_percent = {
-        row[0]: row[1:] for row in run_sql(data_dir, experiments_sql.SWEEP_SPLIT_RATIOS)[1]
-    }
+    assert min(logistic.f1, bayes.f1) > good_f1
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_baselines_share_their_rows_and_equal_their_single_fits(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    logistic, bayes = sorted(experiments.compare_baseline_models(spark, folder).collect())
+    by_percent = {row[0]: row[1:] for row in run_sql(folder, experiments_sql.SWEEP_SPLIT_RATIOS)[1]}
     assert_same_rows([bayes], [("naive_bayes", *by_percent[85])])
     assert logistic[:3] == ("logistic", bayes.n_train, bayes.n_test)
-    assert min(logistic.f1, bayes.f1) > good_f1
+    assert logistic.f1 == pytest.approx(f1_of(training.train_logistic(spark, folder)))
 
 
 def test_weighting_ablation_agrees_with_the_two_single_fits(spark, odd_dir):
@@ -89,7 +112,7 @@ def test_tuning_marks_and_hands_on_its_winner(spark, data_dir, good_f1, tmp_path
 
     saved = ModelRegistry(spark, tmp_path / "registry").load()
     scored = saved.predict(inputs.modelling_rows(spark, data_dir).where(is_test()))
-    assert winner.test_f1 == pytest.approx(weighted_f1(rows_of(scored["leaning", "predicted"])))
+    assert winner.test_f1 == pytest.approx(f1_of(scored))
     assert winner.test_f1 > good_f1
     weights = Outputs(spark, tmp_path).read("class_weights").collect()
     assert sum(row.n * row.weight for row in weights) == pytest.approx(saved.n_train)
@@ -151,6 +174,25 @@ def test_whole_workflow_from_csv_beats_guessing(spark, data_root, tmp_path):
     assert max(len(row.clean_content or "") for row in previewed) <= 1000
 
 
+def test_whole_workflow_learns_from_exactly_the_usable_records(spark, odd_dir):
+    report = deliveries.classify_leaning_from_csv(spark, odd_dir)
+    usable = table_of(
+        spark,
+        odd_dir,
+        f"""
+        SELECT article_id, leaning, text FROM ({deliveries_sql.PREPARED_TEXT})
+        WHERE article_id IS NOT NULL AND {IS_KNOWN}
+        """,
+    )
+    winner = Logistic(*report.select("reg_param", "max_iter").first(), balanced=True)
+    model = fit_on_text(odd_dir, usable.where("lot < 8500"), winner)
+    scored = model.predict(usable.where("lot >= 8500"))
+    expected = scored.groupBy("leaning").agg(
+        F.count("*"), F.expr("count_if(leaning <> predicted)"), F.lit(f1_of(scored))
+    )
+    assert_same_rows(report.select("leaning", "test_count", "mistake_count", "f1"), expected)
+
+
 def test_prepared_table_holds_the_split_text_of_the_usable_records(spark, odd_dir, tmp_path):
     deliveries.load_audit_prepare(spark, odd_dir, tmp_path)
     outputs = Outputs(spark, tmp_path)
@@ -183,6 +225,14 @@ def test_proposed_labels_mostly_follow_the_outlet(spark, data_root, tmp_path):
     assert_same_rows(Outputs(spark, tmp_path).read("proposed_labels"), proposals)
 
 
+def test_proposals_come_from_all_labelled_rows_and_from_the_text_alone(spark, odd_dir):
+    sql = f"WITH {ARTICLE_ROWS} SELECT article_id, leaning, text FROM texts"
+    rows = table_of(spark, odd_dir, sql)
+    expected = fit_on_text(odd_dir, rows, FINAL_MODEL).predict(rows.where("leaning IS NULL"))
+    found = production.label_unlabelled_articles(spark, odd_dir).drop("source")
+    assert_same_rows(found, expected.select(found.columns), tolerance=1e-7)
+
+
 def test_saved_model_scores_each_delivery_once_without_refitting(spark, tmp_path, monkeypatch):
     tables = odd_tables.awkward()
     whole = odd_tables.write(tmp_path / "whole", tables)
@@ -219,7 +269,7 @@ def test_retraining_learns_from_the_new_articles_and_records_its_choice(spark, d
         f"""
         WITH {FEED_ROWS}
         SELECT article_id, leaning FROM latest ANTI JOIN articles USING (article_id)
-        WHERE text <> '' AND leaning IN ('center-left', 'center', 'right')
+        WHERE text <> '' AND {IS_KNOWN}
         """,
     )
     tested = [leaning for article_id, leaning in new if lot_of(article_id) >= 8500]
@@ -231,6 +281,26 @@ def test_retraining_learns_from_the_new_articles_and_records_its_choice(spark, d
     assert in_use.n_train == (candidate if candidate.chosen else current).n_train
 
 
+def test_retraining_equals_two_single_fits_on_awkward_rows(spark, odd_dir):
+    stored, new = (
+        table_of(
+            spark,
+            odd_dir,
+            f"""
+            WITH {ARTICLE_ROWS}, {FEED_ROWS}
+            SELECT article_id, leaning, text FROM {source} WHERE text <> '' AND {IS_KNOWN}
+            """,
+        )
+        for source in ("texts", "latest ANTI JOIN articles USING (article_id)")
+    )
+    test, expected = new.where("lot >= 8500"), []
+    for name, rows in {"current": stored, "candidate": stored.union(new)}.items():
+        model = fit_on_text(odd_dir, rows.where("lot < 8500"), FINAL_MODEL)
+        expected.append((name, model.n_train, test.count(), f1_of(model.predict(test))))
+    report = production.retrain_and_promote(spark, odd_dir)
+    assert_same_rows(report.select("model", "n_train", "n_test", "f1"), expected)
+
+
 def test_the_model_in_use_outlasts_a_stop_and_a_tie(spark, odd_dir, tmp_path, monkeypatch):
     rows, featurizer = inputs.modelling_rows(spark, odd_dir), inputs.featurizer(spark, odd_dir)
     registry = ModelRegistry(spark, tmp_path)
@@ -262,6 +332,18 @@ def test_replay_ranks_nine_models_that_beat_guessing(spark, data_dir, good_f1):
     assert min(row.f1 for row in ranked if row.train_percent == 85) > good_f1
 
 
+def test_replayed_logistic_runs_equal_their_single_jobs_on_awkward_rows(spark, odd_dir):
+    log = experiments.replay_development_runs(spark, odd_dir)
+    assert_same_rows(
+        log.where("model = 'logistic' AND train_percent = 85").select("run", "f1"),
+        [
+            (2, f1_of(training.train_logistic(spark, odd_dir))),
+            (4, f1_of(training.train_weighted_logistic(spark, odd_dir))),
+            (6, training.tune_weighted_logistic(spark, odd_dir).where("is_best").first().test_f1),
+        ],
+    )
+
+
 def test_replay_goes_on_after_a_stop_without_repeating_a_run(spark, odd_dir, tmp_path, monkeypatch):
     runs = [Run(1, 80, [NaiveBayes()]), Run(2, 85, [Logistic(max_iter=2)])]
     rows, featurizer = inputs.modelling_rows(spark, odd_dir), inputs.featurizer(spark, odd_dir)
