@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +15,9 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A query copies the session's settings when it starts, so starts must not overlap.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -85,6 +89,7 @@ def _start(
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
     with (
+        _starting,
         default_setting(spark, STATE_STORE_SETTING, ROCKSDB),
         default_setting(spark, PARTITIONS_SETTING, partitions),
     ):

@@ -17,6 +17,9 @@ def spark():
         .config("spark.driver.memory", "4g")
         # Far from UTC, so that a result which depends on the zone fails its test.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        # On small tables, building and compiling plans takes longer than running them.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -1,5 +1,8 @@
 """Every exactly determined job against its independent statement in DuckDB SQL."""
 
+import itertools
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from doclabel.plans import (
@@ -25,7 +28,7 @@ from doclabel.plans import (
     training_sql,
 )
 from tests import odd_tables
-from tests.support import assert_matches_sql, lot_of
+from tests.support import assert_same_rows, lot_of, rows_of, run_sql
 
 STATEMENTS = {
     deliveries.read_multiline_csv: deliveries_sql.TYPED_RECORDS,
@@ -114,38 +117,46 @@ THIN_CORPORA = {
     "no test rows": lambda row: lot_of(row["article_id"]) < 6800,
 }
 
-
-def by_name(job):
-    return job.__name__
+CASES = [
+    *itertools.product(["sample", "awkward", "empty"], STATEMENTS),
+    *itertools.product(THIN_CORPORA, MODEL_JOBS),
+]
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return odd_tables.write(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_tables.SCHEMAS, []))
-
-
-@pytest.fixture(scope="module", params=THIN_CORPORA)
-def thin_dir(request, tmp_path_factory):
+def folders(data_dir, odd_dir, tmp_path_factory) -> dict[str, str]:
     tables = odd_tables.awkward()
-    tables["articles"] = list(filter(THIN_CORPORA[request.param], tables["articles"]))
-    return odd_tables.write(tmp_path_factory.mktemp("thin"), tables)
-
+    variants = {
+        name: tables | {"articles": list(filter(keep, tables["articles"]))}
+        for name, keep in THIN_CORPORA.items()
+    }
+    variants["empty"] = dict.fromkeys(tables, [])
+    written = {
+        name: odd_tables.write(tmp_path_factory.mktemp("tables"), variant)
+        for name, variant in variants.items()
+    }
+    return {"sample": data_dir, "awkward": odd_dir, **written}
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=by_name)
-def test_on_sample_tables(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, STATEMENTS[job])
 
-
-@pytest.mark.parametrize("job", STATEMENTS, ids=by_name)
-def test_on_awkward_rows(spark, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, STATEMENTS[job])
-
-
-@pytest.mark.parametrize("job", STATEMENTS, ids=by_name)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, STATEMENTS[job])
-
-
-@pytest.mark.parametrize("job", MODEL_JOBS, ids=by_name)
-def test_on_a_corpus_that_lacks_classes_or_a_side(spark, thin_dir, job):
-    assert_matches_sql(job(spark, thin_dir), thin_dir, STATEMENTS[job])
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases' columns and rows. A job on small tables mostly waits, so several run."""
+
+    def run(tables, job):
+        result = job(spark, folders[tables])
+        return result.columns, rows_of(result)
+
+    selected = [
+        item.callspec.params for item in request.session.items if item.parent is request.node
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["job"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "job"), CASES)
+def test_job_equals_its_statement(results, folders, tables, job):
+    columns, rows = results[tables, job].result()
+    expected_columns, expected_rows = run_sql(folders[tables], STATEMENTS[job])
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
