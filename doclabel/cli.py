@@ -84,8 +84,15 @@ def _classify(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     classes = arguments.classes
     if classes is None and arguments.label == ARTICLES.label_col:
         classes = LEANINGS
-    paths = arguments.csv_path, arguments.output_dir
-    report = classify_csv(spark, *paths, corpus, classes or None, split_files=arguments.split_files)
+    report = classify_csv(
+        spark,
+        arguments.csv_path,
+        arguments.output_dir,
+        corpus,
+        classes or None,
+        text_ids=arguments.text_ids,
+        split_files=arguments.split_files,
+    )
     outputs = Outputs(spark, arguments.output_dir)
     for name in CLASSIFY_REPORTS:
         print(name)
@@ -133,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     classify.add_argument("csv_path", help="a headed CSV file or a folder of them")
     classify.add_argument("output_dir")
     classify.add_argument("--id", default=ARTICLES.id_col, help="the id column")
+    classify.add_argument("--text-ids", action="store_true", help="accept ids that are no integers")
     classify.add_argument("--label", default=ARTICLES.label_col, help="the class column")
     classify.add_argument("--text", nargs="+", default=ARTICLES.text_cols, help="the text columns")
     classify.add_argument(

@@ -13,6 +13,11 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(name: str) -> Column:
+    """The top-level column of exactly this name, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The OR of one or more conditions."""
     return reduce(operator.or_, conditions)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclabel.corpus import Corpus
+from doclabel.functions.logic import named
 from doclabel.functions.text import any_blank, has_text, shortened
 from doclabel.operators.ordering import first_rows, sort_report
 from doclabel.operators.splits import is_test, is_train
@@ -15,7 +16,7 @@ PREVIEW_LENGTH = 500
 
 def shorten_text(df: DataFrame, text_cols: Sequence[str], text_len: int) -> DataFrame:
     """Put each of ``text_cols`` on one line of at most ``text_len`` characters."""
-    return df.withColumns({name: shortened(name, text_len) for name in text_cols})
+    return df.withColumns({name: shortened(named(name), text_len) for name in text_cols})
 
 
 def preview_text(

@@ -52,7 +52,7 @@ def in_large_group(df: DataFrame, key: str, max_rows: int) -> Column:
         keys = collect_bounded(large, MAX_LISTED_GROUPS, "the list of large groups")[key]
     except TooLargeError:
         return F.lit(True)
-    return F.col(key).isin(keys.to_pylist()) if len(keys) else F.lit(False)
+    return F.coalesce(F.col(key).isin(keys.to_pylist()), F.lit(False))
 
 
 def block_of(position: Column | str, block_size: int) -> Column:

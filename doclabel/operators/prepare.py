@@ -19,9 +19,9 @@ def drop_empty_text(df: DataFrame, text_cols: Sequence[str]) -> DataFrame:
     return df.where(has_text(text_cols))
 
 
-def combine_text(df: DataFrame, text_cols: Sequence[str]) -> DataFrame:
-    """Add ``text``: the non-null texts joined by a space, in lower case and trimmed."""
-    return df.withColumn("text", combined_text(text_cols))
+def combine_text(df: DataFrame, text_cols: Sequence[str], output_col: str = "text") -> DataFrame:
+    """Add the non-null texts joined by a space, in lower case and trimmed."""
+    return df.withColumn(output_col, combined_text(text_cols))
 
 
 def prepared_text(df: DataFrame, text_cols: Sequence[str]) -> DataFrame:

@@ -9,13 +9,15 @@ before the fields get their types. Spark's warning about the header of a CRLF fi
 """
 
 import csv
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+from doclabel.functions.logic import named
 from doclabel.functions.parsing import parse_as
 from doclabel.sources.csv_blocks import read_record_texts
 from doclabel.sources.tables import FILES_PER_BATCH, file_stream
@@ -82,10 +84,18 @@ def stream_csv(
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names, from the first line of one file."""
+    """The column names, from the first line of one file.
+
+    As in Spark's own reader, an empty or repeated name is told apart by its position.
+    """
     lines = spark.read.text(path, recursiveFileLookup=True)
     first = lines.where(F.col("value") != "").first()
-    return next(csv.reader([first.value])) if first else []
+    names = next(csv.reader([first.value])) if first else []
+    uses = Counter(name.lower() for name in names)
+    return [
+        name if name and uses[name.lower()] == 1 else f"{name or '_c'}{at}"
+        for at, name in enumerate(names)
+    ]
 
 
 def text_schema(names: Sequence[str]) -> T.StructType:
@@ -134,7 +144,7 @@ def _records(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame
     reader = reader.options(**QUOTING, **FILE_LAYOUT, columnNameOfCorruptRecord=MALFORMED_RECORD)
     records = reader.csv(path)
     # An empty line that ends with CRLF arrives as a record of one CR.
-    return records.where(~_field(records.columns[0]).eqNullSafe("\r"))
+    return records.where(~named(records.columns[0]).eqNullSafe("\r"))
 
 
 def _typed(records: DataFrame, schema: T.StructType) -> DataFrame:
@@ -142,13 +152,8 @@ def _typed(records: DataFrame, schema: T.StructType) -> DataFrame:
     carriage_return = F.lit("\r")
     cleaned, typed = {}, {}
     for field in schema:
-        text = _field(field.name)
+        text = named(field.name)
         cut = F.when(text != carriage_return, F.rtrim(text, carriage_return))
         cleaned[field.name] = F.when(text.endswith(carriage_return), cut).otherwise(text)
         typed[field.name] = parse_as(text, field.dataType)
     return records.withColumns(cleaned).withColumns(typed)
-
-
-def _field(name: str) -> Column:
-    """The column of a header name, which may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")

@@ -24,15 +24,21 @@ PREVIEWED_RECORDS = 3
 
 
 def load_csv(
-    spark: SparkSession, csv_path: str, corpus: Corpus, split_files: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    corpus: Corpus,
+    text_ids: bool = False,
+    split_files: bool = False,
 ) -> DataFrame:
-    """All records under their header's names. The id is a 64-bit integer and the rest is text.
+    """All records under their header's names. See `read_csv` for ``split_files``.
 
-    Classification needs no other types, which spares the pass that would infer them.
+    An id must be a 64-bit integer, unless there are ``text_ids``. All else stays text, since
+    classification needs no other types and inferring them would take a pass.
     """
     names = read_header(spark, csv_path) or corpus.columns
     records = read_csv(spark, csv_path, text_schema(names), split_files)
-    return records.withColumn(corpus.id_col, parse_as(F.col(corpus.id_col), T.LongType()))
+    id_type = T.StringType() if text_ids else T.LongType()
+    return records.withColumn(corpus.id_col, parse_as(F.col(corpus.id_col), id_type))
 
 
 def audit_and_prepare(records: DataFrame, corpus: Corpus, outputs: Outputs) -> dict[str, DataFrame]:
@@ -40,12 +46,13 @@ def audit_and_prepare(records: DataFrame, corpus: Corpus, outputs: Outputs) -> d
 
     Publishes and returns these tables:
 
-    - ``prepared``: the working columns of the rows with text and an id, plus ``text``, ``lot``
-      and ``split``.
+    - ``prepared``: the working columns of the rows with text and an id, plus ``lot``, ``split``
+      and ``text``, which is called ``combined_text`` if a working column has that name.
     - ``audit``: per label, its records, their missing and blank texts, and where they ended up.
     - ``shape``: the input's ``n_rows`` and ``n_columns``.
     - ``preview``: a few whole records, with their texts shortened.
     """
+    text_col = "combined_text" if "text" in corpus.columns else "text"
     texts = [name for name, data_type in records.dtypes if data_type == "string"]
     # Fetching a few rows stops at the first split, while writing them would start a task on each.
     preview = shorten_text(records, texts, PREVIEW_LENGTH).take(PREVIEWED_RECORDS)
@@ -53,7 +60,7 @@ def audit_and_prepare(records: DataFrame, corpus: Corpus, outputs: Outputs) -> d
         audit = outputs.publish("audit", audit_by_label(split, corpus))
         usable = drop_empty_text(split, corpus.text_cols).where(F.col(corpus.id_col).isNotNull())
         tables = outputs.publish_all(
-            prepared=combine_text(usable, corpus.text_cols),
+            prepared=combine_text(usable, corpus.text_cols, text_col),
             shape=audit.agg(
                 F.zeroifnull(F.sum("n_records")).alias("n_rows"),
                 F.lit(len(records.columns)).alias("n_columns"),
@@ -71,19 +78,20 @@ def classify_csv(
     classes: Sequence[str] | None = LEANINGS,
     stop_words: Sequence[str] | None = None,
     grid: Sequence[Learner] = LOGISTIC_GRID,
+    text_ids: bool = False,
     split_files: bool = False,
 ) -> DataFrame:
     """The whole workflow: load, audit, split, tune, refit, save and evaluate.
 
     ``output_dir`` receives all that `audit_and_prepare`, `tune_and_deploy` and `evaluate_model`
     write. Records labelled with anything but ``classes`` are audited but not learned from; ``None``
-    admits every label. The stop words default to MLlib's English list. See `read_csv` for
-    ``split_files``.
+    admits every label. The stop words default to MLlib's English list. See `load_csv` for
+    ``text_ids`` and ``split_files``.
 
     Returns the error report, with the winning settings and the test metrics on each row.
     """
     outputs = Outputs(spark, output_dir)
-    records = load_csv(spark, csv_path, corpus, split_files)
+    records = load_csv(spark, csv_path, corpus, text_ids, split_files)
     prepared = spread(audit_and_prepare(records, corpus, outputs)["prepared"], corpus.id_col)
     rows = labelled_rows(select_columns(prepared, corpus, "lot", "split"), corpus, classes)
 

@@ -4,9 +4,11 @@ from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from doclabel.execution import cached, local_table
-from doclabel.models import Learner, ModelRegistry, TextModel, fit
+from doclabel.execution import cached, in_parallel, local_table
+from doclabel.models import Learner, ModelRegistry, TextModel
+from doclabel.models.training import Selection, hashed_rows, summarise
 from doclabel.models.trials import confusion_by_trial
 from doclabel.operators.features import Featurizer, hashed_tf
 from doclabel.operators.metrics import classification_metrics
@@ -17,6 +19,12 @@ _REPORT_SCHEMA = """
 """
 
 
+class _Score(NamedTuple):
+    n: int = 0
+    accuracy: float | None = None
+    f1: float | None = None
+
+
 def retrain(
     registry: ModelRegistry,
     stored: DataFrame,
@@ -32,33 +40,33 @@ def retrain(
     which neither has seen; the higher weighted F1 is ``chosen``, and a tie keeps the current one.
     The candidate is saved either way, and the switch is the very last step.
     """
-    stored_train = stored.where(is_train())
-    if registry.version_in_use() is None:
-        current = fit(stored_train, label_col, featurizer, learner)
-        registry.deploy(current, "first model")
-    else:
-        current = registry.load()
+    spark = stored.sparkSession
+    is_first = registry.version_in_use() is None
+    rows = stored.withColumn("is_new", F.lit(False)).unionByName(
+        new.withColumn("is_new", F.lit(True))
+    )
+    selections = [Selection(featurizer, F.lit(True))]
+    if is_first:
+        selections.append(Selection(featurizer, ~F.col("is_new")))
 
-    with cached(new):
-        train = stored_train.unionByName(new.where(is_train()))
-        candidate = fit(train, label_col, featurizer, learner)
+    with cached(new), hashed_rows(rows.where(is_train()), label_col, [featurizer]) as hashed:
+        candidate, *first = in_parallel(
+            spark, learner.fit, summarise(hashed, label_col, selections)
+        )
+        current = first[0] if is_first else registry.load()
         before, after = _test_both(current, candidate, new.where(is_test()), label_col)
+    if is_first:
+        registry.deploy(current, f"first model: {learner}")
     candidate_version = registry.save(candidate)
 
     is_better = (after.f1 or 0.0) > (before.f1 or 0.0)
     if is_better:
         registry.promote(candidate_version, f"F1 rose from {before.f1} to {after.f1}")
-    rows = [
+    report = [
         ("current", current.n_train, *before, not is_better),
         ("candidate", candidate.n_train, *after, is_better),
     ]
-    return local_table(stored.sparkSession, rows, _REPORT_SCHEMA)
-
-
-class _Score(NamedTuple):
-    n: int = 0
-    accuracy: float | None = None
-    f1: float | None = None
+    return local_table(spark, report, _REPORT_SCHEMA)
 
 
 def _test_both(

@@ -1,5 +1,6 @@
 """A parameter search that hands its winner on."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from doclabel.operators.features import Featurizer
 from doclabel.operators.splits import is_fit, is_train
 from doclabel.sources.outputs import Outputs
 
+log = logging.getLogger(__name__)
+
 
 def tune_and_deploy(
     split: DataFrame,
@@ -30,5 +33,8 @@ def tune_and_deploy(
         tuning=tuning.report(spark),
         class_weights=local_table(spark, weights, "class_name string, n bigint, weight double"),
     )
-    ModelRegistry(spark, outputs.path("registry")).deploy(tuning.model, f"tuned: {tuning.best}")
+    if training.n_rows:
+        ModelRegistry(spark, outputs.path("registry")).deploy(tuning.model, f"tuned: {tuning.best}")
+    else:
+        log.warning("There were no training rows, so no model was saved")
     return tuning

@@ -22,16 +22,18 @@ def test_run_prints_and_keeps_its_result(spark, odd_dir, tmp_path, capsys):
 def test_classify_then_predict(spark, tmp_path, capsys):
     # Support tickets that are made up for the test.
     bodies = {"billing": "my invoice\nhas a wrong charge", "login": "my password\nis not accepted"}
-    tickets = [f'{n},{team},"{bodies[team]} {n}"' for n, team in enumerate([*bodies] * 40)]
-    (tmp_path / "tickets.csv").write_text("\n".join(["ticket,team,body", *tickets]))
+    tickets = [f'T{n},{team},help,"{bodies[team]}",,' for n, team in enumerate([*bodies] * 40)]
+    (tmp_path / "tickets.csv").write_text("\n".join(["ticket,team,title,text,a.b,", *tickets]))
     out, new = str(tmp_path / "out"), str(tmp_path / "new")
-    columns = ["--id", "ticket", "--label", "team", "--text", "body", "--context"]
+    columns = "--id ticket --text-ids --label team --text title text --context".split()
     main(["classify", str(tmp_path / "tickets.csv"), out, *columns])
     assert "billing" in capsys.readouterr().out
     assert Outputs(spark, out).read("metrics").first().accuracy == 1.0
+    prepared = Outputs(spark, out).read("prepared").collect()
+    assert {row.text for row in prepared} == set(bodies.values())
 
-    unlabelled = [(1, "Wrong INVOICE charge"), (2, "password accepted"), (3, None)]
-    local_table(spark, unlabelled, "ticket int, body string").write.parquet(new)
+    unlabelled = [(1, None, "Wrong INVOICE charge"), (2, "password", "accepted"), (3, " ", None)]
+    local_table(spark, unlabelled, "ticket int, title string, text string").write.parquet(new)
     main(["predict", f"{out}/registry", new, out, "--id", "ticket"])
     predicted = Outputs(spark, out).read("predictions").select("ticket", "predicted")
     assert_same_rows(predicted, [(1, "billing"), (2, "login")])

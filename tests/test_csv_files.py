@@ -28,6 +28,11 @@ def test_quoting_and_nulls_with_an_inferred_schema(spark, tmp_path, split_files)
     assert_same_rows(records, [(1, 'x "q", y', "l1\nl2"), (2, None, None), (3, " ", "z\\")])
 
 
+def test_header_names_are_those_that_spark_gives(spark, tmp_path):
+    folder = folder_of(tmp_path, "\ufeffid,,Tag,tag\r\n1,2,3,4\r\n")
+    assert csv_files.read_header(spark, folder) == spark.read.csv(folder, header=True).columns
+
+
 def test_unfit_values_become_null_and_leave_their_record(spark, tmp_path):
     lines = ["id,score,at", "1,n/a,2024-09-29 02:30:00", "1.5,1e3,unknown", "3", "4,.5,,extra"]
     schema = StructType.fromDDL("id bigint, score double, at timestamp_ntz")

@@ -193,6 +193,12 @@ def test_whole_workflow_learns_from_exactly_the_usable_records(spark, odd_dir):
     assert_same_rows(report.select("leaning", "test_count", "mistake_count", "f1"), expected)
 
 
+def test_a_delivery_without_usable_records_puts_no_model_to_use(spark, tmp_path):
+    empty = odd_tables.write(tmp_path / "data", dict.fromkeys(odd_tables.SCHEMAS, []))
+    assert deliveries.classify_leaning_from_csv(spark, empty, tmp_path / "out").isEmpty()
+    assert ModelRegistry(spark, tmp_path / "out" / "registry").version_in_use() is None
+
+
 def test_prepared_table_holds_the_split_text_of_the_usable_records(spark, odd_dir, tmp_path):
     deliveries.load_audit_prepare(spark, odd_dir, tmp_path)
     outputs = Outputs(spark, tmp_path)
@@ -305,7 +311,8 @@ def test_the_model_in_use_outlasts_a_stop_and_a_tie(spark, odd_dir, tmp_path, mo
     rows, featurizer = inputs.modelling_rows(spark, odd_dir), inputs.featurizer(spark, odd_dir)
     registry = ModelRegistry(spark, tmp_path)
     stored, new = rows.where("leaning = 'right'"), rows.where("leaning <> 'right'")
-    first = registry.deploy(fit(stored.where(is_train()), "leaning", featurizer, NaiveBayes()), "")
+    narrower = replace(featurizer, num_features=64)
+    first = registry.deploy(fit(stored.where(is_train()), "leaning", narrower, NaiveBayes()), "old")
 
     def chosen() -> str:
         report = retrain(registry, stored, new, "leaning", featurizer, NaiveBayes())
