@@ -55,15 +55,16 @@ def index_labels(
     return lookup(df, indices, [corpus.label_col], spread_by=[corpus.id_col])
 
 
-def decode_labels(predictions: DataFrame, models: DataFrame, model_col: str) -> DataFrame:
+def decode_labels(
+    predictions: DataFrame, models: DataFrame, model_col: str, id_col: str
+) -> DataFrame:
     """Add the ``predicted`` class name and its ``confidence`` to logged predictions.
 
-    ``models`` has one row of ``class_names`` per ``model_col``. There is no join hint on purpose:
-    Spark broadcasts a stored table while it is under its size threshold, and beyond that splits
-    the skewed partitions of the shuffle.
+    ``models`` has one row of ``class_names`` per ``model_col``. An unknown model or index gives
+    null.
     """
     position = class_position("prediction")
-    named = predictions.join(models.select(model_col, "class_names"), model_col, "left")
+    named = lookup(predictions, models.select(model_col, "class_names"), [model_col], [id_col])
     return named.withColumns(
         {"predicted": F.get("class_names", position), "confidence": F.get("probability", position)}
     ).drop("class_names")

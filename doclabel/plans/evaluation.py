@@ -34,8 +34,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged prediction by name, since an index means different classes in different runs."""
-    runs = read_table(spark, data_dir, "model_runs")
-    decoded = labels.decode_labels(_log(spark, data_dir), runs, "run_id")
+    decoded = _decoded_log(spark, data_dir)
     return decoded.select("run_id", "article_id", "prediction", "predicted", "confidence")
 
 
@@ -53,8 +52,7 @@ def confident_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unanimous_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles to which all runs, two at least, gave the same wrong leaning."""
-    runs = read_table(spark, data_dir, "model_runs")
-    decoded = labels.decode_labels(_log(spark, data_dir), runs, "run_id")
+    decoded = _decoded_log(spark, data_dir)
     return mistakes.unanimous_mistakes(decoded, "article_id", "leaning", "run_id")
 
 
@@ -91,5 +89,10 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prediction_log")
 
 
+def _decoded_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    runs = read_table(spark, data_dir, "model_runs")
+    return labels.decode_labels(_log(spark, data_dir), runs, "run_id", "article_id")
+
+
 def _errors_by(column: str, spark: SparkSession, data_dir: str) -> DataFrame:
     return mistakes.error_counts(_log(spark, data_dir), [*BY_RUN, column])

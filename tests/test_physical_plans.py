@@ -55,6 +55,7 @@ def scanned_columns(df, capsys) -> list[set[str]]:
         features.hashed_tf,
         features.tfidf_features,
         training.predict_naive_bayes,
+        evaluation.decode_labels,
     ],
 )
 def test_row_by_row_results_take_one_scan_no_shuffle_and_no_python(spark, data_dir, plan_of, job):
