@@ -144,6 +144,12 @@ def fit_idf(train: DataFrame, featurizer: Featurizer) -> DataFrame:
     return idf_table(frequencies, featurizer.num_features)
 
 
+def idf_vector(table: DataFrame, num_features: int) -> np.ndarray:
+    """The values of an `idf_table` in bucket order, for `tfidf`."""
+    values = collect_bounded(table.select("bucket", "idf"), num_features, "the IDF table")
+    return values.sort_by("bucket")["idf"].to_numpy()
+
+
 def tfidf(
     hashed: DataFrame, idf: np.ndarray, tf_col: str = "tf", output_col: str = "features"
 ) -> DataFrame:

@@ -98,12 +98,19 @@ def flag_weak_classes(errors: DataFrame, class_col: str, model_col: str) -> Data
 
 
 def misclassified_rows(
-    predictions: DataFrame, documents: DataFrame, corpus: Corpus, text_len: int = EXCERPT_LENGTH
+    predictions: DataFrame,
+    documents: DataFrame,
+    corpus: Corpus,
+    text_len: int = EXCERPT_LENGTH,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Every wrong prediction with its document's shortened texts; null if that is missing."""
+    """Every wrong prediction with its document's shortened texts; null if that is missing.
+
+    The mistakes on one document are dealt to tasks by the columns ``spread_by``, or else by all.
+    """
     texts = documents.select(corpus.id_col, *corpus.text_cols)
     wrong = predictions.where(is_mistake())
-    found = salted_lookup(wrong, texts, [corpus.id_col], spread_by=wrong.columns)
+    found = salted_lookup(wrong, texts, [corpus.id_col], spread_by or wrong.columns)
     return shorten_text(found, corpus.text_cols, text_len)
 
 

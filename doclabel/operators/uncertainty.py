@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doclabel.functions.logic import sum_where
@@ -46,18 +46,15 @@ def threshold_trade_off(
     reached = F.size(F.filter(levels, lambda level: F.col("confidence") >= level))
     counts = _assessed(predictions).groupBy(*by, reached.alias("reached"), "is_mistake").count()
     kept, wrong = F.col("at") < F.col("reached"), F.col("is_mistake")
-
-    def rows_where(condition: Column) -> Column:
-        return sum_where("count", condition)
-
+    n_kept, n_wrong = sum_where("count", kept), sum_where("count", wrong)
     return (
         counts.select("*", F.posexplode(levels).alias("at", "threshold"))
         .groupBy(*by, "threshold")
         .agg(
             F.sum("count").alias("n"),
-            (rows_where(kept) / F.sum("count")).alias("coverage"),
-            F.try_divide(rows_where(kept & ~wrong), rows_where(kept)).alias("kept_accuracy"),
-            F.try_divide(rows_where(wrong & ~kept), rows_where(wrong)).alias("mistakes_caught"),
+            (n_kept / F.sum("count")).alias("coverage"),
+            F.try_divide(sum_where("count", kept & ~wrong), n_kept).alias("kept_accuracy"),
+            F.try_divide(sum_where("count", wrong & ~kept), n_wrong).alias("mistakes_caught"),
         )
     )
 

@@ -41,7 +41,9 @@ def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def misclassified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wrong prediction with the start of its article, for a person to read."""
     articles = read_table(spark, data_dir, "articles")
-    wrong = mistakes.misclassified_rows(_log(spark, data_dir), articles, ARTICLES)
+    # A row's position in its file is the same on every read, and sets even identical rows apart.
+    log = _log(spark, data_dir).select("*", "_metadata.row_index")
+    wrong = mistakes.misclassified_rows(log, articles, ARTICLES, spread_by=["row_index"])
     return wrong.select("run_id", *ARTICLES.columns, "prediction", "probability")
 
 

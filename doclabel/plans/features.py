@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doclabel.functions.periods import week_start
-from doclabel.models import training_set
 from doclabel.news import ARTICLES
 from doclabel.operators import features, vocabulary
 from doclabel.operators.prepare import combine_text, drop_empty_text
@@ -43,8 +42,9 @@ def fit_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of training and test articles, with the IDF of the training articles alone."""
     rows, featurizer = inputs.modelling_rows(spark, data_dir), inputs.featurizer(spark, data_dir)
-    with training_set(rows.where(is_train()), "leaning", featurizer, cache=False) as training:
-        weighted = features.tfidf(features.hashed_tf(rows, [featurizer]), training.idf)
+    learned = features.fit_idf(rows.where(is_train()), featurizer)
+    idf = features.idf_vector(learned, featurizer.num_features)
+    weighted = features.tfidf(features.hashed_tf(rows, [featurizer]), idf)
     entries = features.vector_entries(weighted, "features", ["article_id", "split"])
     return entries.select("article_id", "bucket", "split", F.col("value").alias("tfidf"))
 

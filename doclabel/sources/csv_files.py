@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+from doclabel.execution import local_table
 from doclabel.functions.logic import named
 from doclabel.functions.parsing import parse_as
 from doclabel.sources.csv_blocks import read_record_texts
@@ -121,9 +122,7 @@ def infer_column_types(spark: SparkSession, path: str, split_files: bool = False
         for name, data_type in INFERRED_TYPES.items()
     ]
     fits = values.where(value.isNotNull()).groupBy("position").agg(*flags)
-    header = spark.range(1).select(
-        F.posexplode(F.lit(names).cast("array<string>")).alias("position", "column_name")
-    )
+    header = local_table(spark, list(enumerate(names)), "position int, column_name string")
     narrowest = F.coalesce(*[F.when(F.col(name), name) for name in INFERRED_TYPES], F.lit("string"))
     return header.join(fits, "position", "left").select(
         (F.col("position") + 1).alias("ordinal"), "column_name", narrowest.alias("data_type")

@@ -59,7 +59,8 @@ def publish_totals(
     table = VersionedTable(totals.sparkSession, f"{folder}/table")
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        table.publish(finish(batch).repartition(1))
+        as_one_file = finish(batch).repartition(1)
+        table.publish(as_one_file)
         table.discard_before(table.current() - 1)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)

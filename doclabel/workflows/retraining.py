@@ -42,18 +42,15 @@ def retrain(
     """
     spark = stored.sparkSession
     is_first = registry.version_in_use() is None
-    rows = stored.withColumn("is_new", F.lit(False)).unionByName(
-        new.withColumn("is_new", F.lit(True))
-    )
+    rows = stored.withColumn("is_stored", F.lit(True)).unionByName(new, allowMissingColumns=True)
     selections = [Selection(featurizer, F.lit(True))]
     if is_first:
-        selections.append(Selection(featurizer, ~F.col("is_new")))
+        selections.append(Selection(featurizer, F.col("is_stored")))
 
     with cached(new), hashed_rows(rows.where(is_train()), label_col, [featurizer]) as hashed:
-        candidate, *first = in_parallel(
-            spark, learner.fit, summarise(hashed, label_col, selections)
-        )
-        current = first[0] if is_first else registry.load()
+        fitted = in_parallel(spark, learner.fit, summarise(hashed, label_col, selections))
+        candidate = fitted[0]
+        current = fitted[1] if is_first else registry.load()
         before, after = _test_both(current, candidate, new.where(is_test()), label_col)
     if is_first:
         registry.deploy(current, f"first model: {learner}")
