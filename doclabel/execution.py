@@ -8,6 +8,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
@@ -46,13 +47,17 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a small file scan evenly to all cores, ahead of costly work on each row.
+    """Deal a small file scan out to all cores, ahead of costly work on each row.
 
-    With at most one split per core, the largest split would set the pace. A larger scan evens out
-    by itself and is never shuffled.
+    That is done if it has fewer splits than cores, or just as many but one with over twice its
+    share of the rows. A larger scan evens out by itself and is never shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    is_uneven = splits < cores
+    if splits == cores:
+        sizes = [n for _, n in scan.groupBy(F.spark_partition_id()).count().collect()]
+        is_uneven = max(sizes, default=0) > 2 * sum(sizes) / cores
+    return scan.repartition(cores, key) if is_uneven else scan
 
 
 @contextmanager

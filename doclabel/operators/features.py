@@ -97,7 +97,10 @@ def term_rows(df: DataFrame, featurizer: Featurizer, keep: Sequence[str] = ()) -
 def with_bucket(terms: DataFrame, num_features: int) -> DataFrame:
     """Add the ``bucket`` of each non-null ``term``. SQL's ``hash`` would give other buckets."""
     hashed = _hash(terms.withColumn("_alone", F.array("term")), "_alone", num_features, "_hashed")
-    return hashed.select(*terms.columns, F.unwrap_udt("_hashed")["indices"][0].alias("bucket"))
+    # Were the bucket nullable, a join on it would push a null check, and with it the hashing, down
+    # to every single token.
+    bucket = F.coalesce(F.unwrap_udt("_hashed")["indices"][0], F.lit(0))
+    return hashed.select(*terms.columns, bucket.alias("bucket"))
 
 
 def vector_entries(df: DataFrame, vector_col: str, keep: Sequence[str]) -> DataFrame:

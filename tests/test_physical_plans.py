@@ -31,19 +31,13 @@ def as_if_large(spark, no_broadcasts):
 
 @pytest.fixture
 def plan_of(capsys):
-    def physical_plan(df) -> str:
-        df.explain()
+    def physical_plan(df, mode: str = "simple") -> str:
+        df.explain(mode)
         return capsys.readouterr().out
 
     return physical_plan
 
 
-def scanned_columns(df, capsys) -> list[set[str]]:
-    df.explain("formatted")
-    schemas = re.findall(r"ReadSchema: (.*)", capsys.readouterr().out)
-    return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
-
-
 @pytest.mark.parametrize(
     "job",
     [
@@ -82,6 +76,13 @@ def test_a_text_is_lower_cased_split_and_filtered_only_once(spark, data_dir, pla
     assert plan.count("lower(") == plan.count("split(") == plan.count(" INSET ") == 1
 
 
+@pytest.mark.parametrize(
+    "job", [features.hash_collisions, training.top_terms_per_class, training.explain_mistakes]
+)
+def test_single_terms_are_hashed_in_one_place_only(spark, data_dir, plan_of, job):
+    assert plan_of(job(spark, data_dir), "formatted").count("UDF(array(") == 1
+
+
 @pytest.mark.parametrize(
     ("job", "columns"),
     [
@@ -99,8 +100,9 @@ def test_a_text_is_lower_cased_split_and_filtered_only_once(spark, data_dir, pla
         ),
     ],
 )
-def test_each_table_is_read_once_and_only_in_part(spark, data_dir, capsys, job, columns):
-    assert scanned_columns(job(spark, data_dir), capsys) == columns
+def test_each_table_is_read_once_and_only_in_part(spark, data_dir, plan_of, job, columns):
+    schemas = re.findall(r"ReadSchema: (.*)", plan_of(job(spark, data_dir), "formatted"))
+    assert [set(re.findall(r"(\w+):", schema)) for schema in schemas] == columns
 
 
 @pytest.mark.parametrize(

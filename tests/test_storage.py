@@ -135,8 +135,12 @@ def test_parallel_actions_keep_their_order_and_the_callers_properties(spark):
     assert found == [(n, "news") for n in range(4)]
 
 
-def test_only_a_scan_with_few_splits_is_spread(spark):
+def test_only_a_scan_with_few_or_uneven_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(9, numPartitions=1), "id").rdd.getNumPartitions() == cores
-    large = spark.range(9, numPartitions=cores + 1)
+    large = spark.range(1, numPartitions=cores + 1)
+    even = spark.range(10 * cores, numPartitions=cores)
+    lopsided = even.where("id < 10")
     assert spread(large, "id") is large
+    assert spread(even, "id") is even
+    assert (spread(lopsided, "id") is lopsided) == (cores <= 2)
