@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from doclabel.functions.logic import column
 
+# The seed of every split and resample, and the number of lots that keys are dealt into.
 SEED = 42
 LOTS = 10_000
 

@@ -11,6 +11,7 @@ from doclabel.functions.text import any_blank, has_text, shortened
 from doclabel.operators.ordering import first_rows, sort_report
 from doclabel.operators.splits import is_test, is_train
 
+# The characters of a text that a preview shows.
 PREVIEW_LENGTH = 500
 
 

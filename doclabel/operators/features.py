@@ -14,7 +14,9 @@ from doclabel.execution import collect_bounded
 from doclabel.functions.logic import sum_where
 from doclabel.functions.text import combined_text, is_none_of, tokens, without_words
 
+# The usual number of hash buckets.
 NUM_FEATURES = 20_000
+# The longest stop list, which travels with every task.
 MAX_STOP_WORDS = 100_000
 # A made-up bucket that every document is in, so that counting buckets counts documents as well.
 EVERY_DOCUMENT = -1

@@ -17,6 +17,7 @@ from doclabel.operators.audit import shorten_text
 from doclabel.operators.joins import salted_lookup
 from doclabel.operators.ordering import top_per_group
 
+# The characters of a misclassified text that a listing shows.
 EXCERPT_LENGTH = 1000
 
 

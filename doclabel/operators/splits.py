@@ -7,6 +7,7 @@ from doclabel.functions.logic import column
 from doclabel.functions.lots import LOTS, SEED, lot, uniform_draw
 from doclabel.functions.ratios import percentage
 
+# The usual part of all rows that trains; the others test.
 TRAIN_PERCENT = 85
 # The part of the training rows that a parameter search fits on; the others validate.
 FIT_PERCENT = 80

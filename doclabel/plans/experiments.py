@@ -20,6 +20,7 @@ from doclabel.plans import inputs
 from doclabel.sources.outputs import Outputs
 from doclabel.workflows.model_selection import replay_runs
 
+# The values that the experiments try, and the first day on which the forward test no longer trains.
 TRAIN_PERCENTS = (80, 85, 90)
 CURVE_PERCENTS = (10, 20, 40, 70, 100)
 FEATURE_WIDTHS = (5_000, 20_000, 80_000)

@@ -8,6 +8,7 @@ from doclabel.operators.revisions import latest_versions
 from doclabel.sources.folders import Folder
 from doclabel.sources.versions import VersionedTable
 
+# The stored rows are rewritten at this many pending batches, or at this share of their own bytes.
 MAX_PENDING_BATCHES = 64
 MAX_PENDING_SHARE = 0.25
 

@@ -1,5 +1,7 @@
 """The command line, from CSV files of another corpus to predictions for new documents."""
 
+from pathlib import Path
+
 from doclabel.cli import jobs, main
 from doclabel.execution import local_table
 from doclabel.sources.outputs import Outputs
@@ -12,6 +14,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert listed.keys() == jobs().keys()
 
 
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in jobs() if f"`{name}`" not in documented] == []
+
+
 def test_run_prints_and_keeps_its_result(spark, odd_dir, tmp_path, capsys):
     main(["run", "class_weights", odd_dir, "--output-dir", str(tmp_path)])
     assert "center-left" in capsys.readouterr().out

@@ -47,7 +47,7 @@ FIELDS = st.none() | st.text(' ,"\n\t\\#\'aé🙂', min_size=1, max_size=6)
 LINE_ENDS = st.sampled_from(["\n", "\r\n", "\n\n", "\r\n\r\n"])
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(LINE_ENDS, st.tuples(FIELDS, FIELDS, FIELDS)), min_size=30, max_size=30))
 def test_any_records_read_back_exactly_whatever_their_line_ends(spark, tmp_path_factory, lines):
     text = "a,b,c" + "".join(end + csv_record(fields) for end, fields in lines)

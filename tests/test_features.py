@@ -67,12 +67,13 @@ def test_tokens_and_terms(spark, text, tokens, kept):
 
 
 def test_stop_words_may_hold_any_character(spark):
+    # Made up for the test: words that would break out of a carelessly quoted SQL string.
     stop_words = ["it's", "\\", "${env:path}", "');--", "é🙂", ""]
     words = features.tokenize(texts(spark, " ".join([*stop_words, "its"])))
     assert features.remove_stop_words(words, stop_words).first().filtered_words == ["its"]
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(
     st.lists(st.text(" \t\n\x0b\f\r\xa0\x1c\x85aAiİΣé.🙂", max_size=12), min_size=40, max_size=40)
 )

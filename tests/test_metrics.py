@@ -70,7 +70,7 @@ def test_grid_keeps_classes_that_are_never_predicted_never_tested_or_unknown(spa
     )
 
 
-@settings(max_examples=6, deadline=None, database=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(1, 3)), min_size=1, max_size=40))
 def test_metrics_equal_those_of_mllib(spark, pairs):
     predictions = local_table(spark, pairs, "label double, prediction double")
