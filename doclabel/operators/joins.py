@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doclabel.execution import TooLargeError, materialised
 
 SALTS = 1024
-# The most that is broadcast: rows of a narrow lookup table, or bare keys (about 100 MB in memory).
+# The most that is broadcast: rows of a narrow lookup table, or bare keys (a few hundred MB).
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_KEYS = 5_000_000
 

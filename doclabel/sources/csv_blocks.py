@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 
 _BLOCK = ["file", "block"]
 
+# A soundly quoted record: each field is either wholly quoted or free of quotes.
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_SOUND_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+
 
 def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
-    """The raw text of each ``record`` after a file's header, without its final line feed."""
+    """The raw text of each ``record`` after a file's header, without its final line feed.
+
+    One stray quote would shift every later record of its file, so it fails the query.
+    """
     pieces = _pieces(_numbered_lines(spark, path))
     is_whole = F.col("starts") & F.col("ends")
 
@@ -26,8 +33,10 @@ def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
         .agg(_joined("block", "number").alias("text"), F.bool_or("is_header").alias("is_header"))
     )
     records = pieces.where(is_whole).unionByName(mended, allowMissingColumns=True)
-    is_data = ~F.col("is_header") & ~F.col("text").isin("", "\r")
-    return records.where(is_data).select(F.col("text").alias("record"))
+    text = F.col("text")
+    failure = F.raise_error(F.concat(F.lit("broken quoting in "), "file"))
+    checked = F.when(text.rlike(_SOUND_RECORD), text).otherwise(failure)
+    return records.where(~F.col("is_header") & ~text.isin("", "\r")).select(checked.alias("record"))
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:

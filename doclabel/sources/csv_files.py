@@ -51,7 +51,7 @@ def read_csv(
     are ignored and nothing is trimmed. Without a schema, one more pass over the files infers it.
 
     With ``split_files``, many tasks share each file, for about four times the total work. That
-    needs sound quoting: a field that holds a quote must itself be quoted.
+    needs sound quoting, and fails on a field that holds a quote without being quoted itself.
     """
     if schema is None:
         schema = infer_schema(spark, path, split_files)

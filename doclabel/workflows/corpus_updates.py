@@ -21,7 +21,8 @@ def merge_feed(
 
     ``table`` is a working copy of the corpus, which starts from ``original`` on the first merge.
     Its earlier content stays readable until the new one is complete, and merging the same feed
-    again gives the same rows.
+    again gives the same rows. The table keeps no version numbers, so any delivery beats the stored
+    row: pass the whole feed so far, not just its late arrivals.
     """
     stored = original if table.current() is None else table.read()
     deliveries = select_columns(feed, corpus, *version_order)

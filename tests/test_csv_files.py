@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
 from doclabel.execution import default_setting, local_table
@@ -69,6 +70,20 @@ def test_files_that_are_split_anywhere_give_the_same_records(spark, tmp_path, bl
         assert_same_rows(found, records * 2)
 
 
+@pytest.mark.parametrize("body", ['1,5" disk\n2,3" disk\n', '1,"never closed\n2,x\n', '1,"a"b\n'])
+def test_splitting_a_file_with_broken_quoting_fails_and_names_it(spark, tmp_path, body):
+    folder = folder_of(tmp_path, "n,a\n" + body)
+    with pytest.raises(SparkRuntimeException, match="broken quoting in .*0.csv"):
+        csv_files.read_csv(spark, folder, csv_files.text_schema("na"), split_files=True).collect()
+
+
+def test_splitting_takes_a_long_field_full_of_quotes(spark, tmp_path):
+    record = ("1", 'say "no",\n' * 50_000)
+    folder = folder_of(tmp_path, "n,a\n" + csv_record(record))
+    found = csv_files.read_csv(spark, folder, csv_files.text_schema("na"), split_files=True)
+    assert rows_of(found) == [record]
+
+
 @pytest.mark.parametrize(
     ("first", "second", "data_type"),
     [
