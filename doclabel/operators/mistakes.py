@@ -140,13 +140,10 @@ def unanimous_mistakes(
     independent models agree against a label, the label is worth a second look.
     """
     named = decoded.where(F.col(class_col).isNotNull() & F.col("predicted").isNotNull())
-    votes = named.groupBy(id_col, class_col, "predicted", model_col).agg(
-        F.min("confidence").alias("confidence")
-    )
-    documents = votes.groupBy(id_col, class_col).agg(
+    documents = named.groupBy(id_col, class_col).agg(
         F.min("predicted").alias("predicted"),
         (F.min("predicted") == F.max("predicted")).alias("agreed"),
-        F.count("*").alias("n_models"),
+        F.size(F.collect_set(model_col)).alias("n_models"),
         F.min("confidence").alias("lowest_confidence"),
     )
     is_unanimous = F.col("agreed") & (F.col("n_models") >= min_models)

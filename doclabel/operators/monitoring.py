@@ -69,33 +69,34 @@ def paired_comparison(predictions: DataFrame, model_col: str, id_col: str) -> Da
     """Compare each two models, ``model_a`` < ``model_b``, on the documents that both scored.
 
     A model has a document right if none of its labelled rows for it is a mistake. Predictions are
-    never joined to each other. Each document is reduced to its pattern, the list of which models
-    had it right or wrong, and only the distinct patterns are read off as pairs of models.
+    never joined to each other. However often a document was logged, it is reduced to a pattern: the
+    models that scored it and those that missed it. Only the distinct patterns, whose number the
+    models bound, are read off as pairs.
     """
-    verdicts = (
-        predictions.where(F.col("label").isNotNull())
-        .groupBy(id_col, F.col(model_col).alias("model"))
-        .agg(F.every(~is_mistake()).alias("right"))
-    )
+    model = F.col(model_col)
     patterns = (
-        verdicts.groupBy(id_col)
-        .agg(F.sort_array(F.collect_list(F.struct("model", "right"))).alias("pattern"))
-        .groupBy("pattern")
+        predictions.where(F.col("label").isNotNull())
+        .groupBy(id_col)
+        .agg(
+            F.sort_array(F.collect_set(model)).alias("scored_by"),
+            F.sort_array(F.collect_set(F.when(is_mistake(), model))).alias("missed_by"),
+        )
+        .groupBy("scored_by", "missed_by")
         .agg(F.count("*").alias("documents"))
     )
-    firsts = patterns.select("*", F.posexplode("pattern").alias("at", "a"))
-    later = F.slice("pattern", F.col("at") + 2, F.size("pattern"))
-    pairs = firsts.select("documents", "a", F.explode(later).alias("b"))
+    firsts = patterns.select("*", F.posexplode("scored_by").alias("at", "model_a"))
+    later = F.slice("scored_by", F.col("at") + 2, F.size("scored_by"))
+    pairs = firsts.select("*", F.explode(later).alias("model_b"))
 
-    a_right, b_right = F.col("a.right"), F.col("b.right")
+    a_right = ~F.array_contains("missed_by", F.col("model_a"))
+    b_right = ~F.array_contains("missed_by", F.col("model_b"))
     outcomes = {
         "both_right": a_right & b_right,
         "only_a_right": a_right & ~b_right,
         "only_b_right": ~a_right & b_right,
         "both_wrong": ~a_right & ~b_right,
     }
-    models = [F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")]
-    totals = pairs.groupBy(*models).agg(
+    totals = pairs.groupBy("model_a", "model_b").agg(
         F.sum("documents").alias("n_shared"),
         *[sum_where("documents", outcome).alias(name) for name, outcome in outcomes.items()],
     )
