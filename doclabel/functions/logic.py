@@ -1,7 +1,7 @@
 """Small general-purpose expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -26,3 +26,16 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def sum_where(value: Column | str, condition: Column) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``condition``, or 0 if none does."""
     return F.sum(F.when(condition, column(value)).otherwise(0))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it.
+
+    Without this, an expression inside an array function's lambda is computed for every element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def whole_quotient(dividend: Column | str, divisor: Column | int) -> Column:
+    """Integer division, which unlike ``/`` is exact for any size of number."""
+    return F.call_function("div", column(dividend), F.lit(divisor))

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,7 +40,14 @@ class Folder:
 
     def touch(self, name: str) -> None:
         """Create an empty file in the folder."""
-        self._files.create((self / name)._location, False).close()
+        self.write(name, b"")
+
+    def write(self, name: str, content: bytes) -> str:
+        """Create a file in the folder, and return its path."""
+        file = self / name
+        with closing(self._files.create(file._location, False)) as stream:
+            stream.write(content)
+        return file.path
 
     def new_child(self, name: str) -> "Folder":
         """Claim a subfolder that does not exist yet. Only such a folder can be removed again."""
