@@ -1,63 +1,51 @@
 """Encoding with a byte-level BPE of the ``tokenizers`` library, each distinct word only once."""
 
+import codecs
 import json
+import string
+import unicodedata
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from doclabel.llm.word_cache import ID_TYPE, SPACE, WordCache
+from doclabel.llm.word_cache import AHEAD, BETWEEN, NOWHERE, WordCache, pack_ids
 
+SPACE = ord(" ")
 # The first bytes of all white space beyond ASCII, in UTF-8.
-WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-WORDS_PER_CALL = 2048
+WIDE_SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
 
 
 class TextEncoder:
     """Gives the ids of the library's ``encode(text, add_special_tokens=False)``.
 
-    The usual byte-level split always starts a new token at a space that is followed by a visible
-    character, so texts are cut there. With any other kind of tokenizer they are passed on whole.
+    The usual byte-level split always starts anew at a space before a visible character, and at
+    punctuation after a letter, so texts are cut there. It never splits a run of letters, so those
+    go straight to the library's model. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_word = _word_starts(json.loads(definition))
-        self._openings = {bytes([SPACE, byte]) for byte in np.flatnonzero(self._starts_word)}
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[number] = len(token.content.encode())
-        self._words = WordCache(self._find_cuts, self._encode_words)
+        self._model = self._tokenizer.model
+        self._alphabet = _alphabet()
+        cuts = _cuts(json.loads(definition))
+        self._letters = _settled_letters() if cuts.any() else frozenset()
+        self._words = WordCache(cuts, self._encode_word)
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text."""
         return self._words.encode(texts)
 
-    def _find_cuts(self, content: np.ndarray) -> np.ndarray:
-        return (content == SPACE) & np.roll(self._starts_word[content], -1)
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Words that begin at a cut are strung together, since each call to the library is dear."""
-        inner = [word for word in words if word[:2] in self._openings]
-        packed = {}
-        for first in range(0, len(inner), WORDS_PER_CALL):
-            some = inner[first : first + WORDS_PER_CALL]
-            ids = self._ids(b"".join(some))
-            word_ends = np.cumsum([0, *map(len, some)])
-            bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-            content, bounds = ids.tobytes(), (bounds * ID_TYPE.itemsize).tolist()
-            packed.update(zip(some, [content[start:end] for start, end in pairwise(bounds)]))
-        return [packed.get(word) or self._ids(word).tobytes() for word in words]
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._letters and self._letters.issuperset(text.removeprefix(" ")):
+            tokens = self._model.tokenize(codecs.charmap_decode(word, "strict", self._alphabet)[0])
+            return pack_ids([token.id for token in tokens])
+        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 @lru_cache(maxsize=1)
@@ -66,18 +54,35 @@ def text_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def _word_starts(settings: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut at a space that it follows."""
+def _cuts(settings: dict) -> np.ndarray:
+    """For each two bytes, where they allow a cut."""
     splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-    is_plain = (
+    is_usual = (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not settings["model"].get("continuing_subword_prefix")
-        and not settings["model"].get("end_of_word_suffix")
-        and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added)
+        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
     )
-    starts = (np.arange(256) > SPACE) & bool(is_plain)
-    starts[[*WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return starts
+    cuts = np.full((256, 256), NOWHERE, np.uint8)
+    if is_usual:
+        cuts[SPACE, list(set(range(SPACE + 1, 256)) - WIDE_SPACE_LEADS)] = AHEAD
+        letters, marks = (list(s.encode()) for s in (string.ascii_letters, string.punctuation))
+        cuts[np.ix_(letters, marks)] = BETWEEN
+        for token in added:
+            spaced = [SPACE, *token["content"].encode()]
+            cuts[spaced[:-1], spaced[1:]] = NOWHERE
+    return cuts
+
+
+def _alphabet() -> str:
+    """The character for each byte: itself if it is printable, or else the next spare one."""
+    characters = set(ByteLevel.alphabet())
+    spare = iter(sorted(character for character in characters if ord(character) > 255))
+    return "".join(chr(byte) if chr(byte) in characters else next(spare) for byte in range(256))
+
+
+def _settled_letters() -> frozenset[str]:
+    """The letters that Unicode 3.2 had already, on which Python and the library cannot differ."""
+    letters = filter(str.isalpha, map(chr, range(0x10000)))
+    return frozenset(c for c in letters if unicodedata.ucd_3_2_0.category(c).startswith("L"))

@@ -4,9 +4,10 @@ The ids are those of the ``sentencepiece`` library, which is used only to read t
 Pieces are found by `BacktrackingSplitter`.
 """
 
-import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,12 @@ from sentencepiece import SentencePieceProcessor
 from doclabel.functions.logic import named
 from doclabel.llm.backtracking import BacktrackingSplitter
 from doclabel.llm.documents import text_of
-from doclabel.llm.word_cache import ID_TYPE, SPACE, WordCache, tokenizer_file
+from doclabel.llm.word_cache import BETWEEN, NOWHERE, WordCache, pack_ids, tokenizer_file
 from doclabel.llm.workers import extended_schema, map_batches
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+CONTINUATION_BYTES = slice(0x80, 0xC0)
 # Text that a model changes if it folds characters or white space, or has no byte fallback.
 NORMALISER_PROBE = " A  \N{LATIN SMALL LIGATURE FI}ne\t\N{FULLWIDTH DIGIT ONE} \U0010fffd\n "
 # Python's stand-ins for bytes that are not UTF-8. The library gives one U+FFFD for each.
@@ -108,14 +110,13 @@ class PieceCodec:
     def __init__(self, model: PieceModel):
         ids = {model.surfaces[token].decode(): token for token, _ in model.piece_scores}
         scores = {model.surfaces[token].decode(): score for token, score in model.piece_scores}
-        self._packed = {piece: ID_TYPE.type(token).tobytes() for piece, token in ids.items()}
-        self._byte_ids = np.array(model.byte_ids, ID_TYPE)
+        self._packed = {piece: pack_ids([token]) for piece, token in ids.items()}
+        self._byte_ids = model.byte_ids
         self._surfaces = pa.array(model.surfaces, pa.large_binary())
         self._is_silent = np.array([not surface for surface in model.surfaces])
         self._spaced = {token for piece, token in ids.items() if piece.startswith(" ")}
         self._splitter = BacktrackingSplitter(scores)
-        self._pieces_span_words = any(re.search("[^ ] ", piece) for piece in ids)
-        self._words = WordCache(self._find_cuts, lambda words: list(map(self._encode_word, words)))
+        self._words = WordCache(_cuts(ids), self._encode_word)
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text."""
@@ -131,16 +132,12 @@ class PieceCodec:
         text = "".join(_from_utf8(run.buffers()[2].to_pybytes()) for run in runs)
         return text[1:] if text and ids[is_silent.argmin()] in self._spaced else text
 
-    def _find_cuts(self, content: np.ndarray) -> np.ndarray:
-        is_space = content == SPACE
-        return is_space & ~np.roll(is_space, 1) & (not self._pieces_span_words)
-
     def _encode_word(self, word: bytes) -> bytes:
         pieces = self._splitter.split(_from_utf8(word))
         return b"".join([self._packed.get(piece) or self._fall_back(piece) for piece in pieces])
 
     def _fall_back(self, character: str) -> bytes:
-        return self._byte_ids[list(character.encode())].tobytes()
+        return pack_ids([self._byte_ids[byte] for byte in character.encode()])
 
 
 @lru_cache(maxsize=1)
@@ -148,6 +145,15 @@ def _codec(model: PieceModel) -> PieceCodec:
     return PieceCodec(model)
 
 
+def _cuts(pieces: Iterable[str]) -> np.ndarray:
+    """No merge joins two characters whose adjacent bytes stand side by side in no piece."""
+    cuts = np.full((256, 256), BETWEEN, np.uint8)
+    cuts[:, CONTINUATION_BYTES] = NOWHERE
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        cuts[pair] = NOWHERE
+    return cuts
+
+
 def _from_utf8(content: bytes) -> str:
     try:
         return content.decode()

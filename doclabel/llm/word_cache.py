@@ -1,16 +1,16 @@
 """Encoding texts word by word, so that a tokenizer sees each distinct word once."""
 
 import os
+from array import array
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-CACHE_BYTES = 96 << 20
-# What Python needs for a dictionary entry of two byte strings, besides their content.
-ENTRY_BYTES = 140
+CACHE_BYTES = 40 << 20
 ID_TYPE = np.dtype("int32")
-SPACE = ord(" ")
+# Where two adjacent bytes allow a cut.
+NOWHERE, BETWEEN, AHEAD = range(3)
 
 
 def tokenizer_file(path: str | None, default_name: str) -> str:
@@ -22,48 +22,53 @@ def tokenizer_file(path: str | None, default_name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], default_name)
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    """The ids as values of `ID_TYPE`."""
+    return array(ID_TYPE.char, ids).tobytes()
+
+
 class WordCache:
     """Cuts UTF-8 texts where no token can cross, and remembers the ids of the words between.
 
-    ``find_cuts`` marks the bytes ahead of which a text may be cut. ``encode_words`` gives each
-    word's ids, packed as `ID_TYPE`. The memory is emptied when it outgrows `CACHE_BYTES`.
+    ``cuts[a, b]`` tells whether the bytes a and b allow a cut `BETWEEN` them or `AHEAD` of both.
+    ``encode_word`` gives a word's `pack_ids`. When the memory outgrows `CACHE_BYTES`, its later
+    half is forgotten, since frequent words turn up early.
     """
 
-    def __init__(
-        self,
-        find_cuts: Callable[[np.ndarray], np.ndarray],
-        encode_words: Callable[[list[bytes]], list[bytes]],
-    ):
-        self._find_cuts, self._encode_words = find_cuts, encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+    def __init__(self, cuts: np.ndarray, encode_word: Callable[[bytes], bytes]):
+        self._cuts, self._encode_word = cuts.ravel(), encode_word
+        self._words = self._packed = pa.array([], pa.large_binary())
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         """The ids of each text."""
         content = b"".join(texts)
         text_bounds = np.cumsum([0, *map(len, texts)])
-        is_cut = np.append(self._find_cuts(np.frombuffer(content, np.uint8)), True)
-        # A text's last byte may have been marked because of the text that happens to follow.
+        values = np.frombuffer(content, np.uint8).astype(np.uint16)
+        allowed = self._cuts[values[:-1] << 8 | values[1:]]
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[:-2] = allowed == AHEAD
+        # A text's last byte forms no pair with the text that happens to follow.
         is_cut[text_bounds - 1] = False
+        is_cut[1:-1] |= allowed == BETWEEN
         is_cut[text_bounds] = True
         word_bounds = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(word_bounds), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.large_binary(), len(word_bounds) - 1, buffers)
 
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._look_up(distinct), pa.large_binary()).take(coded.indices)
-
-        _, offsets, ids = packed.buffers()
+        _, offsets, ids = self._look_up(words).buffers()
         bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(word_bounds, text_bounds)]
         bounds //= ID_TYPE.itemsize
         return pa.ListArray.from_arrays(bounds, np.frombuffer(ids, ID_TYPE, bounds[-1]))
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._bytes > CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        encoded = self._encode_words(new)
-        self._known.update(zip(new, encoded))
-        self._bytes += ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        return list(map(self._known.__getitem__, words))
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Each word's packed ids. A dictionary lists words as they first occur, so new ones last."""
+        n_known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new = coded.dictionary[n_known:].to_numpy(zero_copy_only=False)
+        encoded = pa.array(list(map(self._encode_word, new)), pa.large_binary())
+        self._words, self._packed = coded.dictionary, pa.concat_arrays([self._packed, encoded])
+        found = self._packed.take(coded.indices[n_known:])
+        while self._words.nbytes + self._packed.nbytes > CACHE_BYTES:
+            half = len(self._words) // 2
+            self._words, self._packed = self._words[:half], self._packed[:half]
+        return found

@@ -20,7 +20,7 @@ from doclabel.llm.token_files import (
 from tests.llm.corpora import documents, id_order, odd_rows, plan_of, prose, sample_texts
 from tests.support import assert_same_rows
 
-FRAGMENTS = [" ", " ", "\n", "\xa0", "\N{EM SPACE}", "'s", "'", "the", "é", "12", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\xa0\N{EM SPACE}'.|é語", "'s", "'l", "the", "12", "<|endoftext|>"]
 ROWS = odd_rows() + [(100 + n, prose(n, 40)) for n in range(1500)]
 
 
