@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import TypeVar
 
 import pyarrow as pa
@@ -19,6 +20,17 @@ class TooLargeError(ValueError):
     """Data that has to fit on one machine, such as a model, is over its size limit."""
 
 
+@dataclass(frozen=True)
+class Limit:
+    """A size that the caller of any job can change, through the session's ``setting``."""
+
+    setting: str
+    default: int
+
+    def of(self, df: DataFrame) -> int:
+        return int(df.sparkSession.conf.get(self.setting, str(self.default)))
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch every row of ``df``, or raise `TooLargeError` if it has more than ``max_rows``."""
     table = df.limit(max_rows + 1).toArrow()

@@ -16,16 +16,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doclabel.execution import TooLargeError, cached, collect_bounded
+from doclabel.execution import Limit, TooLargeError, cached, collect_bounded
 from doclabel.functions.logic import any_of
 from doclabel.operators.features import EVERY_DOCUMENT, Featurizer, hashed_tf
 
 # The most classes times buckets that a model may have, since every task holds a copy of it.
-MAX_MODEL_CELLS = 10_000_000
+MAX_MODEL_CELLS = Limit("spark.doclabel.maxModelCells", 10_000_000)
 # The sets that a row belongs to are the bits of one 64-bit integer.
-MAX_SELECTIONS = 63
+SELECTIONS_PER_PASS = 63
 # Below this many vector entries, a task of an iterative solver costs more to start than to run.
-ENTRIES_PER_TASK = 1_000_000
+ENTRIES_PER_TASK = Limit("spark.doclabel.entriesPerTask", 1_000_000)
 # Every running solver caches its own copy of the vectors. Between the fewest and the most fits at
 # once, their number is what keeps all copies within this many entries.
 ENTRIES_PER_CORE = 15_000_000
@@ -75,7 +75,7 @@ class TrainingSet:
     @property
     def useful_tasks(self) -> int:
         """The most tasks among which one pass over the vectors is worth dividing."""
-        return max(1, math.ceil(self.doc_freq.sum() / ENTRIES_PER_TASK))
+        return max(1, math.ceil(self.doc_freq.sum() / ENTRIES_PER_TASK.of(self.rows)))
 
     @property
     def parallel_fits(self) -> int:
@@ -109,19 +109,36 @@ def training_set(
 def summarise(
     hashed: DataFrame, label_col: str, selections: Sequence[Selection]
 ) -> list[TrainingSet]:
-    """The training set of each selection from rows that are already hashed, in one pass."""
-    if len(selections) > MAX_SELECTIONS:
-        raise ValueError(f"one pass serves at most {MAX_SELECTIONS} training sets")
-    counts = _count_cells(hashed, label_col, selections)
-    cells = collect_bounded(counts, MAX_MODEL_CELLS, "the table of classes and buckets").to_pandas()
+    """The training set of each selection from rows that are already hashed.
+
+    One pass serves `SELECTIONS_PER_PASS` sets. `MAX_MODEL_CELLS` holds for each set on its own.
+    """
     sets = []
-    for bit, selection in enumerate(selections):
-        own_cells = cells[(cells["sets"] & (1 << bit)) != 0]
-        own_rows = hashed.where(selection.condition)
-        sets.append(_assemble(own_cells, own_rows, label_col, selection.featurizer))
+    for first in range(0, len(selections), SELECTIONS_PER_PASS):
+        some = selections[first : first + SELECTIONS_PER_PASS]
+        each_ones_cells = _fetch_cells(_count_cells(hashed, label_col, some), len(some))
+        for cells, selection in zip(each_ones_cells, some, strict=True):
+            own_rows = hashed.where(selection.condition)
+            sets.append(_assemble(cells, own_rows, label_col, selection.featurizer))
     return sets
 
 
+def _fetch_cells(counts: DataFrame, n_sets: int) -> Iterator[pd.DataFrame]:
+    """Each set's counts. They are fetched together if they take no more room than a model."""
+    limit, what = MAX_MODEL_CELLS.of(counts), f"the table of counts ({MAX_MODEL_CELLS.setting})"
+    try:
+        cells = collect_bounded(counts, limit, what).to_pandas()
+    except TooLargeError:
+        with cached(counts):
+            for bit in range(n_sets):
+                own = counts.where(F.bit_get("sets", F.lit(bit)) == 1).groupBy("label", "bucket")
+                sums = own.agg(*(F.sum(name).alias(name) for name in ("terms", "documents")))
+                # Besides its cells, a model has a row of totals for each class.
+                yield collect_bounded(sums, 2 * limit, what).to_pandas()
+    else:
+        yield from (cells[(cells["sets"] & (1 << bit)) != 0] for bit in range(n_sets))
+
+
 def _count_cells(hashed: DataFrame, label_col: str, selections: Sequence[Selection]) -> DataFrame:
     """Terms and documents per class, bucket and combination of ``sets`` that a row is in."""
     membership: dict[Featurizer, Column] = {}
@@ -152,8 +169,9 @@ def _assemble(
     sizes = cells[is_total].groupby("label")["documents"].sum().to_dict()
     labels = tuple(sorted(sizes, key=lambda label: (-sizes[label], label)))
     shape = (len(labels), featurizer.num_features)
-    if math.prod(shape) > MAX_MODEL_CELLS:
-        raise TooLargeError(f"a model of {shape[0]:,} classes by {shape[1]:,} buckets is too large")
+    if math.prod(shape) > MAX_MODEL_CELLS.of(rows):
+        size = f"{shape[0]:,} classes by {shape[1]:,} buckets"
+        raise TooLargeError(f"a model of {size} is over {MAX_MODEL_CELLS.setting}")
 
     entries = cells[~is_total]
     at = (pd.Index(labels).get_indexer(entries["label"]), entries["bucket"].to_numpy())

@@ -10,14 +10,14 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doclabel.execution import collect_bounded
+from doclabel.execution import Limit, collect_bounded
 from doclabel.functions.logic import sum_where
 from doclabel.functions.text import combined_text, is_none_of, tokens, without_words
 
 # The usual number of hash buckets.
 NUM_FEATURES = 20_000
 # The longest stop list, which travels with every task.
-MAX_STOP_WORDS = 100_000
+MAX_STOP_WORDS = Limit("spark.doclabel.maxStopWords", 100_000)
 # A made-up bucket that every document is in, so that counting buckets counts documents as well.
 EVERY_DOCUMENT = -1
 
@@ -52,7 +52,8 @@ def english_stop_words() -> tuple[str, ...]:
 def stop_word_list(words: DataFrame, word_col: str = "word") -> tuple[str, ...]:
     """The words of a stop-word table, in lower case, for a `Featurizer`."""
     lowered = words.select(F.lower(word_col).alias("word")).dropna()
-    listed = collect_bounded(lowered, MAX_STOP_WORDS, "the stop-word list")
+    what = f"the stop-word list ({MAX_STOP_WORDS.setting})"
+    listed = collect_bounded(lowered, MAX_STOP_WORDS.of(words), what)
     return tuple(sorted(set(listed["word"].to_pylist())))
 
 

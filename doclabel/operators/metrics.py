@@ -9,13 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doclabel.execution import materialised
+from doclabel.execution import TooLargeError, materialised
 from doclabel.functions.logic import sum_where
-from doclabel.functions.predictions import class_position, string_array
+from doclabel.functions.predictions import class_position, position_in, string_array
 from doclabel.functions.ratios import share
+from doclabel.sources.outputs import Outputs
 
 METRICS = ("accuracy", "f1", "weighted_precision", "weighted_recall")
-MAX_COMPUTED_CELLS = 1_000_000
+# Confusion counts of more rows are kept in the shared folder instead of in memory.
+MAX_LOCAL_CELLS = 1_000_000
 
 
 def confusion_counts(
@@ -31,8 +33,11 @@ def confusion_counts(
 
 
 def computed_counts(counts: DataFrame) -> DataFrame:
-    """Compute a few models' confusion counts now, so that each report on them is one small task."""
-    return materialised(counts, MAX_COMPUTED_CELLS, "the confusion table").coalesce(1)
+    """Compute confusion counts now, so that no report on them scores the rows again."""
+    try:
+        return materialised(counts, MAX_LOCAL_CELLS, "the confusion table").coalesce(1)
+    except TooLargeError:
+        return Outputs(counts.sparkSession).publish("confusion_counts", counts)
 
 
 def per_class_metrics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -122,3 +127,14 @@ def confusion_grid(counts: DataFrame, class_names: Sequence[str]) -> DataFrame:
     )
     cells = counts.where(F.col("prediction").isNotNull()).unionByName(zeros)
     return cells.groupBy("label", "prediction").agg(F.sum("n").alias("n"))
+
+
+def confusion_table(grid: DataFrame, class_names: Sequence[str]) -> DataFrame:
+    """A `confusion_grid` for reading: a row per true class and a column per predicted one.
+
+    Both are in the order of ``class_names``. Labels that the model does not know come last.
+    """
+    cells = [sum_where("n", F.col("prediction") == name) for name in class_names]
+    order = position_in(class_names, "label").asc_nulls_last()
+    rows = grid.groupBy("label").agg(*cells, F.sum("n")).orderBy(order, "label")
+    return rows.toDF("true class", *class_names, "all")

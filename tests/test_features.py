@@ -124,7 +124,7 @@ def test_idf_equals_that_of_mllib(spark, odd_dir):
 
 
 def test_an_endless_stop_word_table_is_refused(spark):
-    words = spark.range(features.MAX_STOP_WORDS + 1).select(F.hex("id").alias("word"))
+    words = spark.range(features.MAX_STOP_WORDS.default + 1).select(F.hex("id").alias("word"))
     with pytest.raises(TooLargeError):
         features.stop_word_list(words)
 
