@@ -23,26 +23,23 @@ def merge_revisions(stored: DataFrame, revisions: DataFrame, corpus: Corpus) ->
     """Upsert ``revisions``, at most one per id, into the working columns of a ``stored`` corpus.
 
     A revision replaces the whole document, except that one without a label keeps the stored
-    label. ``outcome`` tells how a row relates to the corpus before its first merge: ``kept``,
-    ``updated`` or ``inserted``. It is carried over, so merging the same revisions again changes
-    nothing.
+    label. ``outcome`` tells what became of a row: ``kept``, ``updated`` or ``inserted``.
 
     Stored texts meet the revisions only as a list of the ids to leave out. While that list can be
-    broadcast, as for a day's corrections, the corpus is copied without a shuffle.
+    broadcast, the corpus is read without a shuffle.
     """
     id_col, label_col = corpus.id_col, corpus.label_col
-    so_far = F.col("outcome") if "outcome" in stored.columns else F.lit("kept")
-    before = stored.select(*corpus.columns, so_far.alias("outcome"))
+    before = stored.select(*corpus.columns, F.lit("kept").alias("outcome"))
 
     replaced_ids = before.select(id_col).join(revisions, id_col, "left_semi")
     untouched = before.join(broadcast_if_few(replaced_ids), id_col, "left_anti")
 
-    earlier = before.select(id_col, F.struct(label_col, "outcome").alias("_old"))
+    earlier = before.select(id_col, F.struct(label_col).alias("_old"))
     old = F.col("_old")
     revised = revisions.join(earlier, id_col, "left").withColumns(
         {
             label_col: F.coalesce(label_col, old[label_col]),
-            "outcome": F.when(old["outcome"] != "inserted", "updated").otherwise("inserted"),
+            "outcome": F.when(old.isNull(), "inserted").otherwise("updated"),
         }
     )
     return untouched.unionByName(revised.select(*before.columns))

@@ -14,7 +14,7 @@ from doclabel.operators.splits import is_test
 from doclabel.plans import inputs
 from doclabel.sources.outputs import Outputs
 from doclabel.sources.tables import read_table
-from doclabel.workflows.corpus_updates import merge_feed
+from doclabel.workflows.corpus_updates import WorkingCorpus
 from doclabel.workflows.evaluation import evaluate_model, holdout_error_report
 from doclabel.workflows.retraining import retrain
 from doclabel.workflows.scoring import propose_labels, score_new_deliveries
@@ -100,9 +100,11 @@ def merge_feed_into_articles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The corpus with the feed's new and revised articles, kept as the output's ``articles``."""
-    table = Outputs(spark, output_dir).table("articles")
-    feed = read_table(spark, data_dir, "article_feed")
-    return merge_feed(table, inputs.articles(spark, data_dir), feed, ARTICLES, VERSION_ORDER)
+    path = Outputs(spark, output_dir).path("articles")
+    articles = WorkingCorpus(spark, path, ARTICLES, VERSION_ORDER)
+    articles.start_from(inputs.articles(spark, data_dir))
+    articles.merge(read_table(spark, data_dir, "article_feed"))
+    return articles.read()
 
 
 def _error_report(spark: SparkSession, data_dir: str, table: str, corpus: Corpus) -> DataFrame:

@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from doclabel.operators.joins import MAX_BROADCAST_KEYS
 from doclabel.operators.revisions import latest_versions
 from doclabel.sources.folders import Folder
 from doclabel.sources.versions import VersionedTable
@@ -37,8 +39,16 @@ class UpsertTable:
             self._stored.discard_before(previous)
             self._changes.discard_before(previous + 1)
 
-    def read(self) -> DataFrame:
-        """The current rows. Only those with pending changes go through the comparison."""
+    def exists(self) -> bool:
+        """Whether anything was upserted yet."""
+        return self._changes.current() is not None
+
+    def read(self, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+        """The current rows.
+
+        If the pending changes are few enough to broadcast their keys, only the stored rows that
+        they touch are shuffled. Otherwise all are, once.
+        """
         version = self._stored.current()
         pending = [folder.path for folder in self._pending(version)]
         if version is None:
@@ -50,8 +60,12 @@ class UpsertTable:
         if not pending:
             return stored
         changes = self.spark.read.schema(stored.schema).parquet(*pending)
-        touched = stored.join(changes, self.key, "left_semi")
-        untouched = stored.join(changes, self.key, "left_anti")
+        if changes.count() > max_broadcast_keys:
+            return self._latest(stored.unionByName(changes))
+        keys = F.broadcast(changes.select(F.col(self.key).alias("_changed")))
+        is_changed = F.col(self.key).eqNullSafe(F.col("_changed"))
+        touched = stored.join(keys, is_changed, "left_semi")
+        untouched = stored.join(keys, is_changed, "left_anti")
         return untouched.unionByName(self._latest(touched.unionByName(changes)))
 
     def _latest(self, rows: DataFrame) -> DataFrame:

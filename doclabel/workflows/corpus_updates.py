@@ -2,29 +2,57 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doclabel.corpus import Corpus
+from doclabel.operators.joins import broadcast_if_few
 from doclabel.operators.prepare import select_columns
-from doclabel.operators.revisions import latest_versions, merge_revisions
+from doclabel.operators.revisions import merge_revisions
 from doclabel.sources.versions import VersionedTable
+from doclabel.streaming.upserts import UpsertTable
 
 
-def merge_feed(
-    table: VersionedTable,
-    original: DataFrame,
-    feed: DataFrame,
-    corpus: Corpus,
-    version_order: Sequence[str],
-) -> DataFrame:
-    """Upsert each document's latest delivery into ``table``, and return the table's new content.
+class WorkingCorpus:
+    """A copy of a corpus's working columns, into which feeds are upserted.
 
-    ``table`` is a working copy of the corpus, which starts from ``original`` on the first merge.
-    Its earlier content stays readable until the new one is complete, and merging the same feed
-    again gives the same rows. The table keeps no version numbers, so any delivery beats the stored
-    row: pass the whole feed so far, not just its late arrivals.
+    The original rows are written once. Beside them lies each document's latest delivery with its
+    ``version_order`` columns, and reading puts the two together. A merge thus writes only what is
+    new, and deliveries may come in any order, in any parts and any number of times.
     """
-    stored = original if table.current() is None else table.read()
-    deliveries = select_columns(feed, corpus, *version_order)
-    latest = latest_versions(deliveries, [corpus.id_col], version_order)
-    return table.publish(merge_revisions(stored, latest, corpus))
+
+    def __init__(
+        self, spark: SparkSession, path: str, corpus: Corpus, version_order: Sequence[str]
+    ):
+        self.corpus, self.version_order = corpus, version_order
+        self._original = VersionedTable(spark, f"{path}/original")
+        self._revisions = UpsertTable(spark, f"{path}/revisions", corpus.id_col, version_order)
+
+    def start_from(self, original: DataFrame) -> None:
+        """Copy the original rows, unless that was done before."""
+        if self._original.current() is None:
+            self._original.publish(select_columns(original, self.corpus))
+
+    def merge(self, feed: DataFrame) -> None:
+        """Upsert a feed. Until that is complete, `read` gives the earlier content."""
+        id_col, version = self.corpus.id_col, F.struct(*self.version_order)
+        deliveries = select_columns(feed, self.corpus, *self.version_order)
+        if self._revisions.exists():
+            held = self._revisions.read().select(id_col, version.alias("held"))
+            revised = (
+                deliveries.groupBy(id_col)
+                .agg(F.max(version).alias("offered"))
+                .join(held, id_col, "left")
+                .where(F.col("held").isNull() | (F.col("offered") > F.col("held")))
+                .select(id_col)
+            )
+            if revised.isEmpty():
+                return
+            deliveries = deliveries.join(broadcast_if_few(revised), id_col, "left_semi")
+        self._revisions.upsert(deliveries)
+
+    def read(self) -> DataFrame:
+        """The current documents, each with its ``outcome``; see `merge_revisions`."""
+        original = self._original.read()
+        revisions = self._revisions.read() if self._revisions.exists() else original.limit(0)
+        return merge_revisions(original, revisions, self.corpus)

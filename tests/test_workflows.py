@@ -264,7 +264,14 @@ def test_merging_a_feed_again_gives_the_same_table(spark, odd_dir, tmp_path):
     for _ in range(2):
         merged = production.merge_feed_into_articles(spark, odd_dir, tmp_path)
         assert_matches_sql(merged, odd_dir, production_sql.MERGE_FEED_INTO_ARTICLES)
-    assert Outputs(spark, tmp_path).table("articles").committed() == [1, 2]
+    assert len(list(tmp_path.rglob("_COMMITTED"))) == 2
+
+
+def test_feed_scores_beat_guessing(spark, data_dir):
+    scores = production.score_feed_with_saved_model(spark, data_dir)
+    labels = read_table(spark, data_dir, "article_feed").where(IS_KNOWN)
+    scored = scores.join(labels.select("delivery_id", "leaning").distinct(), "delivery_id")
+    assert f1_of(scored) > majority_f1(row.leaning for row in scored.collect()) + MARGIN
 
 
 def test_retraining_learns_from_the_new_articles_and_records_its_choice(spark, data_root, tmp_path):
@@ -328,7 +335,7 @@ def test_the_model_in_use_outlasts_a_stop_and_a_tie(spark, odd_dir, tmp_path, mo
     assert registry.version_in_use() == promoted != first
 
 
-def test_replay_ranks_nine_models_that_beat_guessing(spark, data_dir, good_f1):
+def test_replay_ranks_nine_models_that_beat_guessing(spark, data_dir):
     log = experiments.replay_development_runs(spark, data_dir)
     bayes = log.where("model = 'naive_bayes'").drop("run", "model", "place")
     assert_matches_sql(bayes, data_dir, experiments_sql.SWEEP_SPLIT_RATIOS)
@@ -336,7 +343,10 @@ def test_replay_ranks_nine_models_that_beat_guessing(spark, data_dir, good_f1):
     assert [row.place for row in ranked] == list(range(1, 10))
     logistic = {row.run: row.train_percent for row in ranked if row.model == "logistic"}
     assert logistic == {1: 80, 2: 85, 3: 90, 4: 85, 5: 90, 6: 85}
-    assert min(row.f1 for row in ranked if row.train_percent == 85) > good_f1
+    labels = run_sql(data_dir, f"WITH {ARTICLE_ROWS} SELECT article_id, leaning FROM labelled")[1]
+    for row in ranked:
+        tested = [leaning for key, leaning in labels if lot_of(key) >= 100 * row.train_percent]
+        assert row.f1 > majority_f1(tested) + MARGIN
 
 
 def test_replayed_logistic_runs_equal_their_single_jobs_on_awkward_rows(spark, odd_dir):
