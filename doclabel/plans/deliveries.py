@@ -23,12 +23,6 @@ def read_multiline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_csv(spark, folder, ARTICLE_SCHEMA)
 
 
-def read_csv_in_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same typed rows, read so that even one huge delivery is shared among many tasks."""
-    folder = _unpack(spark, data_dir, new_shared_folder(spark, "csv").path)
-    return csv_files.read_csv(spark, folder, ARTICLE_SCHEMA, split_files=True)
-
-
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and types of the delivered columns, as found from the files alone."""
     with scratch_folder(spark, "csv") as folder:
@@ -64,10 +58,11 @@ def ingest_csv_validated(
     archive = read_table(spark, data_dir, "article_files")
     with listing_per_core(spark):
         inbox, folder = _deliver_new_files(archive, outputs), outputs.path("ingested")
-        job = ingest.ingest_validated(spark, inbox, folder, ARTICLE_SCHEMA, ARTICLES, LEANINGS)
+        files = inbox.files()
+        job = ingest.ingest_validated(spark, files, folder, ARTICLE_SCHEMA, ARTICLES, LEANINGS)
         counts = ingest.verdict_counts(job.result())
-    file_id = archives.unpacked_id(csv_files.FILE_PATH, "file_id")
-    by_id = counts.withColumn("file_id", file_id).drop(csv_files.FILE_PATH)
+    by_name = counts.withColumn("file_name", archives.file_name(csv_files.FILE_PATH))
+    by_id = inbox.manifest().join(by_name, "file_name").drop("file_name", csv_files.FILE_PATH)
     return archive.select("file_id").join(by_id, "file_id", "left").fillna(0)
 
 
@@ -78,8 +73,8 @@ def stream_csv_ingest(
     outputs = Outputs(spark, output_dir)
     archive = read_table(spark, data_dir, "article_files")
     with listing_per_core(spark):
-        inbox, folder = _deliver_new_files(archive, outputs), outputs.path("prepared_text")
-        return ingest.ingest_prepared_text(spark, inbox, folder, ARTICLE_SCHEMA, ARTICLES).result()
+        files, folder = _deliver_new_files(archive, outputs).files(), outputs.path("prepared_text")
+        return ingest.ingest_prepared_text(spark, files, folder, ARTICLE_SCHEMA, ARTICLES).result()
 
 
 def _unpack(spark: SparkSession, data_dir: str, folder: str) -> str:
@@ -88,7 +83,7 @@ def _unpack(spark: SparkSession, data_dir: str, folder: str) -> str:
     return folder
 
 
-def _deliver_new_files(archive: DataFrame, outputs: Outputs) -> str:
-    inbox = outputs.path("inbox")
-    archives.unpack_new_files(spread(archive, "file_id"), "csv_text", "file_id", inbox)
+def _deliver_new_files(archive: DataFrame, outputs: Outputs) -> archives.Inbox:
+    inbox = archives.Inbox(archive.sparkSession, outputs.path("inbox"))
+    inbox.deliver(spread(archive, "file_id"), "csv_text", "file_id")
     return inbox

@@ -4,10 +4,11 @@ The executors write the files through Spark's commit protocol, so a lost task le
 Each file is UTF-8 and gains a final line feed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doclabel.sources.folders import Folder
+from doclabel.operators.joins import broadcast_if_few
+from doclabel.sources.versions import Versions
 
 
 def unpack_files(archive: DataFrame, text_col: str, path: str) -> None:
@@ -15,20 +16,54 @@ def unpack_files(archive: DataFrame, text_col: str, path: str) -> None:
     archive.select(text_col).write.option("maxRecordsPerFile", 1).text(path)
 
 
-def unpack_new_files(archive: DataFrame, text_col: str, id_col: str, path: str) -> None:
-    """Add to ``path`` the files that it lacks, each in the subfolder ``<id_col>=<id>``.
+def file_name(file_path: Column | str) -> Column:
+    """The last part of a path. No two unpacked files share it."""
+    return F.substring_index(file_path, "/", -1)
 
-    A file that is there keeps its name, so a stream that watches the folder takes it only once.
+
+class Inbox:
+    """An archive's files, each unpacked once, for a stream to read.
+
+    Every delivery is a new folder of files and a manifest, and counts only when both are complete.
+    So what a stopped run left behind is never read, and its files come with the next delivery.
     """
-    spark = archive.sparkSession
-    files = archive.select(id_col, text_col)
-    if Folder(spark, path).exists():
-        listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-        present = listing.select(unpacked_id("path", id_col).alias(id_col))
-        files = files.join(present, id_col, "left_anti")
-    files.write.mode("append").partitionBy(id_col).text(path)
-
-
-def unpacked_id(file_path: Column | str, id_col: str) -> Column:
-    """The integer id under which `unpack_new_files` stored a file."""
-    return F.regexp_extract(file_path, rf"/{id_col}=(-?\d+)/[^/]+$", 1).try_cast("bigint")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._deliveries = Versions(spark, path)
+
+    def deliver(self, archive: DataFrame, text_col: str, id_col: str) -> None:
+        """Unpack the rows whose id no earlier delivery has."""
+        files = archive.select(id_col, text_col)
+        if self._deliveries.current() is not None:
+            new_ids = archive.select(id_col).join(self.manifest(), id_col, "left_anti")
+            if new_ids.isEmpty():
+                return
+            files = files.join(broadcast_if_few(new_ids), id_col, "left_semi")
+        with self._deliveries.writing() as path:
+            unpack_files(files, text_col, f"{path}/files")
+            written = self.spark.read.load(f"{path}/files", format="binaryFile")
+            names = _by_content(written, F.col("content"), file_name("path"), "file_name")
+            ids = _by_content(files, F.concat(text_col, F.lit("\n")), F.col(id_col), id_col)
+            manifest = ids.join(names, ["digest", "copy"]).select(id_col, "file_name")
+            manifest.write.parquet(f"{path}/manifest")
+
+    def files(self) -> str:
+        """A glob for the files of all complete deliveries."""
+        return self._glob("files")
+
+    def manifest(self) -> DataFrame:
+        """The id and the ``file_name`` of each of those files."""
+        return self.spark.read.parquet(self._glob("manifest"))
+
+    def _glob(self, part: str) -> str:
+        folders = map(self._deliveries.location, self._deliveries.committed())
+        names = ",".join(folder.path.rsplit("/", 1)[1] for folder in folders)
+        return f"{self._deliveries.folder.path}/{{{names}}}/{part}"
+
+
+def _by_content(rows: DataFrame, content: Column, value: Column, name: str) -> DataFrame:
+    """Spark names the files, so they are told by their content. Equal ones are interchangeable."""
+    digests = rows.select(F.sha2(content, 256).alias("digest"), value.alias(name))
+    copy = F.row_number().over(Window.partitionBy("digest").orderBy(name))
+    return digests.withColumn("copy", copy)

@@ -10,7 +10,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from doclabel.execution import local_table
 from doclabel.sources.folders import Folder
 
 MARKER = "_COMMITTED"
@@ -78,5 +80,23 @@ class VersionedTable(Versions):
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+class AppendTable(Versions):
+    """A Parquet table whose content is all its complete versions together.
+
+    A plain append would also commit the files that an earlier, stopped append left in the folder.
+    """
+
+    def read(self, schema: StructType | str) -> DataFrame:
+        """All rows that were appended, if any."""
+        paths = [self.location(number).path for number in self.committed()]
+        if not paths:
+            return local_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def append(self, df: DataFrame) -> None:
+        with self.writing() as path:
+            df.write.parquet(path)
+
+
 def _name(number: int) -> str:
     return f"v{number:08d}"

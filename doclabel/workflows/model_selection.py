@@ -14,7 +14,7 @@ from doclabel.operators.features import Featurizer
 from doclabel.operators.metrics import METRICS, classification_metrics, confusion_counts
 from doclabel.operators.ordering import sort_report
 from doclabel.operators.splits import in_lowest_lots, is_fit
-from doclabel.sources.folders import Folder
+from doclabel.sources.versions import AppendTable
 
 LOG_SCHEMA = """
     run int, model string, train_percent int, settings string, n_train bigint, n_test bigint,
@@ -59,7 +59,7 @@ def replay_runs(
     """Fit and test each run that the log lacks, and return the whole log, ranked by F1.
 
     ``rows`` are labelled and have a ``lot``. They are hashed once for all runs. Each run is
-    appended to the log as one file when it ends, so a stop loses only the unfinished ones.
+    committed to the log on its own when it ends, so a stop loses only the unfinished ones.
     """
     spark = rows.sparkSession
     logged = {tuple(entry) for entry in read_log(spark, log_path).select("run", "model").collect()}
@@ -71,9 +71,7 @@ def replay_runs(
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The runs that were logged so far."""
-    if not Folder(spark, log_path).exists():
-        return local_table(spark, [], LOG_SCHEMA)
-    return spark.read.schema(LOG_SCHEMA).parquet(log_path)
+    return AppendTable(spark, log_path).read(LOG_SCHEMA)
 
 
 def _run_all(
@@ -82,7 +80,7 @@ def _run_all(
     spark = rows.sparkSession
     percents = sorted({run.train_percent for run in runs})
     selections = [Selection(featurizer, in_lowest_lots(percent)) for percent in percents]
-    # Appends to one folder share its staging area, so they take turns.
+    # A table takes one writer at a time.
     appending = Lock()
 
     with hashed_rows(rows, label_col, [featurizer]) as hashed:
@@ -92,7 +90,7 @@ def _run_all(
             test = hashed.where(~in_lowest_lots(run.train_percent))
             entry = local_table(spark, [_log_entry(run, sets[run.train_percent], test)], LOG_SCHEMA)
             with appending:
-                entry.write.mode("append").parquet(log_path)
+                AppendTable(spark, log_path).append(entry)
 
         longest_first = sorted(runs, key=lambda run: -len(run.candidates))
         in_parallel(spark, run_and_log, longest_first, sets[percents[-1]].parallel_fits)

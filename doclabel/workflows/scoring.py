@@ -7,7 +7,7 @@ from doclabel.corpus import Corpus
 from doclabel.models import ModelRegistry, TextModel
 from doclabel.operators.joins import broadcast_if_few
 from doclabel.operators.prepare import drop_empty_text
-from doclabel.sources.folders import Folder
+from doclabel.sources.versions import AppendTable
 
 
 def propose_labels(model: TextModel, documents: DataFrame, corpus: Corpus) -> DataFrame:
@@ -33,10 +33,11 @@ def score_new_deliveries(
         scored = model.predict(drop_empty_text(deliveries, model.featurizer.text_cols))
         return scored.select(key, id_col, "predicted", "confidence").dropDuplicates([key])
 
-    scores = scores_of(feed)
-    table = spark.read.schema(scores.schema)
-    if Folder(spark, scores_path).exists():
-        unscored = feed.select(key).distinct().join(table.parquet(scores_path), key, "left_anti")
-        scores = scores_of(feed.join(broadcast_if_few(unscored), key, "left_semi"))
-    scores.write.mode("append").parquet(scores_path)
-    return table.parquet(scores_path)
+    table, scores = AppendTable(spark, scores_path), scores_of(feed)
+    if table.current() is None:
+        table.append(scores)
+    else:
+        unscored = feed.select(key).distinct().join(table.read(scores.schema), key, "left_anti")
+        if not unscored.isEmpty():
+            table.append(scores_of(feed.join(broadcast_if_few(unscored), key, "left_semi")))
+    return table.read(scores.schema)

@@ -32,7 +32,6 @@ from tests.support import assert_same_rows, lot_of, rows_of, run_sql
 
 STATEMENTS = {
     deliveries.read_multiline_csv: deliveries_sql.TYPED_RECORDS,
-    deliveries.read_csv_in_blocks: deliveries_sql.TYPED_RECORDS,
     deliveries.infer_csv_schema: deliveries_sql.COLUMN_TYPES,
     deliveries.load_audit_prepare: deliveries_sql.RECORD_AUDIT,
     deliveries.ingest_csv_validated: deliveries_sql.VERDICTS_BY_FILE,
