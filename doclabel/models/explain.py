@@ -53,7 +53,10 @@ def explain_mistakes(model: TextModel, test: DataFrame, corpus: Corpus, k: int =
     """
     id_col, label_col = corpus.id_col, corpus.label_col
     scored = model.predict(test.where(model.class_index(label_col).isNotNull()))
-    wrong = scored.where(is_mistake(label_col, "predicted")).repartition(id_col)
+    # No filter is pushed through a generator, so each row is scored once, and where it lies.
+    predicted = F.explode_outer(F.array("predicted")).alias("predicted")
+    verdicts = scored.select(id_col, label_col, *model.featurizer.text_cols, predicted)
+    wrong = verdicts.where(is_mistake(label_col, "predicted")).repartition(id_col)
 
     document = [id_col, label_col, "predicted"]
     terms = term_rows(wrong, model.featurizer, document).where(F.col("term").isNotNull())

@@ -78,16 +78,22 @@ class Tuning:
 
 
 def tune_holdout(
-    training: TrainingSet, grid: Sequence[Learner], is_fit: Column, metric: str = "f1"
+    training: TrainingSet,
+    grid: Sequence[Learner],
+    is_fit: Column,
+    metric: str = "f1",
+    part: TrainingSet | None = None,
 ) -> Tuning:
     """Fit each setting on the training rows where ``is_fit`` holds, and refit the best on all.
 
     The ``grid`` holds learners of one kind. They share one label order and IDF, learned without
     the validation rows, and are assessed in one pass. Class weights are those of all training rows,
-    so that the search tries the very weights that the refit gets.
+    so that the search tries the very weights that the refit gets. ``part`` is the training set of
+    the ``is_fit`` rows; counting it together with ``training`` saves a pass.
     """
     label_col = training.label_col
-    (part,) = summarise(training.rows, label_col, [Selection(training.featurizer, is_fit)])
+    if part is None:
+        (part,) = summarise(training.rows, label_col, [Selection(training.featurizer, is_fit)])
     weight_of = dict(zip(training.labels, training.class_weights))
     part = replace(part, class_weights=np.array([weight_of[label] for label in part.labels]))
     models = fit_each(part, grid)

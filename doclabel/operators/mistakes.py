@@ -14,7 +14,7 @@ from doclabel.functions.logic import sum_where
 from doclabel.functions.predictions import confidence, is_mistake
 from doclabel.functions.ratios import percentage, share
 from doclabel.operators.audit import shorten_text
-from doclabel.operators.joins import salted_lookup
+from doclabel.operators.joins import broadcast_if_few, salted_lookup
 from doclabel.operators.ordering import top_per_group
 
 # The characters of a misclassified text that a listing shows.
@@ -107,12 +107,14 @@ def misclassified_rows(
 ) -> DataFrame:
     """Every wrong prediction with its document's shortened texts; null if that is missing.
 
+    Texts are shortened, and pruned to the mistaken ids if those are few, ahead of any shuffle.
     The mistakes on one document are dealt to tasks by the columns ``spread_by``, or else by all.
     """
     texts = documents.select(corpus.id_col, *corpus.text_cols)
     wrong = predictions.where(is_mistake())
-    found = salted_lookup(wrong, texts, [corpus.id_col], spread_by or wrong.columns)
-    return shorten_text(found, corpus.text_cols, text_len)
+    mistaken_ids = broadcast_if_few(wrong.select(corpus.id_col).distinct())
+    excerpts = shorten_text(texts, corpus.text_cols, text_len).join(mistaken_ids, corpus.id_col)
+    return salted_lookup(wrong, excerpts, [corpus.id_col], spread_by or wrong.columns)
 
 
 def confident_mistakes(
@@ -137,12 +139,14 @@ def unanimous_mistakes(
     """The documents that at least ``min_models`` models scored, all with one and the same mistake.
 
     ``decoded`` has the ``predicted`` class by name, since indices differ between models. Where
-    independent models agree against a label, the label is worth a second look.
+    independent models agree against a label, the label is worth a second look. A prediction
+    without a name may have been right, so it rules its document out.
     """
-    named = decoded.where(F.col(class_col).isNotNull() & F.col("predicted").isNotNull())
-    documents = named.groupBy(id_col, class_col).agg(
+    are_named = F.every(F.col("predicted").isNotNull())
+    labelled = decoded.where(F.col(class_col).isNotNull())
+    documents = labelled.groupBy(id_col, class_col).agg(
         F.min("predicted").alias("predicted"),
-        (F.min("predicted") == F.max("predicted")).alias("agreed"),
+        (are_named & (F.min("predicted") == F.max("predicted"))).alias("agreed"),
         F.size(F.collect_set(model_col)).alias("n_models"),
         F.min("confidence").alias("lowest_confidence"),
     )

@@ -55,9 +55,10 @@ DECODE_LABELS = f"SELECT run_id, article_id, prediction, predicted, confidence F
 UNANIMOUS_MISTAKES = f"""
 SELECT article_id, leaning, any_value(guess) AS predicted, count(DISTINCT run_id) AS n_models,
     min(confidence) AS lowest_confidence
-FROM (SELECT *, predicted AS guess FROM ({_DECODED})) WHERE guess IS NOT NULL
+FROM (SELECT *, predicted AS guess FROM ({_DECODED}))
 GROUP BY article_id, leaning
-HAVING count(DISTINCT guess) = 1 AND n_models >= 2 AND any_value(guess) <> leaning
+HAVING count(guess) = count(*) AND count(DISTINCT guess) = 1
+    AND n_models >= 2 AND any_value(guess) <> leaning
 """
 
 MISCLASSIFIED_ROWS = f"""

@@ -4,11 +4,13 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from doclabel.execution import local_table
-from doclabel.models import Learner, ModelRegistry, Tuning, training_set, tune_holdout
+from doclabel.models import Learner, ModelRegistry, Tuning, tune_holdout
+from doclabel.models.training import Selection, hashed_rows, summarise
 from doclabel.operators.features import Featurizer
-from doclabel.operators.splits import is_fit, is_train
+from doclabel.operators.splits import TRAIN_PERCENT, is_fit, is_train
 from doclabel.sources.outputs import Outputs
 
 log = logging.getLogger(__name__)
@@ -20,14 +22,18 @@ def tune_and_deploy(
     featurizer: Featurizer,
     grid: Sequence[Learner],
     outputs: Outputs,
+    train_percent: float = TRAIN_PERCENT,
 ) -> Tuning:
     """Tune on the training rows of a keyed split, and put the winner to use in ``registry``.
 
-    Also publishes the ``tuning`` report and the ``class_weights`` that balanced fits get.
+    ``train_percent`` is the one that the split was made with. Also publishes the ``tuning`` report
+    and the ``class_weights`` that balanced fits get.
     """
     spark = split.sparkSession
-    with training_set(split.where(is_train()), label_col, featurizer) as training:
-        tuning = tune_holdout(training, grid, is_fit())
+    selections = [Selection(featurizer, rows) for rows in (F.lit(True), is_fit(train_percent))]
+    with hashed_rows(split.where(is_train()), label_col, [featurizer]) as hashed:
+        training, part = summarise(hashed, label_col, selections)
+        tuning = tune_holdout(training, grid, is_fit(train_percent), part=part)
     weights = list(zip(training.labels, training.class_counts, training.class_weights))
     outputs.publish_all(
         tuning=tuning.report(spark),

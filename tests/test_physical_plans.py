@@ -20,6 +20,8 @@ from doclabel.plans import (
     training,
 )
 from doclabel.sources.tables import read_table
+from doclabel.streaming.upserts import UpsertTable
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(autouse=True)
@@ -128,3 +130,29 @@ def test_keys_are_broadcast_only_up_to_their_limit(spark, plan_of, max_keys, is_
     joined = spark.range(99).join(broadcast_if_few(spark.range(10), max_keys), "id", "left_anti")
     assert ("Broadcast" in plan_of(joined)) == is_broadcast
     assert joined.count() == 89
+
+
+def test_article_texts_are_pruned_and_shortened_before_any_shuffle(spark, data_dir, plan_of):
+    plan = plan_of(evaluation.misclassified_rows(spark, data_dir))
+    above_the_scan = re.split(r"FileScan parquet \[article_id#\w+,clean_title", plan)[0]
+    first_stage = above_the_scan.rsplit("Exchange hashpartitioning", 1)[1]
+    assert "BroadcastHashJoin" in first_stage
+    assert "1000" in first_stage
+
+
+def test_explained_rows_are_scored_once(spark, data_dir, plan_of):
+    """Texts are split once to be scored, and the mistakes once more to name their words."""
+    assert plan_of(training.explain_mistakes(spark, data_dir)).count("split(") == 2
+
+
+def test_stored_rows_stay_in_place_for_few_changes_and_move_once_for_many(spark, tmp_path, plan_of):
+    table = UpsertTable(spark, tmp_path, "id", ["version"])
+    for version, n_rows in enumerate([3000, 3000, 3]):
+        rows = spark.range(n_rows, numPartitions=1)
+        table.upsert(rows.selectExpr("id", f"{version} AS version", "md5(string(id)) AS text"))
+    few, many = table.read(), table.read(max_broadcast_keys=2)
+    untouched, touched = plan_of(few).split("Exchange hashpartitioning")
+    assert re.search(r"BroadcastHashJoin .* LeftAnti", untouched)
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", touched)
+    assert plan_of(many).count("Exchange") == 1
+    assert_same_rows(few, many)
