@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from doclabel.corpus import Corpus
 from doclabel.models import ModelRegistry
 from doclabel.news import ARTICLES, LEANINGS
+from doclabel.operators.features import NUM_FEATURES
+from doclabel.operators.metrics import confusion_table
 from doclabel.operators.prepare import drop_empty_text
+from doclabel.operators.splits import TRAIN_PERCENT
 from doclabel.plans import (
     audit,
     deliveries,
@@ -24,7 +27,7 @@ from doclabel.plans import (
     training,
 )
 from doclabel.sources.outputs import Outputs
-from doclabel.workflows.csv_corpus import classify_csv
+from doclabel.workflows.csv_corpus import COMPARED_PERCENTS, classify_csv, compare_csv
 
 JOB_MODULES = (
     deliveries,
@@ -39,14 +42,16 @@ JOB_MODULES = (
     streams,
 )
 
-# The small tables that ``classify`` prints ahead of its result.
+# The tables that ``classify`` prints ahead of its confusion matrix and its result.
 CLASSIFY_REPORTS = (
     "shape",
     "audit",
+    "blank_rows",
+    "label_order",
     "class_weights",
     "tuning",
+    "prediction_preview",
     "metrics",
-    "confusion_matrix",
     "mistake_preview",
 )
 
@@ -79,26 +84,41 @@ def _print(table: DataFrame, arguments: argparse.Namespace) -> None:
     table.show(arguments.rows, truncate=arguments.width, vertical=arguments.vertical)
 
 
-def _classify(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _csv_settings(arguments: argparse.Namespace) -> dict[str, object]:
+    """What `classify_csv` and `compare_csv` both take."""
     corpus = Corpus(arguments.id, arguments.label, tuple(arguments.text), tuple(arguments.context))
     classes = arguments.classes
     if classes is None and arguments.label == ARTICLES.label_col:
         classes = LEANINGS
+    return {
+        "csv_path": arguments.csv_path,
+        "corpus": corpus,
+        "classes": classes or None,
+        "text_ids": arguments.text_ids,
+        "num_features": arguments.num_features,
+    }
+
+
+def _classify(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     report = classify_csv(
         spark,
-        arguments.csv_path,
-        arguments.output_dir,
-        corpus,
-        classes or None,
-        text_ids=arguments.text_ids,
-        split_files=arguments.split_files,
+        output_dir=arguments.output_dir,
+        train_percent=arguments.train_percent,
+        **_csv_settings(arguments),
     )
     outputs = Outputs(spark, arguments.output_dir)
     for name in CLASSIFY_REPORTS:
         print(name)
         table = outputs.read(name)
         _print(table.orderBy(*table.columns[:2]), arguments)
-    return report.orderBy(corpus.label_col)
+    print("confusion_matrix")
+    labels = [row.class_name for row in sorted(outputs.read("label_order").collect())]
+    _print(confusion_table(outputs.read("confusion_matrix"), labels), arguments)
+    return report.orderBy(arguments.label)
+
+
+def _compare(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return compare_csv(spark, train_percents=arguments.train_percent, **_csv_settings(arguments))
 
 
 def _predict(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -122,6 +142,21 @@ def _show(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return Outputs(spark, arguments.output_dir).read(arguments.table)
 
 
+def _add_csv_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("csv_path", help="a headed CSV file or a folder of them")
+    parser.add_argument("--id", default=ARTICLES.id_col, help="the id column")
+    parser.add_argument("--text-ids", action="store_true", help="accept ids that are no integers")
+    parser.add_argument("--label", default=ARTICLES.label_col, help="the class column")
+    parser.add_argument("--text", nargs="+", default=ARTICLES.text_cols, help="the text columns")
+    parser.add_argument(
+        "--context", nargs="*", default=ARTICLES.context_cols, help="columns to list with mistakes"
+    )
+    parser.add_argument(
+        "--classes", nargs="*", help="the labels to learn; give none to learn all that occur"
+    )
+    parser.add_argument("--num-features", type=int, default=NUM_FEATURES, help="hash buckets")
+
+
 def _parser() -> argparse.ArgumentParser:
     display = argparse.ArgumentParser(add_help=False)
     display.add_argument("--rows", type=int, default=20, help="rows to print")
@@ -137,20 +172,16 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     classify = command("classify", _classify, "tune and evaluate a classifier on CSV files")
-    classify.add_argument("csv_path", help="a headed CSV file or a folder of them")
+    _add_csv_arguments(classify)
     classify.add_argument("output_dir")
-    classify.add_argument("--id", default=ARTICLES.id_col, help="the id column")
-    classify.add_argument("--text-ids", action="store_true", help="accept ids that are no integers")
-    classify.add_argument("--label", default=ARTICLES.label_col, help="the class column")
-    classify.add_argument("--text", nargs="+", default=ARTICLES.text_cols, help="the text columns")
-    classify.add_argument(
-        "--context", nargs="*", default=ARTICLES.context_cols, help="columns to list with mistakes"
-    )
     classify.add_argument(
-        "--classes", nargs="*", help="the labels to learn; give none to learn all that occur"
+        "--train-percent", type=float, default=TRAIN_PERCENT, help="the share of rows to train on"
     )
-    classify.add_argument(
-        "--split-files", action="store_true", help="share each file among tasks, if they are huge"
+
+    compare = command("compare", _compare, "compare the two baseline models on CSV files")
+    _add_csv_arguments(compare)
+    compare.add_argument(
+        "--train-percent", type=float, nargs="+", default=COMPARED_PERCENTS, help="shares to try"
     )
 
     predict = command("predict", _predict, "score a Parquet table with a registry's model in use")

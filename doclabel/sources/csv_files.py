@@ -1,7 +1,7 @@
 """Headed CSV files whose quoted fields may hold commas, doubled quotes and line breaks.
 
-Spark's reader gives each such file to one task, so its parallelism comes from the number of files;
-`read_csv` has another way for very large files. Convert to Parquet what is read more than once.
+Spark's reader gives each such file to one task, so its parallelism comes from the number of files.
+Convert to Parquet what is read more than once.
 
 Spark fixes one line end per file and runs records together where LF and CRLF are mixed. So
 records are always cut at LF here, and the CR that this leaves on a record's last field is removed
@@ -20,12 +20,13 @@ from pyspark.sql.streaming import DataStreamReader
 from doclabel.execution import local_table
 from doclabel.functions.logic import named
 from doclabel.functions.parsing import parse_as
-from doclabel.sources.csv_blocks import read_record_texts
 from doclabel.sources.tables import FILES_PER_BATCH, file_stream
 
 # RFC 4180 quoting: a quote is escaped by doubling it, and a backslash is an ordinary character.
 QUOTING = {"quote": '"', "escape": '"'}
 FILE_LAYOUT = {"header": True, "multiLine": True, "lineSep": "\n", "recursiveFileLookup": True}
+# An empty line that ends with CRLF is skipped as a comment, also ahead of the header.
+EMPTY_LINES = {"comment": "\r"}
 
 # The types that inference tries, narrowest first. A column that fits none is a string.
 INFERRED_TYPES = {
@@ -42,27 +43,15 @@ FILE_PATH = "file_path"
 MALFORMED_RECORD = "malformed_record"
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, split_files: bool = False
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV file, or all files under a folder, into typed rows.
 
     Fields match ``schema`` by position. Empty, missing and unfit values become null, extra fields
     are ignored and nothing is trimmed. Without a schema, one more pass over the files infers it.
-
-    With ``split_files``, many tasks share each file, for about four times the total work. That
-    needs sound quoting, and fails on a field that holds a quote without being quoted itself.
     """
     if schema is None:
-        schema = infer_schema(spark, path, split_files)
-    if split_files:
-        by_position = ", ".join(f"field_{at} string" for at in range(len(schema)))
-        fields = F.from_csv("record", by_position, QUOTING)
-        parsed = read_record_texts(spark, path).select(fields.alias("fields"))
-        records = parsed.select("fields.*").toDF(*schema.names)
-    else:
-        records = _records(spark.read.schema(text_schema(schema.names)), path)
-    return _typed(records, schema)
+        schema = infer_schema(spark, path)
+    return _typed(_records(spark.read.schema(text_schema(schema.names)), path), schema)
 
 
 def stream_csv(
@@ -85,13 +74,17 @@ def stream_csv(
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names, from the first line of one file.
+    """The column names, from the first record of one file. A quoted name may span lines.
 
     As in Spark's own reader, an empty or repeated name is told apart by its position.
     """
     lines = spark.read.text(path, recursiveFileLookup=True)
-    first = lines.where(F.col("value") != "").first()
-    names = next(csv.reader([first.value])) if first else []
+    names = []
+    for n_lines in (8, MAX_COLUMNS):
+        reader = csv.reader(f"{line.value}\n" for line in lines.take(n_lines))
+        names = next(filter(None, reader), [])
+        if reader.line_num < n_lines:
+            break
     uses = Counter(name.lower() for name in names)
     return [
         name if name and uses[name.lower()] == 1 else f"{name or '_c'}{at}"
@@ -104,7 +97,7 @@ def text_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
-def infer_column_types(spark: SparkSession, path: str, split_files: bool = False) -> DataFrame:
+def infer_column_types(spark: SparkSession, path: str) -> DataFrame:
     """One row per header column: ``ordinal``, ``column_name`` and ``data_type``.
 
     The type is the narrowest that fits all of the column's values. Each task reduces its records
@@ -112,7 +105,7 @@ def infer_column_types(spark: SparkSession, path: str, split_files: bool = False
     """
     names = read_header(spark, path)
     positional = [f"field_{at}" for at in range(max(len(names), 1))]
-    values = read_csv(spark, path, text_schema(positional), split_files).select(
+    values = read_csv(spark, path, text_schema(positional)).select(
         F.posexplode(F.array(*positional)).alias("position", "value")
     )
     value = F.col("value")
@@ -129,21 +122,19 @@ def infer_column_types(spark: SparkSession, path: str, split_files: bool = False
     )
 
 
-def infer_schema(spark: SparkSession, path: str, split_files: bool = False) -> T.StructType:
+def infer_schema(spark: SparkSession, path: str) -> T.StructType:
     """`infer_column_types` as a schema for `read_csv`."""
     return T.StructType(
         [
             T.StructField(row.column_name, INFERRED_TYPES.get(row.data_type, T.StringType()))
-            for row in sorted(infer_column_types(spark, path, split_files).collect())
+            for row in sorted(infer_column_types(spark, path).collect())
         ]
     )
 
 
 def _records(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    reader = reader.options(**QUOTING, **FILE_LAYOUT, columnNameOfCorruptRecord=MALFORMED_RECORD)
-    records = reader.csv(path)
-    # An empty line that ends with CRLF arrives as a record of one CR.
-    return records.where(~named(records.columns[0]).eqNullSafe("\r"))
+    reader = reader.options(**QUOTING, **FILE_LAYOUT, **EMPTY_LINES)
+    return reader.csv(path, columnNameOfCorruptRecord=MALFORMED_RECORD)
 
 
 def _typed(records: DataFrame, schema: T.StructType) -> DataFrame:

@@ -7,67 +7,77 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from doclabel.corpus import Corpus
-from doclabel.execution import cached, local_table, spread
+from doclabel.execution import local_table, spread
 from doclabel.functions.parsing import parse_as
-from doclabel.models import LOGISTIC_GRID, Learner
+from doclabel.models import LOGISTIC_GRID, Learner, Logistic, NaiveBayes
+from doclabel.models.training import Selection
+from doclabel.models.trials import Trial, run_trials
 from doclabel.news import ARTICLES, LEANINGS
-from doclabel.operators.audit import PREVIEW_LENGTH, audit_by_label, shorten_text
-from doclabel.operators.features import Featurizer, english_stop_words
+from doclabel.operators.audit import PREVIEW_LENGTH, audit_by_label, blank_rows, shorten_text
+from doclabel.operators.features import NUM_FEATURES, Featurizer, english_stop_words
 from doclabel.operators.prepare import combine_text, drop_empty_text, labelled_rows, select_columns
-from doclabel.operators.splits import is_test, keyed_split
+from doclabel.operators.splits import TRAIN_PERCENT, in_lowest_lots, is_test, keyed_split
 from doclabel.sources.csv_files import read_csv, read_header, text_schema
 from doclabel.sources.outputs import Outputs
 from doclabel.workflows.evaluation import evaluate_model
 from doclabel.workflows.tuning import tune_and_deploy
 
 PREVIEWED_RECORDS = 3
+COMPARED_PERCENTS = (80, 85, 90)
 
 
 def load_csv(
-    spark: SparkSession,
-    csv_path: str,
-    corpus: Corpus,
-    text_ids: bool = False,
-    split_files: bool = False,
+    spark: SparkSession, csv_path: str, corpus: Corpus, text_ids: bool = False
 ) -> DataFrame:
-    """All records under their header's names. See `read_csv` for ``split_files``.
+    """All records under their header's names.
 
     An id must be a 64-bit integer, unless there are ``text_ids``. All else stays text, since
     classification needs no other types and inferring them would take a pass.
     """
     names = read_header(spark, csv_path) or corpus.columns
-    records = read_csv(spark, csv_path, text_schema(names), split_files)
+    records = read_csv(spark, csv_path, text_schema(names))
     id_type = T.StringType() if text_ids else T.LongType()
     return records.withColumn(corpus.id_col, parse_as(F.col(corpus.id_col), id_type))
 
 
-def audit_and_prepare(records: DataFrame, corpus: Corpus, outputs: Outputs) -> dict[str, DataFrame]:
-    """Audit raw ``records`` and hand on their usable rows, parsing the input once.
+def store_and_audit(
+    records: DataFrame, corpus: Corpus, outputs: Outputs, train_percent: float = TRAIN_PERCENT
+) -> dict[str, DataFrame]:
+    """Write the text of raw ``records`` once, from all cores, and audit it as written.
 
     Publishes and returns these tables:
 
-    - ``prepared``: the working columns of the rows with text and an id, plus ``lot``, ``split``
-      and ``text``, which is called ``combined_text`` if a working column has that name.
+    - ``records``: the working columns of every record, plus ``lot`` and ``split``.
     - ``audit``: per label, its records, their missing and blank texts, and where they ended up.
+    - ``blank_rows``: the records in which a text is only spaces.
     - ``shape``: the input's ``n_rows`` and ``n_columns``.
     - ``preview``: a few whole records, with their texts shortened.
     """
-    text_col = "combined_text" if "text" in corpus.columns else "text"
     texts = [name for name, data_type in records.dtypes if data_type == "string"]
     # Fetching a few rows stops at the first split, while writing them would start a task on each.
     preview = shorten_text(records, texts, PREVIEW_LENGTH).take(PREVIEWED_RECORDS)
-    with cached(keyed_split(select_columns(records, corpus), corpus.id_col)) as split:
-        audit = outputs.publish("audit", audit_by_label(split, corpus))
-        usable = drop_empty_text(split, corpus.text_cols).where(F.col(corpus.id_col).isNotNull())
-        tables = outputs.publish_all(
-            prepared=combine_text(usable, corpus.text_cols, text_col),
-            shape=audit.agg(
-                F.zeroifnull(F.sum("n_records")).alias("n_rows"),
-                F.lit(len(records.columns)).alias("n_columns"),
-            ),
-            preview=local_table(records.sparkSession, preview, records.schema),
-        )
-    return {"audit": audit, **tables}
+    working = spread(select_columns(records, corpus), corpus.id_col)
+    stored = outputs.publish("records", keyed_split(working, corpus.id_col, train_percent))
+    n_columns = F.lit(len(records.columns))
+    reports = outputs.publish_all(
+        audit=audit_by_label(stored, corpus),
+        blank_rows=blank_rows(select_columns(stored, corpus), corpus.text_cols),
+        shape=stored.agg(F.count("*").alias("n_rows"), n_columns.alias("n_columns")),
+        preview=local_table(records.sparkSession, preview, records.schema),
+    )
+    return {"records": stored, **reports}
+
+
+def audit_and_prepare(records: DataFrame, corpus: Corpus, outputs: Outputs) -> dict[str, DataFrame]:
+    """`store_and_audit`, and publish the rows with text and an id as ``prepared``.
+
+    Their texts are combined as ``text``, or ``combined_text`` if a working column has that name.
+    """
+    tables = store_and_audit(records, corpus, outputs)
+    text_col = "combined_text" if "text" in corpus.columns else "text"
+    usable = drop_empty_text(tables["records"], corpus.text_cols).dropna(subset=corpus.id_col)
+    prepared = combine_text(usable, corpus.text_cols, text_col).drop(*corpus.text_cols)
+    return {**tables, "prepared": outputs.publish("prepared", prepared)}
 
 
 def classify_csv(
@@ -79,28 +89,60 @@ def classify_csv(
     stop_words: Sequence[str] | None = None,
     grid: Sequence[Learner] = LOGISTIC_GRID,
     text_ids: bool = False,
-    split_files: bool = False,
+    train_percent: float = TRAIN_PERCENT,
+    num_features: int = NUM_FEATURES,
 ) -> DataFrame:
     """The whole workflow: load, audit, split, tune, refit, save and evaluate.
 
-    ``output_dir`` receives all that `audit_and_prepare`, `tune_and_deploy` and `evaluate_model`
+    ``output_dir`` receives all that `store_and_audit`, `tune_and_deploy` and `evaluate_model`
     write. Records labelled with anything but ``classes`` are audited but not learned from; ``None``
     admits every label. The stop words default to MLlib's English list. See `load_csv` for
-    ``text_ids`` and ``split_files``.
+    ``text_ids``.
 
     Returns the error report, with the winning settings and the test metrics on each row.
     """
     outputs = Outputs(spark, output_dir)
-    records = load_csv(spark, csv_path, corpus, text_ids, split_files)
-    prepared = spread(audit_and_prepare(records, corpus, outputs)["prepared"], corpus.id_col)
-    rows = labelled_rows(select_columns(prepared, corpus, "lot", "split"), corpus, classes)
+    records = load_csv(spark, csv_path, corpus, text_ids)
+    stored = store_and_audit(records, corpus, outputs, train_percent)["records"]
+    rows = labelled_rows(stored, corpus, classes)
 
-    words = english_stop_words() if stop_words is None else tuple(stop_words)
-    featurizer = Featurizer(corpus.text_cols, words)
-    tuning = tune_and_deploy(rows, corpus.label_col, featurizer, grid, outputs)
+    featurizer = _featurizer(corpus, stop_words, num_features)
+    tuning = tune_and_deploy(rows, corpus.label_col, featurizer, grid, outputs, train_percent)
 
     evaluation = evaluate_model(tuning.model, rows.where(is_test()), corpus, outputs)
     settings = [F.lit(value).alias(name) for name, value in tuning.best_settings.items()]
     return evaluation.error_report.select(
         "*", *settings, *evaluation.metric_columns("accuracy", "f1")
     )
+
+
+def compare_csv(
+    spark: SparkSession,
+    csv_path: str,
+    corpus: Corpus = ARTICLES,
+    classes: Sequence[str] | None = LEANINGS,
+    stop_words: Sequence[str] | None = None,
+    learners: Sequence[Learner] = (Logistic(), NaiveBayes()),
+    text_ids: bool = False,
+    train_percents: Sequence[float] = COMPARED_PERCENTS,
+    num_features: int = NUM_FEATURES,
+) -> DataFrame:
+    """The test metrics of each learner at each training share, from one parse of the files.
+
+    The other arguments are those of `classify_csv`.
+    """
+    records = select_columns(load_csv(spark, csv_path, corpus, text_ids), corpus)
+    rows = labelled_rows(spread(records, corpus.id_col), corpus, classes)
+    featurizer, trials = _featurizer(corpus, stop_words, num_features), []
+    for percent in train_percents:
+        train = Selection(featurizer, in_lowest_lots(percent))
+        for learner in learners:
+            tags = {"train_percent": float(percent), "model": learner.name}
+            trials.append(Trial(learner, train, ~train.condition, tags))
+    results = run_trials(keyed_split(rows, corpus.id_col), corpus.label_col, trials, cache=True)
+    return results.report().orderBy("trial").drop("trial")
+
+
+def _featurizer(corpus: Corpus, stop_words: Sequence[str] | None, num_features: int) -> Featurizer:
+    words = english_stop_words() if stop_words is None else tuple(stop_words)
+    return Featurizer(corpus.text_cols, words, num_features)

@@ -23,6 +23,7 @@ from doclabel.operators.splits import is_test, is_train, keyed_split
 from doclabel.sources.outputs import Outputs
 
 PREVIEWED_MISTAKES = 10
+PREVIEWED_PREDICTIONS = 10
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,6 +37,7 @@ class Evaluation:
         error_report: Each class's share of the test rows beside its share of the mistakes.
         mistakes: Every wrong prediction, with its document and its probabilities.
         mistake_preview: The first few of them, with shortened texts.
+        prediction_preview: The first few predictions by id, right or wrong.
     """
 
     label_order: DataFrame
@@ -44,6 +46,7 @@ class Evaluation:
     error_report: DataFrame
     mistakes: DataFrame
     mistake_preview: DataFrame
+    prediction_preview: DataFrame
 
     def metric_columns(self, *names: str) -> list[Column]:
         """Metrics as constant columns, to repeat on each row of a report."""
@@ -59,11 +62,14 @@ def evaluate_model(
     detail = F.struct(*corpus.columns, "prediction", "predicted", "probability")
     # Only a mistake keeps its text, so what is cached is a small part of the test set.
     mistake = F.when(is_mistake(label_col, "predicted"), detail)
-    verdicts = model.predict(test).select(label_col, "predicted", mistake.alias("mistake"))
+    outcome = [corpus.id_col, label_col, "predicted", "probability"]
+    verdicts = model.predict(test).select(*outcome, mistake.alias("mistake"))
     with cached(verdicts):
         counts = computed_counts(confusion_counts(verdicts, [], label_col, "predicted"))
         wrong = verdicts.where(F.col("mistake").isNotNull()).select("mistake.*")
-        mistakes = outputs.publish("mistakes", wrong)
+        first = verdicts.select(outcome).orderBy(outcome).limit(PREVIEWED_PREDICTIONS)
+        listings = outputs.publish_all(mistakes=wrong, prediction_preview=first)
+    mistakes = listings["mistakes"]
     reports = outputs.publish_all(
         label_order=model.label_table(test.sparkSession),
         metrics=classification_metrics(counts),
@@ -73,7 +79,7 @@ def evaluate_model(
             mistakes, PREVIEWED_MISTAKES, corpus.text_cols, EXCERPT_LENGTH, key=corpus.id_col
         ),
     )
-    return Evaluation(mistakes=mistakes, **reports)
+    return Evaluation(**listings, **reports)
 
 
 def holdout_error_report(

@@ -1,11 +1,28 @@
 """The command line, from CSV files of another corpus to predictions for new documents."""
 
+from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from doclabel.cli import jobs, main
 from doclabel.execution import local_table
 from doclabel.sources.outputs import Outputs
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, lot_of
+
+# Support tickets that are made up for the tests.
+BODIES = {"billing": "my invoice\nhas a wrong charge", "login": "my password\nis not accepted"}
+TEAMS = ["billing", "login", "login"] * 30
+COLUMNS = "--id ticket --text-ids --label team --text title text --context".split()
+
+
+def held_out_teams(train_percent: int) -> Counter:
+    return Counter(team for n, team in enumerate(TEAMS) if lot_of(f"T{n}") >= 100 * train_percent)
+
+
+def printed_rows(capsys) -> list[list[str]]:
+    lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    return [[cell.strip() for cell in line.split("|")[1:-1]] for line in lines]
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -26,18 +43,39 @@ def test_run_prints_and_keeps_its_result(spark, odd_dir, tmp_path, capsys):
     assert "center-left" in capsys.readouterr().out
 
 
-def test_classify_then_predict(spark, tmp_path, capsys):
-    # Support tickets that are made up for the test.
-    bodies = {"billing": "my invoice\nhas a wrong charge", "login": "my password\nis not accepted"}
-    tickets = [f'T{n},{team},help,"{bodies[team]}",,' for n, team in enumerate([*bodies] * 40)]
-    (tmp_path / "tickets.csv").write_text("\n".join(["ticket,team,title,text,a.b,", *tickets]))
+@pytest.fixture
+def tickets(tmp_path) -> str:
+    records = [f'T{n},{team},help,"{BODIES[team]}",,' for n, team in enumerate(TEAMS)]
+    path = tmp_path / "tickets.csv"
+    path.write_text("\n".join(["ticket,team,title,text,a.b,", *records, "Tblank,login, ,,,"]))
+    return str(path)
+
+
+def test_compare_tries_both_baselines_at_each_share(spark, tickets, capsys):
+    main(["compare", tickets, "--train-percent", "60", "80", "--num-features", "500", *COLUMNS])
+    expected = [
+        [f"{percent}.0", model, str(len(TEAMS) - n_test), str(n_test), "1.0"]
+        for percent in (60, 80)
+        for n_test in [sum(held_out_teams(percent).values())]
+        for model in ("logistic", "naive_bayes")
+    ]
+    assert [row[:5] for row in printed_rows(capsys)[1:]] == expected
+
+
+def test_classify_then_predict(spark, tickets, tmp_path, capsys):
     out, new = str(tmp_path / "out"), str(tmp_path / "new")
-    columns = "--id ticket --text-ids --label team --text title text --context".split()
-    main(["classify", str(tmp_path / "tickets.csv"), out, *columns])
-    assert "billing" in capsys.readouterr().out
-    assert Outputs(spark, out).read("metrics").first().accuracy == 1.0
-    prepared = Outputs(spark, out).read("prepared").collect()
-    assert {row.text for row in prepared} == set(bodies.values())
+    main(["classify", tickets, out, "--train-percent", "70", "--num-features", "500", *COLUMNS])
+    rows, outputs = printed_rows(capsys), Outputs(spark, out)
+    n_login, n_billing = (str(held_out_teams(70)[team]) for team in ("login", "billing"))
+    matrix = rows[rows.index(["true class", "login", "billing", "all"]) :][1:3]
+    assert matrix == [["login", n_login, "0", n_login], ["billing", "0", n_billing, n_billing]]
+    assert ["1", "billing", str(TEAMS.count("billing") - int(n_billing))] in rows
+    assert ["ticket", "team", "predicted", "probability"] in rows
+    assert "Tblank" in [row[0] for row in rows]
+    assert outputs.read("metrics").first().accuracy == 1.0
+    records = outputs.read("records")
+    assert {row.text for row in records.collect()} == {*BODIES.values(), None}
+    assert len(records.inputFiles()) >= min(spark.sparkContext.defaultParallelism, 4)
 
     unlabelled = [(1, None, "Wrong INVOICE charge"), (2, "password", "accepted"), (3, " ", None)]
     local_table(spark, unlabelled, "ticket int, title string, text string").write.parquet(new)

@@ -1,15 +1,13 @@
 """Reading CSV deliveries. The broken records here are made up for the tests."""
 
-import random
 from datetime import datetime
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
-from doclabel.execution import default_setting, local_table
+from doclabel.execution import local_table
 from doclabel.sources import archives, csv_files
 from tests.odd_tables import csv_record
 from tests.support import assert_same_rows, rows_of
@@ -21,10 +19,9 @@ def folder_of(path, *texts) -> str:
     return str(path)
 
 
-@pytest.mark.parametrize("split_files", [False, True])
-def test_quoting_and_nulls_with_an_inferred_schema(spark, tmp_path, split_files):
+def test_quoting_and_nulls_with_an_inferred_schema(spark, tmp_path):
     folder_of(tmp_path, 'id,a.x,"b,`c"\n1,"x ""q"", y","l1\nl2"\n2,,""\n3," ",z\\\n')
-    records = csv_files.read_csv(spark, str(tmp_path / "0.csv"), split_files=split_files)
+    records = csv_files.read_csv(spark, str(tmp_path / "0.csv"))
     assert records.dtypes == [("id", "int"), ("a.x", "string"), ("b,`c", "string")]
     assert_same_rows(records, [(1, 'x "q", y', "l1\nl2"), (2, None, None), (3, " ", "z\\")])
 
@@ -57,31 +54,12 @@ def test_any_records_read_back_exactly_whatever_their_line_ends(spark, tmp_path_
     assert_same_rows(records, [fields for _, fields in lines])
 
 
-@pytest.mark.parametrize("block_bytes", [9, 64, 700])
-def test_files_that_are_split_anywhere_give_the_same_records(spark, tmp_path, block_bytes):
-    chance = random.Random(block_bytes)
-    values = [None, "plain", '"', 'é,"\n"', "\n\n", "spans\n" * 12]
-    records = [(str(number), *chance.choices(values, k=2)) for number in range(40)]
-    body = "".join(chance.choice(["\n", "\r\n", "\n\r\n"]) + csv_record(each) for each in records)
-    folder = folder_of(tmp_path, f'n,"a name of\ntwo lines",b{body}', f"n,a,b{body}\n", "n,a,b")
-    with default_setting(spark, "spark.sql.files.maxPartitionBytes", block_bytes):
-        assert spark.read.text(folder).rdd.getNumPartitions() > 3
-        found = csv_files.read_csv(spark, folder, csv_files.text_schema("nab"), split_files=True)
-        assert_same_rows(found, records * 2)
-
-
-@pytest.mark.parametrize("body", ['1,5" disk\n2,3" disk\n', '1,"never closed\n2,x\n', '1,"a"b\n'])
-def test_splitting_a_file_with_broken_quoting_fails_and_names_it(spark, tmp_path, body):
-    folder = folder_of(tmp_path, "n,a\n" + body)
-    with pytest.raises(SparkRuntimeException, match="broken quoting in .*0.csv"):
-        csv_files.read_csv(spark, folder, csv_files.text_schema("na"), split_files=True).collect()
-
-
-def test_splitting_takes_a_long_field_full_of_quotes(spark, tmp_path):
-    record = ("1", 'say "no",\n' * 50_000)
-    folder = folder_of(tmp_path, "n,a\n" + csv_record(record))
-    found = csv_files.read_csv(spark, folder, csv_files.text_schema("na"), split_files=True)
-    assert rows_of(found) == [record]
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_empty_lines_ahead_of_a_header_that_spans_lines(spark, tmp_path, end):
+    folder = folder_of(tmp_path, end.join([*[""] * 7, 'n,"two\nlines"', "1,x", "", ""]))
+    records = csv_files.read_csv(spark, folder)
+    assert records.dtypes == [("n", "int"), ("two\nlines", "string")]
+    assert rows_of(records) == [(1, "x")]
 
 
 @pytest.mark.parametrize(
@@ -106,16 +84,18 @@ def test_the_inferred_type_fits_the_values_of_all_files(spark, tmp_path, first,
 
 def test_unpacking_gives_one_file_per_row_and_adds_only_new_ones(spark, tmp_path):
     def contents(folder):
-        return {file: file.read_bytes().decode() for file in folder.rglob("part-*")}
+        return {file: file.read_bytes().decode() for file in folder.rglob("part-*.txt")}
 
     archive = local_table(spark, [(1, "a\r\né"), (2, "a"), (-3, "a")], "id bigint, text string")
     archives.unpack_files(archive.coalesce(1), "text", str(tmp_path / "flat"))
     assert sorted(contents(tmp_path / "flat").values()) == ["a\n", "a\n", "a\r\né\n"]
 
-    inbox = tmp_path / "inbox"
-    archives.unpack_new_files(archive.where("id > 0"), "text", "id", str(inbox))
-    earlier = contents(inbox)
-    archives.unpack_new_files(archive, "text", "id", str(inbox))
-    assert earlier.items() < contents(inbox).items()
-    paths = local_table(spark, [(str(file),) for file in contents(inbox)], "path string")
-    assert sorted(rows_of(paths.select(archives.unpacked_id("path", "id")))) == [(-3,), (1,), (2,)]
+    inbox = archives.Inbox(spark, tmp_path / "inbox")
+    inbox.deliver(archive.where("id <> 1"), "text", "id")
+    earlier = contents(tmp_path / "inbox")
+    inbox.deliver(archive, "text", "id")
+    assert earlier.items() < contents(tmp_path / "inbox").items()
+    by_name = {file.name: text for file, text in contents(tmp_path / "inbox").items()}
+    listed = [(file_id, by_name.pop(name)[:-1]) for file_id, name in rows_of(inbox.manifest())]
+    assert_same_rows(listed, archive)
+    assert not by_name
