@@ -24,9 +24,11 @@ def remove_similar_lines(
     """Remove all but the first line of each group, by id and then by position in the text.
 
     Returns for each input row ``doc_id``, the remaining ``text``, ``n_lines``, and the numbers of
-    the ``removed`` lines, from 0. Lines end at line feeds. One without letters or digits always
-    stays, and one of very few words matches only its equals. A null text comes back empty, rows
-    without an id come last, and repeated rows are one document and get the same result.
+    the ``removed`` lines, from 0. Lines end at line feeds. Case, digits and punctuation are
+    ignored. A line without letters always stays, and one of very few words matches only its equals.
+
+    A null text comes back empty, rows without an id come last, and repeated rows are one document
+    and get the same result.
     """
     texts = keyed_texts(docs, id_col, text_col)
     with scratch_tables(docs.sparkSession, "lines") as store:
@@ -62,13 +64,14 @@ def _lines() -> Column:
 
 def _occurrences(texts: DataFrame) -> DataFrame:
     """Every ``line`` and its ``place``."""
-    # Plain columns make the fastest grouping key. The partition spreads repeated rows.
-    lines = texts.select(
-        "key.id",
-        "key.fingerprint",
-        F.spark_partition_id().alias("origin"),
-        F.posexplode(_lines()).alias("number", "words"),
-    ).withColumn("words", normalised_words(F.col("words")))
+    # Plain columns make the fastest grouping key. The votes then need no shuffle of their own.
+    document = ["id", "fingerprint"]
+    lines = (
+        texts.select("key.id", "key.fingerprint", "text")
+        .dropDuplicates(document)
+        .select(*document, F.posexplode(_lines()).alias("number", "words"))
+        .withColumn("words", normalised_words(F.col("words")))
+    )
     key = row_key(F.col("id"), F.col("fingerprint")).alias("key")
     return fingerprint_lines(lines).select("line", F.struct(key, "number").alias("place"))
 

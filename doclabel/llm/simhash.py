@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from doclabel.functions.logic import bind
 
 BITS = 64
-TOKEN = r"[\p{L}\p{M}\p{N}]+"
+TOKEN = r"[\p{L}\p{M}]+"
 # Words weigh as much as they are long, up to this, so that common short words count less.
 MAX_WEIGHT = 6
 # With fewer words, one of them could decide all bits and gather unlike lines in one bucket.
 MIN_FEATURES = 4
-# Most verified lines differ by a few edits, which a narrow band finds far sooner than a wide one.
-NARROW_BAND = 24
+# One sum counts the votes for four bits, each in 16 bits of a long, for up to so many features.
+LANE_BITS = 16
+LANES = 0x0001_0001_0001_0001
+LANE_FEATURES = (2 ** (LANE_BITS - 1) - 1) // MAX_WEIGHT
+# A word this long that two similar lines share is nearly always at corresponding places.
+ANCHOR_LENGTH = 8
 
 
 @dataclass(frozen=True)
@@ -59,20 +63,19 @@ class LineMatch:
     def are_similar(self, a: Column, b: Column) -> Column:
         """Whether two normalised lines reach ``min_similarity``.
 
-        Equal words at both ends are dropped first. The time is quadratic in what is left.
+        Equal words at both ends are dropped first. Most similar lines are then proved so by an
+        upper bound. Only the others take the full distance, whose time is quadratic.
         """
         limit = self._max_edits(F.length(a), F.length(b))
 
         def is_within_limit(pair: Column) -> Column:
-            def is_within(edits: Column) -> Column:
-                return F.call_function("levenshtein", pair[0], pair[1], edits) >= 0
-
-            is_short = F.greatest(F.length(pair[0]), F.length(pair[1])) <= limit
-            return is_short | is_within(F.least(limit, F.lit(NARROW_BAND))) | is_within(limit)
+            texts = [F.concat_ws("", pair[side]) for side in (0, 1)]
+            is_within = F.call_function("levenshtein", *texts, limit) >= 0
+            return (_edits_between_anchors(pair[0], pair[1]) <= limit) | is_within
 
         spaced_words = [F.split(F.concat(F.lit(" "), line), "(?= )") for line in (a, b)]
         middles = bind(bind(F.array(*spaced_words), _rest_reversed), _rest_reversed)
-        return bind(F.transform(middles, lambda rest: F.concat_ws("", rest)), is_within_limit)
+        return bind(middles, is_within_limit)
 
     def _max_edits(self, a_length: Column, b_length: Column) -> Column:
         share = F.lit(1 - self.min_similarity).cast("decimal(7, 6)")
@@ -80,42 +83,90 @@ class LineMatch:
 
 
 def normalised_words(line: Column) -> Column:
-    """A line's runs of letters and digits, in lower case and with every ASCII digit as 0."""
-    return F.regexp_extract_all(F.regexp_replace(F.lower(line), "[1-9]", "0"), F.lit(TOKEN), 0)
+    """A line's runs of letters, in lower case. Digits and punctuation only part them."""
+    return F.regexp_extract_all(F.lower(line), F.lit(TOKEN), 0)
 
 
 def fingerprint_lines(lines: DataFrame) -> DataFrame:
     """Replace the column ``words`` by ``line``, a struct of ``digest``, ``simhash`` and ``length``.
 
     The features are the distinct words, or the whole line if it has fewer than `MIN_FEATURES`.
-    Lines without words are left out, and rows that are equal in all columns become one.
+    Lines without words are left out. The other columns must identify a row.
     """
     others = [name for name in lines.columns if name != "words"]
-    features = F.when(F.size("distinct") >= MIN_FEATURES, F.col("distinct")).when(
-        F.size("words") > 0, F.array("joined")
+    n_features, weight = F.size("features"), F.col("weight")
+    # Where the votes are not summed in lanes, a line passes through them as one ready hash.
+    ready = F.when(n_features < MIN_FEATURES, F.col("digest")).when(
+        n_features > LANE_FEATURES, _simhash_bit_by_bit(F.col("features"))
     )
-    # Each sum counts the votes for two bits at once, one in either half of a long.
-    half, weight = BITS // 2, F.col("weight")
-    votes = [
-        F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(1 << half | 1) * weight)
-        for bit in range(half)
-    ]
-    tallies = [vote.bitwiseAND((1 << half) - 1) for vote in votes]
-    tallies += [F.shiftrightunsigned(vote, half) for vote in votes]
-    bits = (F.shiftleft((2 * n > F.sum(weight)).cast("long"), at) for at, n in enumerate(tallies))
+    voters = F.when(F.col("ready").isNull(), F.col("features")).otherwise(F.slice("features", 1, 1))
+
+    # Raised by this, a lane's votes reach its second highest bit just if they are the majority.
+    top = LANE_BITS - 2
+    bias = (2**top - 1 - F.shiftright(F.sum(weight), 1)) * LANES
+
+    def majorities(shift: int) -> Column:
+        votes = F.sum(F.shiftrightunsigned("hash", shift).bitwiseAND(LANES) * weight)
+        return F.shiftleft(F.shiftright(votes + bias, top).bitwiseAND(LANES), shift)
+
     return (
         lines.withColumn("joined", F.concat_ws(" ", "words"))
-        .withColumn("distinct", F.array_distinct("words"))
+        .withColumn("features", F.array_distinct("words"))
         .withColumns({"digest": F.xxhash64("joined"), "length": F.length("joined")})
-        .select(*others, "digest", "length", F.explode(features).alias("feature"))
-        .withColumn("hash", F.xxhash64("feature"))
-        .withColumn("weight", F.least(F.octet_length("feature"), F.lit(MAX_WEIGHT)).cast("long"))
+        .withColumn("ready", ready)
+        .select(*others, "digest", "length", "ready", F.explode(voters).alias("feature"))
+        .withColumn("hash", F.coalesce("ready", F.xxhash64("feature")))
+        .withColumn("weight", _weight(F.col("feature")))
         .groupBy(*others, "digest", "length")
-        .agg(reduce(lambda low, high: low.bitwiseOR(high), bits).alias("simhash"))
+        .agg(reduce(_either_bit, map(majorities, range(LANE_BITS))).alias("simhash"))
         .select(*others, F.struct("digest", "simhash", "length").alias("line"))
     )
 
 
+def _weight(feature: Column) -> Column:
+    return F.least(F.octet_length(feature), F.lit(MAX_WEIGHT)).cast("long")
+
+
+def _either_bit(a: Column, b: Column) -> Column:
+    return a.bitwiseOR(b)
+
+
+def _simhash_bit_by_bit(features: Column) -> Column:
+    """The same fingerprint for any number of features, but many times more slowly."""
+    zero = F.lit(0).cast("long")
+
+    def majority(bit: Column) -> Column:
+        def add_vote(votes: Column, feature: Column) -> Column:
+            return votes + (2 * F.bit_get(F.xxhash64(feature), bit) - 1) * _weight(feature)
+
+        is_set = F.aggregate(features, zero, add_vote) > 0
+        return F.call_function("shiftleft", is_set.cast("long"), bit)
+
+    bits = F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), majority)
+    return F.aggregate(bits, zero, _either_bit)
+
+
+def _edits_between_anchors(a_words: Column, b_words: Column) -> Column:
+    """Cut both lines at long shared words, and add up the distances of the parts, in order.
+
+    However the cuts fall, that is one way to edit a line into the other, so it is an upper bound.
+    """
+
+    def parts(words: Column, other: Column) -> Column:
+        def marked(word: Column) -> Column:
+            is_anchor = (F.octet_length(word) > ANCHOR_LENGTH) & F.array_contains(other, word)
+            return F.when(is_anchor, F.concat(F.lit("\n"), word)).otherwise(word)
+
+        return F.split(F.concat_ws("", F.transform(words, marked)), "\n")
+
+    def distance(a: Column, b: Column) -> Column:
+        a, b = F.coalesce(a, F.lit("")), F.coalesce(b, F.lit(""))
+        return F.when(a == b, 0).otherwise(F.levenshtein(a, b))
+
+    distances = F.zip_with(parts(a_words, b_words), parts(b_words, a_words), distance)
+    return F.aggregate(distances, F.lit(0), lambda total, edits: total + edits)
+
+
 def _rest_reversed(pair: Column) -> Column:
     """Drop the equal items at the start of two arrays, and reverse what is left of each."""
     is_equal = F.zip_with(pair[0], pair[1], lambda a, b: a.eqNullSafe(b))

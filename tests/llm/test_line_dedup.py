@@ -1,5 +1,4 @@
 import random
-import re
 from itertools import combinations
 
 import regex
@@ -9,13 +8,13 @@ from xxhash import xxh64_intdigest
 from doclabel.execution import local_table
 from doclabel.llm import queries
 from doclabel.llm.line_dedup import remove_similar_lines
-from doclabel.llm.simhash import LineMatch
+from doclabel.llm.simhash import LANE_FEATURES, LineMatch, fingerprint_lines
 from tests.llm.corpora import documents, edited, groups_of, id_order, odd_rows, prose, sample_texts
 from tests.support import assert_same_rows
 
 
 def normalised(line: str) -> str:
-    return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", re.sub("[1-9]", "0", line.lower())))
+    return " ".join(regex.findall(r"[\p{L}\p{M}]+", line.lower()))
 
 
 def simhash(line: str) -> int:
@@ -97,6 +96,14 @@ def test_edit_similarity_equals_the_full_table(spark):
     assert_same_rows(found, [(a, b, is_similar(a, b)) for a, b in pairs])
 
 
+def test_fingerprints_of_lines_of_any_length(spark):
+    counts = [1, 3, 4, 50, LANE_FEATURES, LANE_FEATURES + 1]
+    rows = [(n, [f"{at:06d}" for at in range(n)]) for n in counts]
+    found = fingerprint_lines(local_table(spark, rows, "n int, words array<string>")).collect()
+    expected = {n: simhash(" ".join(words)) for n, words in rows}
+    assert {row.n: row.line.simhash % 2**64 for row in found} == expected
+
+
 def test_fingerprints_within_the_radius_always_share_a_key():
     for match in (LineMatch(), LineMatch(blocks=6, radius=3)):
         masks = match.masks()
