@@ -61,7 +61,7 @@ class WordCache:
         return pa.ListArray.from_arrays(bounds, np.frombuffer(ids, ID_TYPE, bounds[-1]))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """Each word's packed ids. A dictionary lists words as they first occur, so new ones last."""
+        """Each word's packed ids. The known words go first, so the dictionary ends in new ones."""
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         new = coded.dictionary[n_known:].to_numpy(zero_copy_only=False)

@@ -52,7 +52,8 @@ def answers(conv_id, turn, call_id, text="ok") -> tuple:
 
 def outline(text: str) -> list:
     """Each message's content, or for a call ``?`` and its id."""
-    return [m["content"] if "content" in m else f"?{m['tool_call']['id']}" for m in json.loads(text)]
+    messages = json.loads(text)
+    return [m["content"] if "content" in m else f"?{m['tool_call']['id']}" for m in messages]
 
 
 @pytest.fixture(scope="module")

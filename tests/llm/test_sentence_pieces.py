@@ -41,7 +41,7 @@ def codec(model):
 
 def merged(text: str, scores: dict[str, int]) -> list[str]:
     symbols = list(text)
-    while pairs := [at for at in range(len(symbols) - 1) if "".join(symbols[at : at + 2]) in scores]:
+    while pairs := [at for at in range(len(symbols) - 1) if symbols[at] + symbols[at + 1] in scores]:
         at = max(pairs, key=lambda at: scores["".join(symbols[at : at + 2])])
         symbols[at : at + 2] = ["".join(symbols[at : at + 2])]
     return symbols
