@@ -79,11 +79,17 @@ def fit_likelihood_ratio(
         .limit(max_trusted)
         .withColumn("is_trusted", F.lit(True))
     )
-    ngrams = _of_words(F.col("text"), _ngram_hashes)
+    # A row per word keeps the hashing in generated code, which array functions are not.
+    token, following = F.col("token"), F.get("tokens", F.col("at") + 1)
+    pair = F.when(following.isNotNull(), _pair_hash(F.xxhash64(token), F.xxhash64(following)))
+    ngrams = F.array(F.xxhash64(token), pair, _ending_hash(token))
     counts = (
-        docs.select(named(id_col).alias("id"), text_of(text_col).alias("text"))
+        docs.select(named(id_col).alias("id"), words(text_of(text_col)).alias("tokens"))
         .join(F.broadcast(trusted), "id", "left")
+        .select("is_trusted", "tokens", F.posexplode_outer("tokens").alias("at", "token"))
+        .where(token.isNotNull())
         .select("is_trusted", F.explode(ngrams).alias("ngram"))
+        .where(F.col("ngram").isNotNull())
         .groupBy(_bucket(F.col("ngram"), n_buckets))
         .agg(F.count("*").alias("n_raw"), F.count("is_trusted").alias("n_trusted"))
         .collect()
@@ -161,23 +167,30 @@ def _of_words(text: Column, body: Callable[[Column, Column], Column]) -> Column:
 
 
 def _ngram_hashes(tokens: Column, hashes: Column) -> Column:
-    # The extra argument keeps an ending apart from a word of the same letters.
-    endings = F.transform(
-        tokens, lambda token: F.xxhash64(F.substring(token, -ENDING_CHARS, ENDING_CHARS), F.lit(0))
-    )
-    return F.concat(hashes, _over_windows(hashes, 2, F.xxhash64), endings)
+    return F.concat(hashes, _paired(hashes, 1), F.transform(tokens, _ending_hash))
 
 
-def _bucket(ngram: Column, n_buckets: int) -> Column:
-    return F.pmod(ngram, F.lit(n_buckets))
+def _ending_hash(token: Column) -> Column:
+    """By another hash function than words, which keeps it apart from a word of the same letters."""
+    return F.hash(F.substring(token, -ENDING_CHARS, ENDING_CHARS)).cast("long")
 
 
-def _over_windows(items: Column, width: int, combine: Callable[..., Column]) -> Column:
-    """``combine`` of every ``width`` consecutive items."""
-    last_items = F.slice(items, width, F.size(items))
-    return F.transform(
-        last_items, lambda last, at: combine(*(items[at + n] for n in range(width - 1)), last)
-    )
+def _pair_hash(first: Column, second: Column) -> Column:
+    return F.shiftrightunsigned(first, 7).bitwiseXOR(second)
+
+
+def _paired(hashes: Column, gap: int) -> Column:
+    """The `_pair_hash` of each hash and the one ``gap`` places on."""
+
+    def pair_up(bound: Column) -> Column:
+        n_pairs = F.greatest(F.size(bound) - gap, F.lit(0))
+        return F.zip_with(F.slice(bound, 1, n_pairs), F.slice(bound, 1 + gap, n_pairs), _pair_hash)
+
+    return bind(hashes, pair_up)
+
+
+def _bucket(ngram: Column, n_buckets: int) -> Column:
+    return F.pmod(ngram, F.lit(n_buckets))
 
 
 def _n_surplus(items: Column) -> Column:
@@ -196,7 +209,14 @@ def _n_repeat_words(tokens: Column, hashes: Column) -> Column:
         spans = F.transform(starts, lambda at: F.array(*(at + n for n in range(REPEAT_WINDOW))))
         return F.size(F.array_distinct(F.flatten(spans)))
 
-    texts = _over_windows(tokens, REPEAT_WINDOW, lambda *window: F.concat_ws(" ", *window))
-    windows = F.transform(texts, lambda text, at: F.struct(text.alias("text"), at.alias("start")))
-    may_repeat = _n_surplus(_over_windows(hashes, REPEAT_WINDOW, F.xxhash64)) > 0
+    def window(_last_word: Column, at: Column) -> Column:
+        text = F.concat_ws(" ", *(tokens[at + n] for n in range(REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), at.alias("start"))
+
+    windows = F.transform(F.slice(tokens, REPEAT_WINDOW, F.size(tokens)), window)
+    width = 1
+    while width < REPEAT_WINDOW:
+        gap = min(width, REPEAT_WINDOW - width)
+        hashes, width = _paired(hashes, gap), width + gap
+    may_repeat = _n_surplus(hashes) > 0
     return F.when(may_repeat, bind(F.sort_array(windows), n_covered)).otherwise(0)
