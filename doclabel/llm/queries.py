@@ -38,8 +38,7 @@ def read_trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; give its token count and digests of both results."""
     model = sentence_pieces.PieceModel.load()
-    encoded = sentence_pieces.encode(read_documents(spark, data_dir), model)
-    return sentence_pieces.decode(encoded, model).select(
+    return sentence_pieces.encode(read_documents(spark, data_dir), model, with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -69,11 +69,16 @@ class PieceModel:
 
 
 def encode(
-    docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    model: PieceModel,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    with_decoded: bool = False,
 ) -> DataFrame:
     """Each row's ``doc_id`` and the ``ids`` of its whole text, without begin or end ids.
 
     A null or empty text has no ids. Rows with a null or repeated id are encoded like any other.
+    ``with_decoded`` adds what `decode` would, without a second Python process for each task.
     """
     texts = docs.select(
         named(id_col).alias("doc_id"), text_of(text_col).cast("binary").alias("text")
@@ -81,9 +86,11 @@ def encode(
 
     def encode_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = _codec(model).encode(batch["text"].to_pylist())
-        return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+        encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+        return _decode_batch(encoded, model, "ids") if with_decoded else encoded
 
-    return map_batches(texts, encode_batch, extended_schema(texts, ["doc_id"], "ids array<int>"))
+    added = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
+    return map_batches(texts, encode_batch, extended_schema(texts, ["doc_id"], added))
 
 
 def decode(rows: DataFrame, model: PieceModel, ids_col: str = "ids") -> DataFrame:
@@ -92,16 +99,17 @@ def decode(rows: DataFrame, model: PieceModel, ids_col: str = "ids") -> DataFram
     A null list gives an empty text. A null id, or one outside the vocabulary, is skipped.
     """
     rows = rows.drop("decoded")
+    schema = extended_schema(rows, rows.columns, "decoded string")
+    return map_batches(rows, lambda batch: _decode_batch(batch, model, ids_col), schema)
 
-    def decode_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        codec = _codec(model)
-        texts = [
-            codec.decode(ids.values.drop_null().to_numpy()) if ids.is_valid else ""
-            for ids in batch[ids_col]
-        ]
-        return batch.append_column("decoded", pa.array(texts, pa.string()))
 
-    return map_batches(rows, decode_batch, extended_schema(rows, rows.columns, "decoded string"))
+def _decode_batch(batch: pa.RecordBatch, model: PieceModel, ids_col: str) -> pa.RecordBatch:
+    codec = _codec(model)
+    texts = [
+        codec.decode(ids.values.drop_null().to_numpy()) if ids.is_valid else ""
+        for ids in batch[ids_col]
+    ]
+    return batch.append_column("decoded", pa.array(texts, pa.string()))
 
 
 class PieceCodec:
