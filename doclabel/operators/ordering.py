@@ -73,8 +73,8 @@ def number_rows(df: DataFrame, by: Sequence[str], levels: Sequence[Column]) -> D
     place = F.row_number().over(Window.partitionBy(*cell).orderBy(keys[-1]))
     if len(keys) > 1:
         sizes = keyed.groupBy(*cell).agg(F.count("*").alias("_size"))
-        keyed = keyed.join(_rows_ahead(sizes, by, keys[:-1]), cell, "left")
-        place = (F.col("_ahead") + place).cast("int")
+        keyed = keyed.join(sums_ahead(sizes, by, keys[:-1], ["_size"]), cell, "left")
+        place = (F.col("_size_ahead") + place).cast("int")
     return keyed.select(*df.columns, place.alias("place"))
 
 
@@ -110,16 +110,23 @@ def look_back(
     return rows.select(*df.columns, previous.alias("previous"), best.alias("best_before"))
 
 
-def _rows_ahead(sizes: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """For each cell of ``sizes``, the total ``_size`` of its group's cells that sort before it."""
+def sums_ahead(
+    cells: DataFrame, by: Sequence[str], keys: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Add ``<amount>_ahead``: the total of each amount over the earlier cells of a cell's group.
+
+    ``keys`` are ascending sort keys from coarse to fine. With ``by`` they identify a cell, and none
+    of them may be null. Only cells that agree on all keys but the last meet in one task.
+    """
     parent = [*by, *keys[:-1]]
     siblings = _earlier(Window.partitionBy(*parent).orderBy(keys[-1]))
-    ahead = F.coalesce(F.sum("_size").over(siblings), F.lit(0))
+    ahead = {f"{name}_ahead": F.zeroifnull(F.sum(name).over(siblings)) for name in amounts}
     if len(keys) > 1:
-        parent_sizes = sizes.groupBy(*parent).agg(F.sum("_size").alias("_size"))
-        sizes = sizes.join(_rows_ahead(parent_sizes, by, keys[:-1]), parent, "left")
-        ahead += F.col("_ahead")
-    return sizes.select(*by, *keys, ahead.alias("_ahead"))
+        totals = cells.groupBy(*parent).agg(*(F.sum(name).alias(name) for name in amounts))
+        offsets = sums_ahead(totals, by, keys[:-1], amounts).drop(*amounts)
+        cells = cells.join(offsets, parent, "left")
+        ahead = {name: within + F.col(name) for name, within in ahead.items()}
+    return cells.withColumns(ahead)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doclabel.operators import monitoring, run_logs, uncertainty
+from doclabel.operators import monitoring, ranking, run_logs, uncertainty
 from doclabel.operators.metrics import confusion_counts
 from doclabel.sources.tables import read_table
 
@@ -22,6 +22,11 @@ def confidence_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return uncertainty.threshold_trade_off(_log(spark, data_dir), ["run_id"])
 
 
+def class_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each run's probabilities rank each class: ROC area and average precision."""
+    return ranking.ranking_quality(_log(spark, data_dir), ["run_id"])
+
+
 def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals of each run's accuracy and F1, which show if its test set is large enough."""
     counts = confusion_counts(_log(spark, data_dir), ["run_id"])

@@ -114,3 +114,25 @@ SELECT * FROM (
 )
 WHERE incomplete OR out_of_range OR recall_mismatch OR copied_from IS NOT NULL
 """
+
+CLASS_RANKING_QUALITY = """
+WITH entries AS (
+    SELECT run_id, label, unnest(probability) AS score,
+        (generate_subscripts(probability, 1) - 1)::INTEGER AS class_index
+    FROM prediction_log WHERE label IS NOT NULL
+),
+ranked AS (
+    SELECT run_id, class_index, label = class_index AS is_positive,
+        (rank() OVER rising + count(*) OVER rising) / 2 AS middle_rank,
+        avg((label = class_index)::INTEGER) OVER falling AS share_positive
+    FROM entries WHERE score BETWEEN 0 AND 1
+    WINDOW rising AS (PARTITION BY run_id, class_index ORDER BY score),
+        falling AS (PARTITION BY run_id, class_index ORDER BY score DESC)
+)
+SELECT run_id, class_index,
+    count(*) FILTER (is_positive) AS n_positive, count(*) FILTER (NOT is_positive) AS n_negative,
+    (sum(middle_rank) FILTER (is_positive) - n_positive * (n_positive + 1) / 2)
+        / nullif(n_positive * n_negative, 0) AS roc_auc,
+    avg(share_positive) FILTER (is_positive) AS average_precision
+FROM ranked GROUP BY run_id, class_index
+"""
