@@ -16,6 +16,7 @@ from doclabel.sources.outputs import Outputs
 from doclabel.sources.tables import read_table
 from doclabel.workflows.corpus_updates import WorkingCorpus
 from doclabel.workflows.evaluation import evaluate_model, holdout_error_report
+from doclabel.workflows.label_review import review_labels
 from doclabel.workflows.retraining import retrain
 from doclabel.workflows.scoring import propose_labels, score_new_deliveries
 
@@ -60,6 +61,18 @@ def label_unlabelled_articles(
     return Outputs(spark, output_dir).publish("proposed_labels", proposals)
 
 
+def label_review_queue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each given leaning beside the verdict of a final model that never saw the article.
+
+    The confidently contradicted articles go to the table ``review_queue`` for a person to check.
+    """
+    articles = inputs.articles_to_tokenize(spark, data_dir)
+    featurizer = inputs.featurizer(spark, data_dir)
+    return review_labels(articles, ARTICLES, featurizer, FINAL_MODEL, Outputs(spark, output_dir))
+
+
 def score_feed_with_saved_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
