@@ -123,6 +123,17 @@ def summarise(
     return sets
 
 
+def from_counts(counts: DataFrame, featurizer: Featurizer) -> TrainingSet:
+    """A training set without rows, for a learner that needs only their counts.
+
+    ``counts`` has the ``terms`` and ``documents`` of each ``label`` and ``bucket``. A class's rows
+    are the documents of its bucket `EVERY_DOCUMENT`.
+    """
+    what = f"the table of counts ({MAX_MODEL_CELLS.setting})"
+    cells = collect_bounded(counts, 2 * MAX_MODEL_CELLS.of(counts), what).to_pandas()
+    return _assemble(cells, counts.limit(0), "label", featurizer)
+
+
 def _fetch_cells(counts: DataFrame, n_sets: int) -> Iterator[pd.DataFrame]:
     """Each set's counts. They are fetched together if they take no more room than a model."""
     limit, what = MAX_MODEL_CELLS.of(counts), f"the table of counts ({MAX_MODEL_CELLS.setting})"

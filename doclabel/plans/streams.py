@@ -5,12 +5,14 @@ Called again with the same ``output_dir``, a job takes only the files that were
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doclabel.execution import spread
 from doclabel.models import ModelRegistry, NaiveBayes
-from doclabel.news import ARTICLES, AUDIT_NAMES, VERSION_ORDER
+from doclabel.news import ARTICLES, AUDIT_NAMES, LEANINGS, VERSION_ORDER
 from doclabel.plans import inputs
 from doclabel.sources.outputs import Outputs
 from doclabel.sources.tables import stream_table
 from doclabel.streaming import feed
+from doclabel.streaming.model_updates import LiveModel
 from doclabel.streaming.monitoring import monitor_drift, monitor_metrics
 
 
@@ -52,6 +54,20 @@ def stream_idf_refresh(
     return job.result().drop("n_documents")
 
 
+def stream_model_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The Naive Bayes model of every article's current version, kept up to date batch by batch.
+
+    Each batch's model is deployed to the output's ``live_model/registry``.
+    """
+    folder = Outputs(spark, output_dir).path("live_model")
+    featurizer = inputs.featurizer(spark, data_dir)
+    model = LiveModel(spark, folder, ARTICLES, featurizer, LEANINGS, VERSION_ORDER)
+    model.start_from(spread(inputs.articles(spark, data_dir), ARTICLES.id_col))
+    return model.follow(_feed(spark, data_dir)).result()
+
+
 def stream_running_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

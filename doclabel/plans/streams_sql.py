@@ -7,6 +7,7 @@ from doclabel.plans.shared_sql import (
     IDF_OF_DOCS,
     NAIVE_BAYES,
     SCORED_ROWS,
+    TEXT,
     metrics,
 )
 
@@ -48,6 +49,26 @@ docs AS (SELECT delivery_id AS id, text FROM deliveries WHERE text <> ''),
 {IDF_OF_DOCS}
 """
 
+CURRENT_MODEL = f"""
+WITH {FEED_ROWS},
+versions AS (
+    SELECT article_id, leaning, {TEXT} AS text FROM articles ANTI JOIN latest USING (article_id)
+    UNION ALL
+    SELECT article_id, coalesce(latest.leaning, articles.leaning), text
+    FROM latest LEFT JOIN articles USING (article_id)
+),
+docs AS (
+    SELECT 0 AS trial, article_id AS id, leaning AS label, 'train' AS split, text,
+        20000 AS width, 1 AS smoothing
+    FROM versions WHERE text <> '' AND leaning IN ('center-left', 'center', 'right')
+),
+{NAIVE_BAYES}
+SELECT class AS leaning, bucket, n AS n_train, log_prior,
+    ln((coalesce(s, 0) + 1) / denominator) AS log_likelihood
+FROM (SELECT *, unnest(range(20000))::INTEGER AS bucket FROM classes)
+LEFT JOIN sums USING (class, bucket)
+"""
+
 MONTHLY_METRICS = f"""
 WITH {SCORED_ROWS}, {metrics("scored", "run_id, month_start")}
 SELECT run_id, month_start, n, mistakes, accuracy, f1 FROM metrics

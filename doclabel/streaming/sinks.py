@@ -72,8 +72,15 @@ def upsert_rows(
 ) -> StreamJob:
     """Keep in ``<folder>/table`` each key's row that is greatest in ``order_by``."""
     table = UpsertTable(rows.sparkSession, f"{folder}/table", key, order_by)
-    writer = rows.writeStream.foreachBatch(lambda batch, _batch_id: table.upsert(batch))
-    return StreamJob(_start(rows.sparkSession, writer, folder, every), table.read)
+    query = start_batches(rows, lambda batch, _batch_id: table.upsert(batch), folder, every)
+    return StreamJob(query, table.read)
+
+
+def start_batches(
+    rows: DataFrame, action: Callable[[DataFrame, int], None], folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Call ``action`` with each batch and its number. After a stop, the last may come again."""
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(action), folder, every)
 
 
 def _start(
