@@ -27,7 +27,7 @@ from doclabel.plans import (
     training,
 )
 from doclabel.sources.outputs import Outputs
-from doclabel.workflows.csv_corpus import COMPARED_PERCENTS, classify_csv, compare_csv
+from doclabel.workflows.csv_corpus import COMPARED_PERCENTS, classify_csv, compare_csv, inspect_csv
 
 JOB_MODULES = (
     deliveries,
@@ -54,6 +54,8 @@ CLASSIFY_REPORTS = (
     "metrics",
     "mistake_preview",
 )
+# The tables that ``inspect`` prints ahead of its result.
+INSPECT_REPORTS = ("blank_rows", "label_order", "sample_predictions", "named_matrix")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -84,8 +86,15 @@ def _print(table: DataFrame, arguments: argparse.Namespace) -> None:
     table.show(arguments.rows, truncate=arguments.width, vertical=arguments.vertical)
 
 
+def _print_reports(outputs: Outputs, names: Sequence[str], arguments: argparse.Namespace) -> None:
+    for name in names:
+        print(name)
+        table = outputs.read(name)
+        _print(table.orderBy(*table.columns[:2]), arguments)
+
+
 def _csv_settings(arguments: argparse.Namespace) -> dict[str, object]:
-    """What `classify_csv` and `compare_csv` both take."""
+    """What every workflow on CSV files takes."""
     corpus = Corpus(arguments.id, arguments.label, tuple(arguments.text), tuple(arguments.context))
     classes = arguments.classes
     if classes is None and arguments.label == ARTICLES.label_col:
@@ -107,10 +116,7 @@ def _classify(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         **_csv_settings(arguments),
     )
     outputs = Outputs(spark, arguments.output_dir)
-    for name in CLASSIFY_REPORTS:
-        print(name)
-        table = outputs.read(name)
-        _print(table.orderBy(*table.columns[:2]), arguments)
+    _print_reports(outputs, CLASSIFY_REPORTS, arguments)
     print("confusion_matrix")
     labels = [row.class_name for row in sorted(outputs.read("label_order").collect())]
     _print(confusion_table(outputs.read("confusion_matrix"), labels), arguments)
@@ -121,6 +127,17 @@ def _compare(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return compare_csv(spark, train_percents=arguments.train_percent, **_csv_settings(arguments))
 
 
+def _inspect(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    counts = inspect_csv(
+        spark,
+        output_dir=arguments.output_dir,
+        train_percent=arguments.train_percent,
+        **_csv_settings(arguments),
+    )
+    _print_reports(Outputs(spark, arguments.output_dir), INSPECT_REPORTS, arguments)
+    return counts.orderBy("label_index")
+
+
 def _predict(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     model = ModelRegistry(spark, arguments.registry).load()
     text_cols = model.featurizer.text_cols
@@ -172,11 +189,13 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     classify = command("classify", _classify, "tune and evaluate a classifier on CSV files")
-    _add_csv_arguments(classify)
-    classify.add_argument("output_dir")
-    classify.add_argument(
-        "--train-percent", type=float, default=TRAIN_PERCENT, help="the share of rows to train on"
-    )
+    inspection = command("inspect", _inspect, "fit the final model on CSV files and show its work")
+    for fitting in (classify, inspection):
+        _add_csv_arguments(fitting)
+        fitting.add_argument("output_dir")
+        fitting.add_argument(
+            "--train-percent", type=float, default=TRAIN_PERCENT, help="the share to train on"
+        )
 
     compare = command("compare", _compare, "compare the two baseline models on CSV files")
     _add_csv_arguments(compare)

@@ -14,7 +14,7 @@ from doclabel.sources.folders import new_shared_folder, scratch_folder
 from doclabel.sources.outputs import Outputs
 from doclabel.sources.tables import listing_per_core, read_table
 from doclabel.streaming import ingest
-from doclabel.workflows.csv_corpus import audit_and_prepare, classify_csv
+from doclabel.workflows.csv_corpus import audit_and_prepare, classify_csv, compare_csv, inspect_csv
 
 
 def read_multiline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,27 @@ def classify_leaning_from_csv(
         return classify_csv(spark, folder, output_dir, stop_words=stop_words)
 
 
+def compare_baselines_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain logistic regression against Naive Bayes on the deliveries, at three training shares."""
+    stop_words = inputs.featurizer(spark, data_dir).stop_words
+    with scratch_folder(spark, "csv") as folder:
+        report = compare_csv(spark, _unpack(spark, data_dir, folder), stop_words=stop_words)
+    return report.withColumn("train_percent", report["train_percent"].cast("int"))
+
+
+def inspect_model_from_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The final model's confusion counts on the deliveries, in label order.
+
+    Also writes the blank records, the label mapping, five predictions and the named matrix.
+    """
+    stop_words = inputs.featurizer(spark, data_dir).stop_words
+    with scratch_folder(spark, "csv") as folder:
+        _unpack(spark, data_dir, folder)
+        return inspect_csv(spark, folder, output_dir, stop_words=stop_words)
+
+
 def ingest_csv_validated(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

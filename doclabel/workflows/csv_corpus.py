@@ -9,17 +9,18 @@ from pyspark.sql import types as T
 from doclabel.corpus import Corpus
 from doclabel.execution import local_table, spread
 from doclabel.functions.parsing import parse_as
-from doclabel.models import LOGISTIC_GRID, Learner, Logistic, NaiveBayes
+from doclabel.models import FINAL_MODEL, LOGISTIC_GRID, Learner, Logistic, NaiveBayes, fit
 from doclabel.models.training import Selection
 from doclabel.models.trials import Trial, run_trials
 from doclabel.news import ARTICLES, LEANINGS
 from doclabel.operators.audit import PREVIEW_LENGTH, audit_by_label, blank_rows, shorten_text
 from doclabel.operators.features import NUM_FEATURES, Featurizer, english_stop_words
 from doclabel.operators.prepare import combine_text, drop_empty_text, labelled_rows, select_columns
-from doclabel.operators.splits import TRAIN_PERCENT, in_lowest_lots, is_test, keyed_split
+from doclabel.operators.splits import TRAIN_PERCENT, in_lowest_lots, is_test, is_train, keyed_split
 from doclabel.sources.csv_files import read_csv, read_header, text_schema
 from doclabel.sources.outputs import Outputs
 from doclabel.workflows.evaluation import evaluate_model
+from doclabel.workflows.inspection import inspect_model
 from doclabel.workflows.tuning import tune_and_deploy
 
 PREVIEWED_RECORDS = 3
@@ -143,6 +144,32 @@ def compare_csv(
     return results.report().orderBy("trial").drop("trial")
 
 
+def inspect_csv(
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str | None,
+    corpus: Corpus = ARTICLES,
+    classes: Sequence[str] | None = LEANINGS,
+    stop_words: Sequence[str] | None = None,
+    learner: Learner = FINAL_MODEL,
+    text_ids: bool = False,
+    train_percent: float = TRAIN_PERCENT,
+    num_features: int = NUM_FEATURES,
+) -> DataFrame:
+    """Fit one model without a search, and return its confusion counts in label order.
+
+    ``output_dir`` receives all that `store_and_audit` and `inspect_model` write. The other
+    arguments are those of `classify_csv`.
+    """
+    outputs = Outputs(spark, output_dir)
+    records = load_csv(spark, csv_path, corpus, text_ids)
+    stored = store_and_audit(records, corpus, outputs, train_percent)["records"]
+    rows = labelled_rows(stored, corpus, classes)
+    featurizer = _featurizer(corpus, stop_words, num_features)
+    model = fit(rows.where(is_train()), corpus.label_col, featurizer, learner)
+    return inspect_model(model, rows.where(is_test()), corpus, outputs)
+
+
 def _featurizer(corpus: Corpus, stop_words: Sequence[str] | None, num_features: int) -> Featurizer:
     words = english_stop_words() if stop_words is None else tuple(stop_words)
     return Featurizer(corpus.text_cols, words, num_features)

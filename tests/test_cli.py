@@ -82,3 +82,13 @@ def test_classify_then_predict(spark, tickets, tmp_path, capsys):
     main(["predict", f"{out}/registry", new, out, "--id", "ticket"])
     predicted = Outputs(spark, out).read("predictions").select("ticket", "predicted")
     assert_same_rows(predicted, [(1, "billing"), (2, "login")])
+
+
+def test_inspect_shows_blank_records_and_the_named_matrix(spark, tickets, tmp_path, capsys):
+    settings = ["--train-percent", "70", "--num-features", "500"]
+    main(["inspect", tickets, str(tmp_path / "out"), *COLUMNS, *settings])
+    rows, held_out = printed_rows(capsys), held_out_teams(70)
+    assert ["Tblank", "login", "", "NULL"] in rows
+    at = rows.index(["label_index", "team", "0_login", "1_billing"])
+    assert rows[at + 1] == ["0", "login", str(held_out["login"]), "0"]
+    assert rows[at + 2] == ["1", "billing", "0", str(held_out["billing"])]
