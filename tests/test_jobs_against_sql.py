@@ -85,6 +85,7 @@ STATEMENTS = {
     evaluation.errors_by_category: evaluation_sql.ERRORS_BY_CATEGORY,
     monitoring.confidence_calibration: monitoring_sql.CONFIDENCE_CALIBRATION,
     monitoring.confidence_thresholds: monitoring_sql.CONFIDENCE_THRESHOLDS,
+    monitoring.class_ranking_quality: monitoring_sql.CLASS_RANKING_QUALITY,
     monitoring.paired_run_comparison: monitoring_sql.PAIRED_RUN_COMPARISON,
     monitoring.source_leaning_profile: monitoring_sql.SOURCE_LEANING_PROFILE,
     monitoring.prediction_drift: monitoring_sql.PREDICTION_DRIFT,
@@ -94,6 +95,7 @@ STATEMENTS = {
     streams.stream_feed_audit: streams_sql.FEED_AUDIT,
     streams.stream_latest_versions: streams_sql.LATEST_VERSIONS,
     streams.stream_idf_refresh: streams_sql.FEED_IDF,
+    streams.stream_model_updates: streams_sql.CURRENT_MODEL,
     streams.stream_running_metrics: streams_sql.MONTHLY_METRICS,
     streams.stream_prediction_drift: monitoring_sql.PREDICTION_DRIFT,
 }
