@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doclabel.functions.logic import any_of
 from doclabel.operators.ordering import sums_ahead
 
 # Bands per unit of log odds, from coarse to fine. Only the scores of one fine band are sorted
@@ -20,12 +21,12 @@ def ranking_quality(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     Each entry of a labelled row's ``probability`` that lies within 0 to 1 is a score. The row
     counts in ``n_positive`` if its ``label`` is that entry's index, and else in ``n_negative``.
     Equal scores count half in the ROC area, which is null unless there are rows of both kinds. The
-    average precision is null without positives. The ``by`` columns may not be null.
+    average precision is null without positives. Rows with a null in ``by`` are left out.
 
     Equal scores are counted before the shuffle, and no task sorts a whole class.
     """
     group = [*by, "class_index"]
-    bands = {f"_band{n}": F.floor(-_log_odds(F.col("score")) * n) for n in BANDS_PER_LOG_ODDS}
+    bands = {f"_band{n}": _band(F.col("score"), n) for n in BANDS_PER_LOG_ODDS}
     best_first = bands | {"_rank": -F.col("score")}
     ties = _score_counts(predictions, by).withColumns(best_first)
     curve = sums_ahead(ties, group, list(best_first), ["positives", "negatives"])
@@ -47,8 +48,9 @@ def ranking_quality(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _score_counts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     is_positive = F.col("label") == F.col("class_index")
+    has_gap = any_of(F.col(name).isNull() for name in (*by, "label"))
     return (
-        predictions.where(F.col("label").isNotNull())
+        predictions.where(~has_gap)
         .select(*by, "label", F.posexplode("probability").alias("class_index", "score"))
         .where(F.col("score").between(0, 1))
         .groupBy(*by, "class_index", "score")
@@ -58,6 +60,8 @@ def _score_counts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _log_odds(score: Column) -> Column:
+def _band(score: Column, per_log_odds: int) -> Column:
     at_the_ends = F.when(score == 0, -CERTAINTY).otherwise(CERTAINTY)
-    return F.coalesce(F.log(score) - F.log1p(-score), at_the_ends)
+    log_odds = F.coalesce(F.log(score) - F.log1p(-score), at_the_ends)
+    # Were a band nullable, each join on it would push its own null check into a scan of its own.
+    return F.zeroifnull(F.floor(-log_odds * per_log_odds))

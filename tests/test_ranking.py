@@ -6,6 +6,7 @@ from statistics import fmean
 
 from doclabel.execution import local_table
 from doclabel.operators.ranking import ranking_quality
+from doclabel.plans.monitoring import class_ranking_quality
 from tests.support import assert_same_rows
 
 SCORES = [0.0, -0.0, 5e-324, 1e-300, 0.25, 0.5, math.nextafter(0.5, 1), 0.5001, 1 - 2**-53, 1.0]
@@ -38,3 +39,10 @@ def test_ties_neighbours_and_extreme_scores_are_ranked_exactly(spark):
             (2, 1, 0, 1, None, None),
         ],
     )
+
+
+def test_the_log_is_scanned_once(spark, data_dir, no_broadcasts):
+    report = class_ranking_quality(spark, data_dir)
+    report.collect()
+    plans = report._jdf.queryExecution().executedPlan().toString()
+    assert plans.split("== Initial Plan ==")[0].count("FileScan") == 1
