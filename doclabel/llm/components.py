@@ -1,28 +1,34 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doclabel.functions.logic import bind
 from doclabel.llm.staging import Store
 
 # A fresh order of the nodes bounds the expected number of steps by the logarithm of their number.
 # Keeping each order for a few steps lets a star collapse in two.
 STEPS_PER_ORDER = 4
+# The time to merge links one by one is quadratic in their number, and under a second for so many.
+FEW_LINKS = 2048
 
 
-def connected_components(links: DataFrame, store: Store) -> DataFrame:
+def connected_components(links: DataFrame, store: Store, few_links: int = FEW_LINKS) -> DataFrame:
     """Give each ``node`` of the stored links ``(a, b)`` a ``component``, named by one of its nodes.
 
-    In each step every node merges into the first of itself and its neighbours, in hash order,
-    until no links are left. Steps are aggregations and joins, so no task gathers a node's links.
+    In each step every node merges into the first of itself and its neighbours, in hash order.
+    Steps are aggregations and joins, so no task gathers a node's links. Once no more than
+    ``few_links`` are left, a single step merges them all, in place of several nearly empty ones.
     A node that is linked only with itself is left out.
     """
     links = links.select("a", "b").where(F.col("a") != F.col("b"))
     steps = []
-    while not links.isEmpty():
+    while (n_links := links.count()) > few_links:
         merges = store(_first_neighbours(links, seed=len(steps) // STEPS_PER_ORDER))
         links = store(_contracted(links, merges))
         steps.append(merges)
+    if n_links:
+        steps.append(store(_merged_one_by_one(links)))
     if len(steps) < 2:
         return steps[0] if steps else links.toDF("node", "component")
     # From the last step back, so that only the final join is as large as the graph.
@@ -55,3 +61,27 @@ def _contracted(links: DataFrame, merges: DataFrame) -> DataFrame:
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
+
+
+def _merged_one_by_one(links: DataFrame) -> DataFrame:
+    """The components of a few links. Each in turn gives one end's label to all with the other's."""
+
+    def merge(labels: Column, link: Column) -> Column:
+        def renamed(ends: Column) -> Column:
+            return F.transform(labels, lambda old: F.when(old == ends[0], ends[1]).otherwise(old))
+
+        return bind(F.transform(link, lambda at: F.element_at(labels, at)), renamed)
+
+    def labelled(nodes: Column) -> Column:
+        def numbered(link: Column) -> Column:
+            return F.transform(link, lambda node: F.array_position(nodes, node).cast("int"))
+
+        def entry(node: Column, label: Column) -> Column:
+            return F.struct(node.alias("node"), F.element_at(nodes, label).alias("component"))
+
+        own_numbers = F.sequence(F.lit(1), F.size(nodes))
+        labels = F.aggregate(F.transform("links", numbered), own_numbers, merge)
+        return F.zip_with(nodes, labels, entry)
+
+    gathered = links.agg(F.sort_array(F.collect_list(F.array("a", "b"))).alias("links"))
+    return gathered.select(F.inline(bind(F.array_distinct(F.flatten("links")), labelled)))

@@ -2,11 +2,12 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from doclabel.execution import local_table
 from doclabel.llm import workers
-from doclabel.llm.components import connected_components
+from doclabel.llm.components import FEW_LINKS, connected_components
 from doclabel.llm.prefix_sums import running_totals
 from doclabel.llm.staging import scratch_tables, stored
 from doclabel.sources.folders import Folder, shared_root
@@ -27,17 +28,32 @@ def test_running_totals_restart_in_groups_that_span_many_ranges(spark):
     assert_same_rows(running_totals(table, ["at"], "size", by=["g"]), expected)
 
 
-def test_components_of_a_long_path_a_star_and_loops(spark):
+@pytest.mark.parametrize("few_links", [0, 30, FEW_LINKS])
+def test_components_of_a_long_path_a_star_and_loops(spark, few_links):
     links = [(n, n + 1) for n in range(120)] + [(500, n) for n in range(501, 700)]
     links += [(800, 801), (801, 800), (900, 900)]
+    table = local_table(spark, links, "a long, b long")
     with scratch_tables(spark, "test") as store:
-        found = rows_of(connected_components(local_table(spark, links, "a long, b long"), store))
+        found = rows_of(connected_components(table, store, few_links))
     groups = groups_of({node for link in links for node in link}, links)
     assert sorted(node for node, _ in found) == sorted(set(groups) - {900})
     assert all(component in groups[node] for node, component in found)
     assert len({component for _, component in found}) == 3
 
 
+def test_components_of_a_random_graph_whose_nodes_are_structs(spark):
+    pick = random.Random(2)
+    links = [tuple(pick.sample(range(3000), 2)) for _ in range(FEW_LINKS)]
+    ends = [F.struct(F.col(end).alias("n"), F.lit("x").alias("tag")).alias(end) for end in "ab"]
+    table = local_table(spark, links, "a long, b long").select(*ends)
+    with scratch_tables(spark, "test") as store:
+        found = rows_of(connected_components(table, store).select("node.n", "component.n"))
+    groups = groups_of({node for link in links for node in link}, links)
+    assert sorted(node for node, _ in found) == sorted(groups)
+    assert all(component in groups[node] for node, component in found)
+    assert len({component for _, component in found}) == len(set(map(min, groups.values())))
+
+
 def test_scratch_tables_go_and_stored_ones_stay(spark):
     root = Folder(spark, shared_root(spark))
     before, settings = set(root.names()), spark.conf.getAll
