@@ -4,28 +4,36 @@ Lines are normalised and fingerprinted by SimHash. Those that agree in enough bl
 a bucket, are verified by edit distance, and form groups through chains of such links.
 
 Equal lines are folded before any search. In a bucket, every line is first compared with one
-leader. Lines that match it are connected already, so only the others are compared with all. A
-bucket of many variants of one line thus costs linear time, and no connection is lost.
+leader, and the links of all buckets are merged into groups. That gathers nearly all variants of a
+line. Then only the lines outside a bucket's largest group are compared with its other groups, block
+by block. A bucket of many variants thus costs about linear time, and no connection is lost.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclabel.functions.logic import bind
-from doclabel.llm.components import connected_components
+from doclabel.llm.components import connected_components, relabel
 from doclabel.llm.documents import keyed_texts, row_key
 from doclabel.llm.simhash import LineMatch, fingerprint_lines, normalised_words
 from doclabel.llm.staging import Store, scratch_tables, shuffle_partitions, stored
 
+BLOCK_LINES = 1024
+
 
 def remove_similar_lines(
-    docs: DataFrame, match: LineMatch = LineMatch(), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    match: LineMatch = LineMatch(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
     """Remove all but the first line of each group, by id and then by position in the text.
 
     Returns for each input row ``doc_id``, the remaining ``text``, ``n_lines``, and the numbers of
     the ``removed`` lines, from 0. Lines end at line feeds. Case, digits and punctuation are
     ignored. A line without letters always stays, and one of very few words matches only its equals.
+    Large buckets are dealt to tasks in blocks of about ``block_lines``, which changes no result.
 
     A null text comes back empty, rows without an id come last, and repeated rows are one document
     and get the same result.
@@ -36,7 +44,7 @@ def remove_similar_lines(
         lines = store(
             occurrences.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n"))
         )
-        groups = connected_components(_links(lines, texts, match, store), store)
+        groups = _groups(lines, texts, match, block_lines, store)
         surplus = (
             occurrences.join(store(_keepers(lines, groups, store)), "line")
             .where(F.col("place") != F.col("keeper"))
@@ -76,37 +84,74 @@ def _occurrences(texts: DataFrame) -> DataFrame:
     return fingerprint_lines(lines).select("line", F.struct(key, "number").alias("place"))
 
 
-def _links(lines: DataFrame, texts: DataFrame, match: LineMatch, store: Store) -> DataFrame:
-    """Enough verified links ``(a, b)`` to connect all lines that the full set would connect."""
+def _groups(
+    lines: DataFrame, texts: DataFrame, match: LineMatch, block_lines: int, store: Store
+) -> DataFrame:
+    """Each line that has a verified link, as a ``node`` with its ``component``."""
     keyed = lines.select("line", F.explode(match.buckets(F.col("line.simhash"))).alias("bucket"))
     shared = store(keyed.groupBy("bucket").count().where(F.col("count") > 1).drop("count"))
-    members = store(keyed.join(shared, "bucket").withColumnRenamed("line", "a"))
-    spellings = store(_spellings(lines.join(members, F.col("line") == F.col("a"), "semi"), texts))
-    may_match = match.may_match(F.col("a"), F.col("b"))
+    members = store(keyed.join(shared, "bucket"))
+    spellings = store(_spellings(lines.join(members, "line", "semi"), texts))
 
     def verified(pairs: DataFrame) -> DataFrame:
         spelled = (
-            pairs.select("a", "b")
+            pairs.where((F.col("a") != F.col("b")) & match.may_match(F.col("a"), F.col("b")))
             .distinct()
             .join(spellings.toDF("a", "a_text"), "a")
             .join(spellings.toDF("b", "b_text"), "b")
-            .repartition(shuffle_partitions(pairs), "a", "b")
+            # By the pair itself, Spark would reuse the shuffle of `distinct`, which it coalesces.
+            .repartition(shuffle_partitions(pairs), F.xxhash64("a", "b"))
         )
         # As a stored column, the costly test is not pushed down into the uneven join.
         is_similar = match.are_similar(F.col("a_text"), F.col("b_text"))
-        return store(spelled.select("a", "b", is_similar.alias("ok"))).where("ok").drop("ok")
-
-    leaders = store(members.groupBy("bucket").agg(F.min("a").alias("b")))
-    followers = store(members.join(leaders, "bucket").where(F.col("a") != F.col("b")))
-    with_leaders = verified(followers.where(may_match))
-    strays = followers.join(with_leaders, ["a", "b"], "anti")
-    others = (
-        followers.drop("b")
-        .join(strays.select("bucket", F.col("a").alias("b")), "bucket")
-        .where((F.col("a") != F.col("b")) & may_match)
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        return store(spelled.select(*pairs.columns, is_similar.alias("ok"))).where("ok")
+
+    leaders = store(members.groupBy("bucket").agg(F.min("line").alias("b")))
+    with_leaders = members.join(leaders, "bucket").select(F.col("line").alias("a"), "b")
+    groups = connected_components(verified(with_leaders), store)
+
+    grouped = store(relabel(members.withColumn("group", F.col("line")), "group", groups))
+    bridges = verified(_pairs_across_groups(grouped, block_lines, store))
+    merges = connected_components(bridges.select("a_group", "b_group").toDF("a", "b"), store)
+    return relabel(groups, "component", merges).unionByName(merges).distinct()
+
+
+def _pairs_across_groups(members: DataFrame, block_lines: int, store: Store) -> DataFrame:
+    """The lines ``a`` and ``b`` that share a bucket but not yet a group, each with its group.
+
+    One of them lies outside the bucket's largest group, so only such lines visit all its blocks.
+    """
+    mixed = (
+        members.groupBy("bucket", "group")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("count", "group"))["group"].alias("largest"),
+            F.ceil(F.sum("count") / block_lines).alias("n_blocks"),
+            F.count("*").alias("n_groups"),
+        )
+        .where(F.col("n_groups") > 1)
+    )
+    members = members.join(store(mixed), "bucket")
+    is_inside = F.col("group") == F.col("largest")
+    visitors = members.where(~is_inside).select(
+        "bucket",
+        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"),
+        F.col("line").alias("a"),
+        F.col("group").alias("a_group"),
+    )
+    hosts = members.select(
+        "bucket",
+        F.pmod("line.digest", "n_blocks").alias("block"),
+        F.col("line").alias("b"),
+        F.col("group").alias("b_group"),
+        is_inside.alias("is_inside"),
+    )
+    return (
+        visitors.join(hosts, ["bucket", "block"])
+        .where(F.col("is_inside") | (F.col("a_group") < F.col("b_group")))
+        .select("a", "b", "a_group", "b_group")
     )
-    return with_leaders.unionByName(verified(others))
 
 
 def _spellings(lines: DataFrame, texts: DataFrame) -> DataFrame:

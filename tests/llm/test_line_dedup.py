@@ -7,8 +7,9 @@ from xxhash import xxh64_intdigest
 
 from doclabel.execution import local_table
 from doclabel.llm import queries
-from doclabel.llm.line_dedup import remove_similar_lines
+from doclabel.llm.line_dedup import _pairs_across_groups, remove_similar_lines
 from doclabel.llm.simhash import LANE_FEATURES, LineMatch, fingerprint_lines
+from doclabel.llm.staging import scratch_tables
 from tests.llm.corpora import documents, edited, groups_of, id_order, odd_rows, prose, sample_texts
 from tests.support import assert_same_rows
 
@@ -78,10 +79,19 @@ def test_lines_that_miss_their_leader_are_still_connected(spark):
     match = LineMatch(blocks=16, radius=15, max_bits_apart=20)
     rows = [(n, edited(prose(n % 25, 5), n, n % 4)) for n in range(150)]
     expected = brute_force(rows, match)
-    assert_same_rows(remove_similar_lines(documents(spark, rows), match), expected)
+    assert_same_rows(remove_similar_lines(documents(spark, rows), match, block_lines=4), expected)
     assert sum(not removed for *_, removed in expected) < 60
 
 
+def test_a_large_group_is_compared_only_with_the_rest_of_its_bucket(spark):
+    rows = [(1, n, min(n, 2)) for n in range(3000)] + [(2, n, 2) for n in range(2, 3000)]
+    members = local_table(spark, rows, "bucket long, digest long, group long")
+    members = members.select("bucket", F.struct("digest").alias("line"), "group")
+    with scratch_tables(spark, "test") as store:
+        pairs = _pairs_across_groups(members, 100, store).select("a.digest", "b.digest")
+        assert_same_rows(pairs, [(a, b) for a in (0, 1) for b in range(a + 1, 3000)])
+
+
 def test_edit_similarity_equals_the_full_table(spark):
     pick = random.Random(5)
 
