@@ -5,7 +5,7 @@
 | `quality` | Rule counts, and a likelihood ratio between trusted and raw text |
 | `exact_dedup` | Finds identical texts by their recipes of content-defined chunks |
 | `jaccard_join` | Finds near copies by MinHash bands, verified on whole n-gram sets |
-| `line_dedup` | Keeps one of each group of similar lines, found by SimHash |
+| `line_dedup` | Keeps one of each group of similar lines, found by SimHash and n-gram bands |
 | `substring_dedup` | Cuts passages that an earlier document has too |
 | `mixing` | Draws documents so that sources get temperature-scaled weights |
 | `sharding` | Cuts the corpus into contiguous shards of equal bytes |

@@ -1,7 +1,8 @@
 """Keeping one occurrence of each group of equal or similar lines in a corpus.
 
-Lines are normalised and fingerprinted by SimHash. Those that agree in enough blocks of it meet in
-a bucket, are verified by edit distance, and form groups through chains of such links.
+Lines are normalised and fingerprinted by SimHash. Those that agree in enough blocks of it, or in a
+MinHash band of their character n-grams, meet in a bucket. They are verified by edit distance, and
+form groups through chains of such links.
 
 Equal lines are folded before any search. In a bucket, every line is first compared with one
 leader, and the links of all buckets are merged into groups. That gathers nearly all variants of a
@@ -9,12 +10,15 @@ line. Then only the lines outside a bucket's largest group are compared with its
 by block. A bucket of many variants thus costs about linear time, and no connection is lost.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclabel.functions.logic import bind
 from doclabel.llm.components import connected_components, relabel
 from doclabel.llm.documents import keyed_texts, row_key
+from doclabel.llm.gram_bands import band_keys
 from doclabel.llm.simhash import LineMatch, fingerprint_lines, normalised_words
 from doclabel.llm.staging import Store, scratch_tables, shuffle_partitions, stored
 
@@ -88,10 +92,10 @@ def _groups(
     lines: DataFrame, texts: DataFrame, match: LineMatch, block_lines: int, store: Store
 ) -> DataFrame:
     """Each line that has a verified link, as a ``node`` with its ``component``."""
-    keyed = lines.select("line", F.explode(match.buckets(F.col("line.simhash"))).alias("bucket"))
-    shared = store(keyed.groupBy("bucket").count().where(F.col("count") > 1).drop("count"))
-    members = store(keyed.join(shared, "bucket"))
-    spellings = store(_spellings(lines.join(members, "line", "semi"), texts))
+    with scratch_tables(lines.sparkSession, "spellings") as store_briefly:
+        all_spellings = store_briefly(_spellings(lines, texts))
+        members = store(_members(all_spellings, match, store_briefly))
+        spellings = store(all_spellings.join(members.select("line").distinct(), "line", "semi"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         spelled = (
@@ -116,6 +120,21 @@ def _groups(
     return relabel(groups, "component", merges).unionByName(merges).distinct()
 
 
+def _members(spellings: DataFrame, match: LineMatch, store: Store) -> DataFrame:
+    """Each ``line`` with every ``bucket`` that it shares with another."""
+
+    def sharing(keys: DataFrame) -> DataFrame:
+        with scratch_tables(keys.sparkSession, "line-keys") as store_briefly:
+            keyed = store_briefly(keys).select("digest", F.explode("buckets").alias("bucket"))
+            shared = keyed.groupBy("bucket").count().where(F.col("count") > 1).drop("count")
+            return store(keyed.join(store_briefly(shared), "bucket"))
+
+    lines = spellings.select("line", "line.digest")
+    blocks = lines.select("digest", match.buckets(F.col("line.simhash")).alias("buckets"))
+    passes = [blocks, *band_keys(spellings, match.bands, match.min_similarity)]
+    return reduce(DataFrame.unionByName, map(sharing, passes)).join(lines, "digest").drop("digest")
+
+
 def _pairs_across_groups(members: DataFrame, block_lines: int, store: Store) -> DataFrame:
     """The lines ``a`` and ``b`` that share a bucket but not yet a group, each with its group.
 

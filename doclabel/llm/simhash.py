@@ -27,20 +27,23 @@ ANCHOR_LENGTH = 8
 class LineMatch:
     """When two normalised lines are linked.
 
-    Their SimHashes, cut into ``blocks``, must agree in all but ``radius`` blocks. By the pigeonhole
-    principle they do if they differ in ``radius`` bits at most, and they often do if in more, up to
-    ``max_bits_apart``. Then one minus their edit distance over the longer line's length must be
-    ``min_similarity`` at least. More blocks and a wider radius find more, with more join keys.
+    One minus their edit distance over the longer line's length must be ``min_similarity`` at least.
+    They are compared if their SimHashes, cut into ``blocks``, agree in all but ``radius`` blocks,
+    as they must if they differ in ``radius`` bits at most. Most similar lines are further apart, so
+    they are also compared if they agree in one of ``bands`` MinHash bands of character n-grams.
+    The default is sized for a similarity of 0.8. More bands find more, with more join keys.
     """
 
     min_similarity: float = 0.8
     blocks: int = 4
     radius: int = 2
-    max_bits_apart: int = 12
+    bands: int = 64
 
     def __post_init__(self):
         if not (0 <= self.radius < self.blocks <= BITS and 0 <= self.min_similarity <= 1):
             raise ValueError("need 0 <= radius < blocks <= 64 and 0 <= min_similarity <= 1")
+        if self.bands < 1:
+            raise ValueError("need bands >= 1")
 
     def masks(self) -> list[int]:
         """The bits of each choice of blocks that may be the agreeing ones, as signed longs."""
@@ -55,10 +58,8 @@ class LineMatch:
         return F.array(*(F.xxhash64(mask, simhash.bitwiseAND(mask)) for mask in masks))
 
     def may_match(self, a: Column, b: Column) -> Column:
-        """The tests that need only each line's ``simhash`` and ``length``."""
-        bits_apart = F.bit_count(a["simhash"].bitwiseXOR(b["simhash"]))
-        is_as_long = F.abs(a["length"] - b["length"]) <= self._max_edits(a["length"], b["length"])
-        return is_as_long & (bits_apart <= max(self.max_bits_apart, self.radius))
+        """A test that needs only each line's ``length``, and that all similar lines pass."""
+        return F.abs(a["length"] - b["length"]) <= self._max_edits(a["length"], b["length"])
 
     def are_similar(self, a: Column, b: Column) -> Column:
         """Whether two normalised lines reach ``min_similarity``.

@@ -35,16 +35,15 @@ def is_similar(a: str, b: str) -> bool:
     return 5 * costs[-1] <= max(len(a), len(b))
 
 
-def brute_force(rows, match: LineMatch) -> list[tuple]:
+def brute_force(rows) -> list[tuple]:
+    """The result if all pairs of lines are linked by edit similarity alone."""
     lines = {normalised(line) for _, text in rows for line in (text or "").split("\n")} - {""}
-    hashes, width = {line: simhash(line) for line in lines}, 64 // match.blocks
+    triples = {line: set(zip(line, line[1:], line[2:])) for line in lines}
 
     def is_linked(a: str, b: str) -> bool:
-        apart = hashes[a] ^ hashes[b]
-        if apart.bit_count() > match.max_bits_apart:
-            return False
-        unequal = sum((apart >> at) % (1 << width) > 0 for at in range(0, 64, width))
-        return unequal <= match.radius and is_similar(a, b)
+        # An edit destroys three triples at most, so this only saves time.
+        fewest_edits = max(len(triples[a] - triples[b]) // 3, abs(len(a) - len(b)))
+        return 5 * fewest_edits <= max(len(a), len(b)) and is_similar(a, b)
 
     groups = groups_of(lines, (pair for pair in combinations(lines, 2) if is_linked(*pair)))
     seen, results = set(), {}
@@ -67,18 +66,36 @@ def test_odd_rows_and_variants_of_boilerplate(spark):
         (21, f"{notice}\n\n---\nPAGE 2 of 7.\r"),
         *((100 + n, f"{prose(100 + n, 8)}\n{edited(notice, n, 1)}") for n in range(8)),
     ]
-    expected = brute_force(rows, LineMatch())
+    expected = brute_force(rows)
     assert_same_rows(remove_similar_lines(documents(spark, rows)), expected)
     removed = {row[0]: row[3] for row in expected}
     assert (removed[20], removed[21]) == ([4], [3])
-    assert sum(removed[100 + n] == [1] for n in range(8)) >= 4
+    assert sum(removed[100 + n] == [1] for n in range(8)) == 8
+
+
+def test_similar_lines_are_found_however_far_apart_their_simhashes_are(spark):
+    pairs = []
+    for seed, n_words in enumerate([10, 20, 40, 60, 90] * 4):
+        words = prose(seed, n_words).split()
+        for at in random.Random(seed).sample(range(n_words), n_words // 7):
+            words[at] = prose(1000 + 100 * seed + at, 1)
+        pairs.append((prose(seed, n_words), " ".join(words)))
+        line = prose(100 + seed, n_words)
+        pairs.append((line, edited(line, seed, n_words // 4)))
+    # Just at the threshold, and just below it.
+    pairs += [(f"{prose(n, 40)[:119]}q", f"{prose(n, 40)[:119]}q{'z' * n}") for n in (30, 31)]
+    assert sum((simhash(a) ^ simhash(b)).bit_count() > 12 for a, b in pairs) > 10
+    rows = [(n, "\n".join(pair)) for n, pair in enumerate(pairs)]
+    expected = brute_force(rows)
+    assert [removed for *_, removed in expected] == [[1]] * 41 + [[]]
+    assert_same_rows(remove_similar_lines(documents(spark, rows)), expected)
 
 
 def test_lines_that_miss_their_leader_are_still_connected(spark):
     """With short keys, each bucket mixes unrelated lines, so most links avoid its leader."""
-    match = LineMatch(blocks=16, radius=15, max_bits_apart=20)
+    match = LineMatch(blocks=16, radius=15)
     rows = [(n, edited(prose(n % 25, 5), n, n % 4)) for n in range(150)]
-    expected = brute_force(rows, match)
+    expected = brute_force(rows)
     assert_same_rows(remove_similar_lines(documents(spark, rows), match, block_lines=4), expected)
     assert sum(not removed for *_, removed in expected) < 60
 
