@@ -1,16 +1,17 @@
 """Join keys for similar lines: MinHash bands of character n-grams, as Spark expressions.
 
-An edit changes only the n-grams around it, so similar lines have many in common. If that is the
-share ``s`` of all their n-grams, they agree in a band of ``rows`` hashes with chance ``s ** rows``.
+A line's n-grams are sorted by hash, and a band is ``rows`` neighbours in that order. An edit
+changes only the n-grams around it, so similar lines have many in common. If that is the share ``s``
+of all their n-grams, a band of one is also the other's with a chance of about ``s ** rows``.
 """
 
-import random
-from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from doclabel.functions.logic import bind
+
 
 class Scale(NamedTuple):
     """How pairs are sought whose longer line has ``min_length`` characters or more."""
@@ -21,52 +22,49 @@ class Scale(NamedTuple):
 
 
 # Long lines share many short n-grams by chance, and short lines lose their long ones to one edit.
-SCALES = (Scale(0, 5, 4), Scale(128, 6, 4))
-MAX_ROWS = max(scale.rows for scale in SCALES)
-# So few minima fit in generated code, and only so many keys of a line are on disk at a time.
-BANDS_PER_PASS = 8
+SCALES = (Scale(0, 2, 3), Scale(16, 3, 3), Scale(32, 4, 3), Scale(64, 5, 4), Scale(128, 6, 4))
+# One hash in so many starts a band, so that bands seldom overlap.
+SPACING = 4
 # In UTF-32, an n-gram is cut out without walking through the characters before it.
 CHAR_BYTES = 4
 
 
-def band_keys(spellings: DataFrame, bands: int, min_similarity: float) -> Iterator[DataFrame]:
-    """For a few bands at a time, the ``digest`` and ``buckets`` of each ``line`` and ``text``."""
-    scaled = spellings.select(
-        "line.digest", "text", F.inline(_scales(F.col("line.length"), min_similarity))
-    )
-    margin = F.repeat(F.lit(" "), F.col("gram") - 1)
-    width = F.col("gram") * CHAR_BYTES
-    starts = F.sequence(F.lit(1), F.length("chars") - width + 1, F.lit(CHAR_BYTES))
-    grams = (
-        scaled.withColumn("chars", F.encode(F.concat(margin, "text", margin), "UTF-32"))
-        .withColumn("start", F.explode(starts))
-        .withColumn("chars", F.substring("chars", F.col("start"), width))
-    )
-    for first in range(0, bands, BANDS_PER_PASS):
-        keys = map(_band_key, range(first, min(first + BANDS_PER_PASS, bands)))
-        yield (
-            grams.withColumn("hash", F.shiftrightunsigned(F.xxhash64(F.lit(first), "chars"), 33))
-            .groupBy("digest", "gram", "rows")
-            .agg(F.array(*keys).alias("buckets"))
-            .select("digest", "buckets")
-        )
-
-
-def _scales(length: Column, min_similarity: float) -> Column:
-    """The scale of a line, and those of the longer lines that it can be similar to."""
-    choices = []
+def band_keys(text: Column, bands: int, min_similarity: float) -> Column:
+    """About ``bands`` keys for a line's scale, and for those of longer lines it can resemble."""
+    keys = []
     for scale, following in zip(SCALES, (*SCALES[1:], None)):
-        fits = length >= int(scale.min_length * min_similarity)
+        fits = F.length(text) >= int(scale.min_length * min_similarity)
         if following:
-            fits &= length < following.min_length
-        shape = F.struct(F.lit(scale.gram).alias("gram"), F.lit(scale.rows).alias("rows"))
-        choices.append(F.when(fits, shape))
-    return F.array_compact(F.array(*choices))
-
-
-def _band_key(band: int) -> Column:
-    """Aggregate one band. Each odd factor reorders the 31-bit hashes, and cannot overflow."""
-    pick = random.Random(band)
-    factors = [pick.getrandbits(32) | 1 for _ in range(MAX_ROWS)]
-    minima = [F.min((F.col("hash") * factor).bitwiseAND(2**32 - 1)) for factor in factors]
-    return F.xxhash64(F.lit(band), "gram", F.slice(F.array(*minima), 1, F.col("rows")))
+            fits &= F.length(text) < following.min_length
+        keys.append(F.when(fits, _bands(_gram_hashes(text, scale.gram), bands, scale.rows)))
+    return F.flatten(F.array_compact(F.array(*keys)))
+
+
+def _gram_hashes(text: Column, gram: int) -> Column:
+    """The distinct n-grams. With margins, a character at either end is in as many as any other."""
+    margin, width = F.lit(" " * (gram - 1)), gram * CHAR_BYTES
+
+    def hashes(chars: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(chars) - width + 1, F.lit(CHAR_BYTES))
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(chars, at, width)))
+
+    return F.array_distinct(bind(F.encode(F.concat(margin, text, margin), "UTF-32"), hashes))
+
+
+def _bands(hashes: Column, bands: int, rows: int) -> Column:
+    """The keys. A line with too few n-grams for them lists these in several independent orders."""
+    n_starts = bands * SPACING
+
+    def ordered(grams: Column) -> Column:
+        def order(seed: Column) -> Column:
+            return F.sort_array(F.transform(grams, lambda gram: F.xxhash64(seed, gram)))
+
+        seeds = F.sequence(F.lit(1), F.ceil((n_starts + rows) / F.size(grams)))
+        return F.flatten(F.transform(seeds, order))
+
+    def keys(order: Column) -> Column:
+        places = F.sequence(F.lit(0), F.lit(n_starts - 1))
+        starts = F.filter(places, lambda at: order[at] % SPACING == 0)
+        return F.transform(starts, lambda at: F.xxhash64(*(order[at + n] for n in range(rows))))
+
+    return bind(bind(hashes, ordered), keys)

@@ -23,6 +23,8 @@ from doclabel.llm.simhash import LineMatch, fingerprint_lines, normalised_words
 from doclabel.llm.staging import Store, scratch_tables, shuffle_partitions, stored
 
 BLOCK_LINES = 1024
+# The keys outweigh the text, so only a part of them is shuffled at a time.
+KEY_PASSES = 4
 
 
 def remove_similar_lines(
@@ -36,7 +38,7 @@ def remove_similar_lines(
 
     Returns for each input row ``doc_id``, the remaining ``text``, ``n_lines``, and the numbers of
     the ``removed`` lines, from 0. Lines end at line feeds. Case, digits and punctuation are
-    ignored. A line without letters always stays, and one of very few words matches only its equals.
+    ignored. A line without letters always stays. Short and unspaced lines match like any other.
     Large buckets are dealt to tasks in blocks of about ``block_lines``, which changes no result.
 
     A null text comes back empty, rows without an id come last, and repeated rows are one document
@@ -122,17 +124,18 @@ def _groups(
 
 def _members(spellings: DataFrame, match: LineMatch, store: Store) -> DataFrame:
     """Each ``line`` with every ``bucket`` that it shares with another."""
-
-    def sharing(keys: DataFrame) -> DataFrame:
-        with scratch_tables(keys.sparkSession, "line-keys") as store_briefly:
-            keyed = store_briefly(keys).select("digest", F.explode("buckets").alias("bucket"))
-            shared = keyed.groupBy("bucket").count().where(F.col("count") > 1).drop("count")
-            return store(keyed.join(store_briefly(shared), "bucket"))
-
-    lines = spellings.select("line", "line.digest")
-    blocks = lines.select("digest", match.buckets(F.col("line.simhash")).alias("buckets"))
-    passes = [blocks, *band_keys(spellings, match.bands, match.min_similarity)]
-    return reduce(DataFrame.unionByName, map(sharing, passes)).join(lines, "digest").drop("digest")
+    blocks = match.buckets(F.col("line.simhash"))
+    bands = band_keys(F.col("text"), match.bands, match.min_similarity)
+    keys = store(spellings.select("line.digest", F.concat(blocks, bands).alias("buckets")))
+    keyed = keys.select("digest", F.explode("buckets").alias("bucket"))
+
+    def sharing(number: int) -> DataFrame:
+        part = keyed.where(F.pmod("bucket", F.lit(KEY_PASSES)) == number)
+        shared = store(part.groupBy("bucket").count().where(F.col("count") > 1).drop("count"))
+        return store(part.join(shared, "bucket"))
+
+    members = reduce(DataFrame.unionByName, map(sharing, range(KEY_PASSES)))
+    return members.join(spellings.select("line", "line.digest"), "digest").drop("digest")
 
 
 def _pairs_across_groups(members: DataFrame, block_lines: int, store: Store) -> DataFrame:

@@ -14,6 +14,7 @@ TOKEN = r"[\p{L}\p{M}]+"
 # Words weigh as much as they are long, up to this, so that common short words count less.
 MAX_WEIGHT = 6
 # With fewer words, one of them could decide all bits and gather unlike lines in one bucket.
+# Such lines meet their variants through the bands of their character n-grams.
 MIN_FEATURES = 4
 # One sum counts the votes for four bits, each in 16 bits of a long, for up to so many features.
 LANE_BITS = 16
@@ -21,6 +22,8 @@ LANES = 0x0001_0001_0001_0001
 LANE_FEATURES = (2 ** (LANE_BITS - 1) - 1) // MAX_WEIGHT
 # A word this long that two similar lines share is nearly always at corresponding places.
 ANCHOR_LENGTH = 8
+# Lines up to this length often meet by chance. They carry their text, to be compared on the spot.
+SHORT_LENGTH = 64
 
 
 @dataclass(frozen=True)
@@ -58,8 +61,11 @@ class LineMatch:
         return F.array(*(F.xxhash64(mask, simhash.bitwiseAND(mask)) for mask in masks))
 
     def may_match(self, a: Column, b: Column) -> Column:
-        """A test that needs only each line's ``length``, and that all similar lines pass."""
-        return F.abs(a["length"] - b["length"]) <= self._max_edits(a["length"], b["length"])
+        """The tests that need only ``length`` and ``short_text``. All similar lines pass them."""
+        limit = self._max_edits(a["length"], b["length"])
+        is_long = F.greatest(a["length"], b["length"]) > SHORT_LENGTH
+        is_within = F.call_function("levenshtein", a["short_text"], b["short_text"], limit) >= 0
+        return (F.abs(a["length"] - b["length"]) <= limit) & (is_long | is_within)
 
     def are_similar(self, a: Column, b: Column) -> Column:
         """Whether two normalised lines reach ``min_similarity``.
@@ -89,7 +95,7 @@ def normalised_words(line: Column) -> Column:
 
 
 def fingerprint_lines(lines: DataFrame) -> DataFrame:
-    """Replace the column ``words`` by ``line``, a struct of ``digest``, ``simhash`` and ``length``.
+    """Replace ``words`` by ``line``: its ``digest``, ``simhash``, ``length`` and ``short_text``.
 
     The features are the distinct words, or the whole line if it has fewer than `MIN_FEATURES`.
     Lines without words are left out. The other columns must identify a row.
@@ -101,6 +107,8 @@ def fingerprint_lines(lines: DataFrame) -> DataFrame:
         n_features > LANE_FEATURES, _simhash_bit_by_bit(F.col("features"))
     )
     voters = F.when(F.col("ready").isNull(), F.col("features")).otherwise(F.slice("features", 1, 1))
+    short_text = F.when(F.col("length") <= SHORT_LENGTH, F.col("joined")).otherwise("")
+    identity = [*others, "digest", "length", "short_text"]
 
     # Raised by this, a lane's votes reach its second highest bit just if they are the majority.
     top = LANE_BITS - 2
@@ -114,13 +122,13 @@ def fingerprint_lines(lines: DataFrame) -> DataFrame:
         lines.withColumn("joined", F.concat_ws(" ", "words"))
         .withColumn("features", F.array_distinct("words"))
         .withColumns({"digest": F.xxhash64("joined"), "length": F.length("joined")})
-        .withColumn("ready", ready)
-        .select(*others, "digest", "length", "ready", F.explode(voters).alias("feature"))
+        .withColumns({"ready": ready, "short_text": short_text})
+        .select(*identity, "ready", F.explode(voters).alias("feature"))
         .withColumn("hash", F.coalesce("ready", F.xxhash64("feature")))
         .withColumn("weight", _weight(F.col("feature")))
-        .groupBy(*others, "digest", "length")
+        .groupBy(*identity)
         .agg(reduce(_either_bit, map(majorities, range(LANE_BITS))).alias("simhash"))
-        .select(*others, F.struct("digest", "simhash", "length").alias("line"))
+        .select(*others, F.struct("digest", "simhash", "length", "short_text").alias("line"))
     )
 
 

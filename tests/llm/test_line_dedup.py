@@ -91,6 +91,26 @@ def test_similar_lines_are_found_however_far_apart_their_simhashes_are(spark):
     assert_same_rows(remove_similar_lines(documents(spark, rows)), expected)
 
 
+def test_variants_of_short_and_unspaced_lines_are_removed(spark):
+    # All lines and their typos are made up for the test.
+    clause = "".join(map(chr, random.Random(1).sample(range(0x4E00, 0x9F00), 150)))
+    similar = [
+        ("All rights reserved", "All right reserved"),
+        ("Share", "Shore"),
+        ("版权所有不得转载", "版权所有不可转载"),
+        ("この記事の無断転載を禁じます。", "この写真の無断転載を禁じます。"),
+        ("สงวนลิขสิทธิ์ทั้งหมด", "สงวนลิขสิทธิทั้งหมด"),
+        (clause, f"{clause[:40]}之{clause[41:90]}{clause[95:]}"),
+        *((clause[n : n + 5], clause[n : n + 5].replace(clause[n + 2], "之")) for n in (0, 9, 18)),
+        *((clause[-n:], clause[-n - n // 4 :]) for n in (15, 31, 63)),
+    ]
+    unlike = [("Home", "Hose"), ("Next page", "Last page")]
+    rows = [(n, "\n".join(pair)) for n, pair in enumerate(similar + unlike)]
+    expected = brute_force(rows)
+    assert [removed for *_, removed in expected] == [[1]] * len(similar) + [[]] * len(unlike)
+    assert_same_rows(remove_similar_lines(documents(spark, rows)), expected)
+
+
 def test_lines_that_miss_their_leader_are_still_connected(spark):
     """With short keys, each bucket mixes unrelated lines, so most links avoid its leader."""
     match = LineMatch(blocks=16, radius=15)
