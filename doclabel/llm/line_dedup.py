@@ -19,7 +19,7 @@ from doclabel.functions.logic import bind
 from doclabel.llm.components import connected_components, relabel
 from doclabel.llm.documents import keyed_texts, row_key
 from doclabel.llm.gram_bands import band_keys
-from doclabel.llm.simhash import LineMatch, fingerprint_lines, normalised_words
+from doclabel.llm.simhash import TOKEN, LineMatch, fingerprint_lines, normalised_words
 from doclabel.llm.staging import Store, scratch_tables, shuffle_partitions, stored
 
 BLOCK_LINES = 1024
@@ -38,7 +38,8 @@ def remove_similar_lines(
 
     Returns for each input row ``doc_id``, the remaining ``text``, ``n_lines``, and the numbers of
     the ``removed`` lines, from 0. Lines end at line feeds. Case, digits and punctuation are
-    ignored. A line without letters always stays. Short and unspaced lines match like any other.
+    ignored in lines with letters. Short and unspaced lines match like any other. A line with digits
+    but no letters matches its copies, and one with neither always stays.
     Large buckets are dealt to tasks in blocks of about ``block_lines``, which changes no result.
 
     A null text comes back empty, rows without an id come last, and repeated rows are one document
@@ -126,7 +127,9 @@ def _members(spellings: DataFrame, match: LineMatch, store: Store) -> DataFrame:
     """Each ``line`` with every ``bucket`` that it shares with another."""
     blocks = match.buckets(F.col("line.simhash"))
     bands = band_keys(F.col("text"), match.bands, match.min_similarity)
-    keys = store(spellings.select("line.digest", F.concat(blocks, bands).alias("buckets")))
+    # A date or an amount that differs in one digit is another value, not a variant.
+    worded = spellings.where(F.col("text").rlike(TOKEN))
+    keys = store(worded.select("line.digest", F.concat(blocks, bands).alias("buckets")))
     keyed = keys.select("digest", F.explode("buckets").alias("bucket"))
 
     def sharing(number: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doclabel.functions.logic import bind
+from doclabel.llm.documents import words as split_at_spaces
 
 BITS = 64
 TOKEN = r"[\p{L}\p{M}]+"
@@ -90,8 +91,13 @@ class LineMatch:
 
 
 def normalised_words(line: Column) -> Column:
-    """A line's runs of letters, in lower case. Digits and punctuation only part them."""
-    return F.regexp_extract_all(F.lower(line), F.lit(TOKEN), 0)
+    """A line's runs of letters, in lower case. Digits and punctuation only part them.
+
+    A line with digits but no letters stands for itself, apart from its spacing.
+    """
+    is_numeric = ~line.rlike(TOKEN) & line.rlike(r"\p{N}")
+    letter_runs = F.regexp_extract_all(F.lower(line), F.lit(TOKEN), 0)
+    return F.when(is_numeric, split_at_spaces(line)).otherwise(letter_runs)
 
 
 def fingerprint_lines(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows
 
 
 def normalised(line: str) -> str:
-    return " ".join(regex.findall(r"[\p{L}\p{M}]+", line.lower()))
+    words = regex.findall(r"[\p{L}\p{M}]+", line.lower())
+    return " ".join(line.split() if not words and regex.search(r"\p{N}", line) else words)
 
 
 def simhash(line: str) -> int:
@@ -111,6 +112,17 @@ def test_variants_of_short_and_unspaced_lines_are_removed(spark):
     assert_same_rows(remove_similar_lines(documents(spark, rows)), expected)
 
 
+def test_copies_of_numeric_lines_go_and_other_numbers_stay(spark):
+    # The phone numbers and dates are made up for the test.
+    rows = [
+        (1, "+1 555-0100\n2024-01-05\n1.5 | 20\n---\n٢٠٢٤"),
+        (2, "+1 555-0100\r\n2024-01-06\n-1.5 | 20\n---\n٢٠٢٤\n2024-01-05\n+1 555-0101"),
+    ]
+    kept = "2024-01-06\n-1.5 | 20\n---\n+1 555-0101"
+    expected = [(*rows[0], 5, []), (2, kept, 7, [0, 4, 5])]
+    assert_same_rows(remove_similar_lines(documents(spark, rows)), expected)
+
+
 def test_lines_that_miss_their_leader_are_still_connected(spark):
     """With short keys, each bucket mixes unrelated lines, so most links avoid its leader."""
     match = LineMatch(blocks=16, radius=15)
