@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from doclabel.execution import local_table
-from doclabel.llm import queries
+from doclabel.llm import line_dedup, queries, staging
 from doclabel.llm.line_dedup import _pairs_across_groups, remove_similar_lines
 from doclabel.llm.simhash import LANE_FEATURES, LineMatch, fingerprint_lines
 from doclabel.llm.staging import scratch_tables
+from doclabel.sources import folders
 from tests.llm.corpora import documents, edited, groups_of, id_order, odd_rows, prose, sample_texts
 from tests.support import assert_same_rows
 
@@ -155,6 +156,52 @@ def test_edit_similarity_equals_the_full_table(spark):
     assert_same_rows(found, [(a, b, is_similar(a, b)) for a, b in pairs])
 
 
+def test_unlike_lines_are_turned_down_early_but_no_similar_ones(spark):
+    # The lines and their typos are made up for the test.
+    pick, pairs = random.Random(6), []
+    for seed in range(1200):
+        line = prose(seed, pick.randint(1, 9))
+        chars = list(line)
+        for _ in range(len(line) // 5 + pick.randint(0, 2)):
+            at = pick.randrange(len(chars) + 1)
+            chars[at : at + pick.randint(0, 1)] = pick.choice(["", "x", "之", "\U00020000"])
+        pairs.append((line, "".join(chars)))
+    # Moved as far as the limit allows, or further, and with edits spread evenly.
+    line = prose(1, 30)[:100]
+    for n in (10, 11, 20, 21):
+        pairs += [(line, other) for other in (line[n:], line[:-n], line[n:] + "x" * n)]
+    for n in (4, 5):
+        pairs.append((line, "".join(x if at % n else "x" for at, x in enumerate(line))))
+    pairs += [(b, a) for a, b in pairs]
+    table = local_table(spark, pairs, "a string, b string")
+    found = table.withColumn("ok", LineMatch().are_within_limit(F.col("a"), F.col("b")))
+    assert_same_rows(found, [(a, b, is_similar(a, b)) for a, b in pairs])
+
+
+def test_scratch_tables_stay_near_the_size_of_the_text(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(folders, "shared_root", lambda _: str(tmp_path))
+    rows = [(n, prose(n, 55)) for n in range(5000)]
+    root, write = folders.Folder(spark, tmp_path), staging.write_parquet
+    sizes = [root.size()]
+
+    def write_and_measure(*args):
+        write(*args)
+        sizes.append(root.size())
+
+    monkeypatch.setattr(staging, "write_parquet", write_and_measure)
+    result = remove_similar_lines(documents(spark, rows))
+    assert_same_rows(result, [(*row, 1, []) for row in rows])
+    assert max(sizes) - sizes[0] < 1.8 * sum(len(text.encode()) for _, text in rows)
+
+
+def test_keys_and_pairs_in_several_passes_give_the_whole_result(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MIN_PASS_BYTES", 1)
+    rows = [(n, edited(prose(n % 10, 20), n, 2)) for n in range(40)]
+    expected = brute_force(rows)
+    assert sum(not removed for *_, removed in expected) == 10
+    assert_same_rows(remove_similar_lines(documents(spark, rows)), expected)
+
+
 def test_fingerprints_of_lines_of_any_length(spark):
     counts = [1, 3, 4, 50, LANE_FEATURES, LANE_FEATURES + 1]
     rows = [(n, [f"{at:06d}" for at in range(n)]) for n in counts]
