@@ -178,6 +178,45 @@ def test_unlike_lines_are_turned_down_early_but_no_similar_ones(spark):
     assert_same_rows(found, [(a, b, is_similar(a, b)) for a, b in pairs])
 
 
+def test_long_lines_get_the_verdict_of_the_full_distance(spark):
+    # The lines and their typos are made up for the test.
+    line, chant = prose(1, 600)[:2500], "löng live the king " * 130
+    pairs = [(chant, chant.replace("king", word)) for word in ("kings", "之", "emperor")]
+    pairs += [(line, prose(2, 600)[:2500]), (line, line[1250:] + line[:1250])]
+    for n in (250, 251, 500, 501):
+        pairs += [(line, line[n:]), (line, line[n:] + "之" * n), (line[:-n] + "之" * n, line)]
+    for n in (4, 5):
+        pairs.append((line, "".join(x if at % n else "之" for at, x in enumerate(line))))
+    match, a, b = LineMatch(), F.col("a"), F.col("b")
+    expected = 5 * F.levenshtein(a, b) <= F.greatest(F.length(a), F.length(b))
+    table = local_table(spark, pairs, "a string, b string")
+    found = table.select(expected, match.are_similar(a, b), match.are_within_limit(a, b))
+    assert set(map(tuple, found.collect())) == {(True, True, True), (False, False, False)}
+
+
+def test_no_pair_of_lines_is_verified_twice(spark, monkeypatch):
+    compared, verified = [], line_dedup._verified
+
+    def note_and_verify(pairs, *args):
+        compared.extend(frozenset(pair) for pair in pairs.select("a", "b").collect())
+        return verified(pairs, *args)
+
+    monkeypatch.setattr(line_dedup, "_verified", note_and_verify)
+    rows = [(n, f"{prose(100, 30)} {prose(n, 25)}") for n in range(12)]
+    assert_same_rows(remove_similar_lines(documents(spark, rows)), brute_force(rows))
+    assert len(rows) < len(compared) == len(set(compared))
+
+
+def test_shared_keys_are_all_found_and_a_crowded_bucket_is_spread(spark, no_broadcasts):
+    shared = [(-1, n) for n in range(2000)] + [(n // 2, n) for n in range(200)]
+    single = [(n, n) for n in range(1000, 2000)]
+    keys = local_table(spark, shared + single, "bucket long, id long")
+    found = line_dedup._shared_keys(keys, line_dedup._crowded_buckets(keys))
+    assert_same_rows(found, shared)
+    sizes = [n for _, n in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < len(shared) / 4
+
+
 def test_scratch_tables_stay_near_the_size_of_the_text(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(folders, "shared_root", lambda _: str(tmp_path))
     rows = [(n, prose(n, 55)) for n in range(5000)]
