@@ -207,6 +207,25 @@ def test_no_pair_of_lines_is_verified_twice(spark, monkeypatch):
     assert len(rows) < len(compared) == len(set(compared))
 
 
+def test_most_lines_that_meet_by_chance_never_reach_the_edit_check(spark, monkeypatch):
+    by_chance, checked, write = set(), set(), staging.write_parquet
+
+    def write_and_note(df, path, *args):
+        write(df, path, *args)
+        if "b_text" in df.columns:
+            pairs = spark.read.parquet(path).where(F.col("count") <= 2)
+            by_chance.update(pairs.select("a", "b").collect())
+        if "ok" in df.columns:
+            checked.update(spark.read.parquet(path).select("a", "b").collect())
+
+    monkeypatch.setattr(staging, "write_parquet", write_and_note)
+    rows = [(n, edited(prose(n % 60, 30), n, 2)) for n in range(65)]
+    result = remove_similar_lines(documents(spark, rows), LineMatch(blocks=16, radius=15))
+    assert_same_rows(result, brute_force(rows))
+    assert len(by_chance) > 500
+    assert len(checked & by_chance) < len(by_chance) / 20
+
+
 def test_shared_keys_are_all_found_and_a_crowded_bucket_is_spread(spark, no_broadcasts):
     shared = [(-1, n) for n in range(2000)] + [(n // 2, n) for n in range(200)]
     single = [(n, n) for n in range(1000, 2000)]
